@@ -62,6 +62,16 @@ def round_to_second(ts: Column) -> Column:
     return shifted - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fraction)
 
 
+def truncate_ntz(ts: Column, unit: str) -> Column:
+    """Truncate a ``timestamp_ntz`` to the ``minute`` or ``hour`` without any time-zone shift."""
+    seconds = F.extract(F.lit("SECOND"), ts)
+    if unit == "minute":
+        return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    if unit == "hour":
+        return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), seconds)
+    raise ValueError(unit)
+
+
 # ---------------------------------------------------------------- phones and emails
 
 
