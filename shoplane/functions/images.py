@@ -39,10 +39,13 @@ def decodes(variant: Column, spec: TableSpec) -> Column:
     return ok
 
 
-def decoded_columns(payload: Column, spec: TableSpec) -> list[Column]:
-    """The spec's columns decoded from JSON text ``payload``, as stored at the source."""
-    v = J.parse(payload)
-    return [col.alias(name) for name, col in field_values(v, spec).items()]
+def decoded_columns(variant: Column, spec: TableSpec) -> list[Column]:
+    """The spec's columns decoded from a parsed payload, as stored at the source.
+
+    Parse the payload into its own column first (``J.parse``) and pass that
+    column, so the JSON text is parsed once per row, not once per field.
+    """
+    return [col.alias(name) for name, col in field_values(variant, spec).items()]
 
 
 def replica_form(spec: TableSpec) -> list[Column]:

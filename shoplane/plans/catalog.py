@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplane.functions.images import decoded_columns, replica_form
+from shoplane.functions import json as J
 from shoplane.functions.columns import mean_2dp
+from shoplane.functions.images import decoded_columns, replica_form
 from shoplane.operators.cascade import Dependency, cascade_delete
 from shoplane.operators.diff import snapshot_diff
 from shoplane.operators.hierarchy import child_counts, resolve_tree
@@ -126,17 +127,15 @@ def merge_changes(current: DataFrame, changes: DataFrame, table: str) -> DataFra
     """
     spec = SHOP_TABLES[table]
     rows = changes.where(F.col("table_name") == table)
-    from shoplane.functions import json as J
-
     payload = F.when(F.col("operation") == "DELETE", F.col("old_data")).otherwise(F.col("new_data"))
     keyed = rows.withColumn("_key", F.try_variant_get(J.field(J.parse(payload), spec.key), "$", "bigint"))
     keyed = keyed.where(F.col("_key").isNotNull())
     w = Window.partitionBy("_key").orderBy(F.desc("change_id"))
     last = keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     touched = last.select(F.col("_key").alias(spec.key))
-    upserts = last.where(F.col("operation").isin("INSERT", "UPDATE")).select(
-        *decoded_columns(F.col("new_data"), spec)
-    ).select(*replica_form(spec)).where(F.col(spec.key).isNotNull())
+    upserts = last.where(F.col("operation").isin("INSERT", "UPDATE")).select(J.parse(F.col("new_data")).alias("_v"))
+    upserts = upserts.select(*decoded_columns(F.col("_v"), spec)).select(*replica_form(spec))
+    upserts = upserts.where(F.col(spec.key).isNotNull())
     return current.join(touched, spec.key, "left_anti").unionByName(upserts)
 
 

@@ -59,7 +59,8 @@ def check_email_job(spark: SparkSession, source: str) -> DataFrame:
 
 def check_order_status_job(spark: SparkSession, source: str) -> DataFrame:
     log = ShopData(spark, source).audit_log.where((F.col("table_name") == "orders") & F.col("new_data").isNotNull())
-    v = J.parse(F.col("new_data"))
+    log = log.withColumn("_v", J.parse(F.col("new_data")))
+    v = F.col("_v")
     status = F.try_variant_get(J.field(v, "status"), "$", "string")
     order_id = F.try_variant_get(J.field(v, "order_id"), "$", "bigint")
     return log.select(
@@ -227,8 +228,8 @@ def validate_change_images(log_df: DataFrame, as_of: str = AS_OF) -> DataFrame:
     inserts = log_df.where(F.col("operation") == "INSERT").select("change_id", "table_name", "new_data")
     frames = []
     for name, spec in SHOP_TABLES.items():
-        rows = inserts.where(F.col("table_name") == name)
-        v = J.parse(F.col("new_data"))
+        rows = inserts.where(F.col("table_name") == name).withColumn("_v", J.parse(F.col("new_data")))
+        v = F.col("_v")
         fields = field_values(v, spec)
         decoded = rows.select(
             "change_id", "table_name", decodes(v, spec).alias("_ok"), *[col.alias(n) for n, col in fields.items()]
@@ -283,8 +284,8 @@ def conform_user_images_job(spark: SparkSession, source: str) -> DataFrame:
         (F.col("table_name") == "users") & (F.col("operation") == "INSERT")
     )
     spec = SHOP_TABLES["users"]
-    v = J.parse(F.col("new_data"))
-    f = field_values(v, spec)
+    log = log.withColumn("_v", J.parse(F.col("new_data")))
+    f = field_values(F.col("_v"), spec)
     return log.select(
         "change_id", f["user_id"].alias("user_id"), f["first_name"].alias("first_name"),
         f["last_name"].alias("last_name"), f["email"].alias("email"), f["phone"].alias("phone"),
@@ -298,10 +299,10 @@ def email_case_collisions_job(spark: SparkSession, source: str) -> DataFrame:
     from shoplane.plans.replication import pending
 
     data = ShopData(spark, source)
-    v = J.parse(F.col("new_data"))
+    v = F.col("_v")
     pending_users = pending(data.audit_log).where(
         (F.col("table_name") == "users") & (F.col("operation") == "INSERT")
-    ).select(
+    ).withColumn("_v", J.parse(F.col("new_data"))).select(
         F.try_variant_get(J.field(v, "email"), "$", "string").alias("email"),
         F.try_variant_get(J.field(v, "user_id"), "$", "bigint").alias("user_id"),
     )

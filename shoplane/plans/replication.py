@@ -45,6 +45,11 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("new_data", T.StringType()),
 ])
 ACK_SCHEMA = T.StructType([T.StructField("change_id", T.LongType())])
+DECISION_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType()), T.StructField("table_name", T.StringType()),
+    T.StructField("operation", T.StringType()), T.StructField("row_key", T.LongType()),
+    T.StructField("new_data", T.StringType()), T.StructField("_pre", T.StringType()),
+])
 
 
 # ------------------------------------------------------------------ log reads
@@ -77,9 +82,10 @@ def decode_replica_rows(images: DataFrame, spec: TableSpec, payload: str = "new_
 
     Keeps the other columns of ``images``; adds ``_decodes`` and ``_failed`` (replica rules).
     """
-    v = J.parse(F.col(payload))
+    parsed = images.withColumn("_v", J.parse(F.col(payload)))
+    v = F.col("_v")
     fields = field_values(v, spec)
-    decoded = images.select("*", decodes(v, spec).alias("_decodes"), *[c.alias(n) for n, c in fields.items()])
+    decoded = parsed.select(*images.columns, decodes(v, spec).alias("_decodes"), *[c.alias(n) for n, c in fields.items()])
     others = [c for c in images.columns if c not in spec.columns]
     conformed = decoded.select(*others, "_decodes", *replica_form(spec))
     return conformed.withColumn("_failed", failed_rules(replica_rules(spec)))
@@ -132,7 +138,10 @@ def pending_batch(log_df: DataFrame, store: ReplicaStore, limit: int | None = No
 
 
 def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFrame:
-    """One outcome row per record of the pinned ``batch`` (see the module docstring)."""
+    """One outcome row per record of the pinned ``batch`` (see the module docstring).
+
+    Writes the key decisions of batch ``seq`` to the store before the rule checks.
+    """
     spark = batch.sparkSession
     keyed = with_row_key(batch.select("change_id", "table_name", "operation", "old_data", "new_data"))
     is_insert = F.col("operation") == "INSERT"
@@ -162,12 +171,16 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFram
         .join(inserts, "change_id", "left")
     )
     superseded = (F.col("_batch_min") < F.col("change_id")) | (F.col("_hist_min") < F.col("change_id"))
-    marked = marked.withColumn(
-        "_pre",
+    marked = marked.select(
+        "change_id", "table_name", "operation", "row_key", "new_data",
         F.when(~is_insert, F.lit("skipped"))
         .when(F.coalesce(F.col("_present"), F.lit(False)), F.lit("already_present"))
-        .when(F.coalesce(superseded, F.lit(False)), F.lit("superseded")),
+        .when(F.coalesce(superseded, F.lit(False)), F.lit("superseded")).alias("_pre"),
     )
+    # Pin the key decisions: the per-table rule checks below each read them,
+    # and a written table keeps them from re-running the replica probes.
+    write_batch(marked, store.path("decisions"), seq)
+    marked = read_batches(spark, store.path("decisions"), DECISION_SCHEMA).where(F.col("seq") == seq).drop("seq")
 
     # Rule checks per table for the inserts still undecided.
     undecided = marked.where(F.col("_pre").isNull())
@@ -261,7 +274,8 @@ def replicate_once(
     for name in sorted(applied_tables):
         spec = SHOP_TABLES[name]
         rows = outcomes.where((F.col("table_name") == name) & (F.col("outcome") == "applied"))
-        rows = rows.select(*decoded_columns(F.col("new_data"), spec)).select(*replica_form(spec))
+        rows = rows.select(J.parse(F.col("new_data")).alias("_v"))
+        rows = rows.select(*decoded_columns(F.col("_v"), spec)).select(*replica_form(spec))
         write_batch(rows, store.path(f"replica/{spec.replica}"), seq)
     write_batch(
         outcomes.where(F.col("outcome") == "rejected").select("change_id", "table_name", "row_key", "reasons", "new_data"),
