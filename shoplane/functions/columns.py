@@ -90,7 +90,7 @@ def clean_phone(phone: Column) -> Column:
 _LOCAL = r"[\p{L}\p{Nd}_%+\-]+(?:\.[\p{L}\p{Nd}_%+\-]+)*"
 _LABEL = r"[\p{L}\p{Nd}](?:[\p{L}\p{Nd}\-]{0,61}[\p{L}\p{Nd}])?"
 _TLD = r"\p{L}{2,63}"
-EMAIL_PATTERN = rf"^(?=[^@]{{1,64}}@)({_LOCAL})@(?:{_LABEL}\.)+{_TLD}$"
+EMAIL_PATTERN = rf"^(?=[^@]{{1,64}}@)({_LOCAL})@(?:{_LABEL}\.)+{_TLD}\z"
 
 
 def email_is_valid(email: Column) -> Column:

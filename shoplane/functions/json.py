@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-DIGITS = r"^[+-]?[0-9]+$"
+DIGITS = r"^[+-]?[0-9]+\z"
 # Timestamp text accepted from payloads: date, 'T' or space, time, optional 1-6 digit fraction.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def parse(text: Column) -> Column:

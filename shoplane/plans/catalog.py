@@ -187,3 +187,104 @@ def capture_table_changes_job(spark: SparkSession, source: str) -> DataFrame:
     out = f"{run_dir(spark, 'capture_table_changes')}/change_log"
     records.write.mode("append").parquet(out)
     return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+_TREE_CTE = """
+tree(category_id, root_category_id, depth, path) AS (
+  SELECT c.category_id, c.category_id, 1, [c.category_id] FROM rep_categories c
+  WHERE c.parent_category_id IS NULL
+     OR NOT EXISTS (SELECT 1 FROM rep_categories p WHERE p.category_id = c.parent_category_id)
+  UNION ALL
+  SELECT c.category_id, t.root_category_id, t.depth + 1, list_append(t.path, c.category_id)
+  FROM rep_categories c JOIN tree t ON c.parent_category_id = t.category_id)
+"""
+
+CATEGORY_TREE_SQL = f"""
+WITH RECURSIVE {_TREE_CTE},
+kids AS (SELECT parent_category_id AS category_id, count(*) AS n FROM rep_categories
+         WHERE parent_category_id IS NOT NULL GROUP BY 1)
+SELECT c.category_id, t.root_category_id, CAST(t.depth AS INTEGER) AS depth, t.path,
+       coalesce(k.n, 0)::BIGINT AS child_count
+FROM rep_categories c LEFT JOIN tree t USING (category_id) LEFT JOIN kids k USING (category_id)
+"""
+
+CATEGORY_REVENUE_ROLLUP_SQL = f"""
+WITH RECURSIVE {_TREE_CTE},
+lines AS (SELECT t.root_category_id, d.quantity, d.total_price FROM rep_orderdetails d
+          LEFT JOIN rep_products p ON d.product_id = p.product_id
+          LEFT JOIN tree t ON p.category_id = t.category_id)
+SELECT l.root_category_id, c.name AS root_name, count(*)::BIGINT AS line_count, sum(quantity)::BIGINT AS units,
+       CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
+FROM lines l LEFT JOIN rep_categories c ON l.root_category_id = c.category_id
+GROUP BY l.root_category_id, c.name
+"""
+
+CATEGORY_RATING_ROLLUP_SQL = f"""
+WITH RECURSIVE {_TREE_CTE},
+r AS (SELECT t.root_category_id, v.product_id, v.rating FROM rep_reviews v
+      JOIN rep_products p ON v.product_id = p.product_id JOIN tree t ON p.category_id = t.category_id)
+SELECT root_category_id, count(*)::BIGINT AS review_count, count(DISTINCT product_id)::BIGINT AS products,
+       ((200 * sum(rating) + count(*)) // (2 * count(*))) / 100.0 AS average_rating
+FROM r GROUP BY root_category_id
+"""
+
+CASCADE_DELETE_USER_SQL = """
+WITH o AS (SELECT order_id FROM rep_orders WHERE user_id IN (17))
+SELECT 'rep_users' AS table_name, user_id AS row_key FROM rep_users WHERE user_id IN (17)
+UNION ALL SELECT 'rep_orders', order_id FROM o
+UNION ALL SELECT 'rep_orderdetails', order_detail_id FROM rep_orderdetails WHERE order_id IN (SELECT order_id FROM o)
+UNION ALL SELECT 'rep_reviews', review_id FROM rep_reviews WHERE user_id IN (17)
+UNION ALL SELECT 'rep_loyaltypoints', loyalty_id FROM rep_loyaltypoints WHERE user_id IN (17)
+"""
+
+CASCADE_DELETE_CATEGORY_SQL = """
+WITH p AS (SELECT product_id FROM rep_products WHERE category_id = 12)
+SELECT 'rep_categories' AS table_name, category_id AS row_key, 'deleted' AS action FROM rep_categories WHERE category_id = 12
+UNION ALL SELECT 'rep_categories', category_id, 'parent_set_null' FROM rep_categories
+  WHERE parent_category_id = 12 AND category_id <> 12
+UNION ALL SELECT 'rep_products', product_id, 'deleted' FROM p
+UNION ALL SELECT 'rep_orderdetails', order_detail_id, 'deleted' FROM rep_orderdetails WHERE product_id IN (SELECT product_id FROM p)
+UNION ALL SELECT 'rep_reviews', review_id, 'deleted' FROM rep_reviews WHERE product_id IN (SELECT product_id FROM p)
+"""
+
+_ORDER_CHANGES = """
+c AS (SELECT change_id, operation,
+        CASE WHEN operation = 'DELETE' THEN old_data ELSE new_data END AS j, new_data
+      FROM audit_log WHERE is_processed = false AND table_name = 'orders'),
+k AS (SELECT *, TRY_CAST(json_extract(j, '$.order_id') AS BIGINT) AS order_id FROM c),
+last AS (SELECT * FROM k WHERE order_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_id DESC) = 1),
+up AS (SELECT TRY_CAST(json_extract(new_data, '$.order_id') AS BIGINT) AS order_id,
+         TRY_CAST(json_extract(new_data, '$.user_id') AS BIGINT) AS user_id,
+         date_trunc('second', TRY_CAST(json_extract_string(new_data, '$.order_date') AS TIMESTAMP) + INTERVAL 500 MILLISECOND) AS order_date,
+         TRY_CAST(json_extract(new_data, '$.total_amount') AS DECIMAL(10,2)) AS total_amount,
+         lower(json_extract_string(new_data, '$.status')) AS status,
+         date_trunc('second', TRY_CAST(json_extract_string(new_data, '$.delivery_date') AS TIMESTAMP) + INTERVAL 500 MILLISECOND) AS delivery_date
+       FROM last WHERE operation IN ('INSERT', 'UPDATE')),
+merged AS (SELECT * FROM rep_orders o WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.order_id = o.order_id)
+           UNION ALL SELECT * FROM up WHERE order_id IS NOT NULL)
+"""
+
+UPSERT_REPLICA_ORDERS_SQL = f"""
+WITH {_ORDER_CHANGES}
+SELECT * FROM merged
+"""
+
+SNAPSHOT_DIFF_ORDERS_SQL = f"""
+WITH {_ORDER_CHANGES},
+j AS (SELECT coalesce(o.order_id, n.order_id) AS order_id, o.order_id IS NOT NULL AS in_old, n.order_id IS NOT NULL AS in_new,
+        list_filter(['delivery_date', 'order_date', 'order_id', 'status', 'total_amount', 'user_id'],
+          lambda x: CASE x WHEN 'delivery_date' THEN o.delivery_date IS DISTINCT FROM n.delivery_date
+                      WHEN 'order_date' THEN o.order_date IS DISTINCT FROM n.order_date
+                      WHEN 'order_id' THEN o.order_id IS DISTINCT FROM n.order_id
+                      WHEN 'status' THEN o.status IS DISTINCT FROM n.status
+                      WHEN 'total_amount' THEN o.total_amount IS DISTINCT FROM n.total_amount
+                      ELSE o.user_id IS DISTINCT FROM n.user_id END) AS changed
+      FROM rep_orders o FULL OUTER JOIN merged n ON o.order_id = n.order_id)
+SELECT order_id, CASE WHEN in_old AND in_new THEN 'UPDATE' WHEN in_new THEN 'INSERT' ELSE 'DELETE' END AS operation,
+       CASE WHEN in_old AND in_new THEN changed
+            ELSE ['delivery_date', 'order_date', 'order_id', 'status', 'total_amount', 'user_id'] END AS changed_columns
+FROM j WHERE NOT (in_old AND in_new AND len(changed) = 0)
+"""

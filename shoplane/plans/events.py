@@ -114,10 +114,6 @@ def review_rules(v: Column, user_known: Column, product_known: Column) -> list[R
     return rules
 
 
-def _non_empty(reasons: Column) -> Column:
-    return F.when(F.size(reasons) == 0, F.lit(None)).otherwise(reasons)
-
-
 def validate_users(messages: DataFrame) -> DataFrame:
     """User messages with decoded fields and ``reasons`` (empty when valid)."""
     parsed = with_parsed(messages)
@@ -275,3 +271,142 @@ def encode_review_events_job(spark: SparkSession, source: str) -> DataFrame:
     out = f"{run_dir(spark, 'encode_review_events')}/messages"
     encode_review_events(ShopData(spark, source).reviews).write.partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select("review_id", "topic", "value")
+
+
+# ------------------------------------------------------------------ reference SQL
+
+# Distinct messages with each user and review event's validity, as plain SQL over
+# the exported topics (JSON kinds by json_type; absent keys give NULL kinds).
+_TS = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?'"
+_INT = r"'[+-]?[0-9]+'"
+
+
+def _kind(field: str) -> str:
+    return f"CASE WHEN obj THEN json_type(value, '$.{field}') END"
+
+
+def _text(field: str) -> str:
+    return f"CASE WHEN obj AND json_type(value, '$.{field}') = 'VARCHAR' THEN json_extract_string(value, '$.{field}') END"
+
+
+def _integer(field: str) -> str:
+    return (
+        f"CASE WHEN {_kind(field)} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(value, '$.{field}') AS BIGINT) "
+        f"WHEN regexp_full_match({_text(field)}, {_INT}) THEN TRY_CAST({_text(field)} AS BIGINT) END"
+    )
+
+
+def _stamp(field: str) -> str:
+    return f"CASE WHEN regexp_full_match({_text(field)}, {_TS}) THEN TRY_CAST({_text(field)} AS TIMESTAMP) END"
+
+
+EVENTS_CTE = f"""
+m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value, broker_time
+      FROM topic_messages ORDER BY topic, "partition", "offset"),
+p AS (SELECT *, coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS obj FROM m),
+users_ev AS (
+  SELECT topic, "partition", "offset", value, broker_time, obj,
+    {_text('first_name')} AS first_name, {_text('last_name')} AS last_name, {_text('email')} AS email,
+    {_text('phone')} AS phone, {_stamp('registration_date')} AS registration_date,
+    {_text('loyalty_status')} AS loyalty_status,
+    obj
+    AND {_kind('first_name')} = 'VARCHAR' AND length({_text('first_name')}) <= 100
+    AND {_kind('last_name')} = 'VARCHAR' AND length({_text('last_name')}) <= 100
+    AND {_kind('email')} = 'VARCHAR' AND length({_text('email')}) <= 255
+    AND ({_kind('phone')} = 'NULL' OR ({_kind('phone')} = 'VARCHAR' AND length({_text('phone')}) <= 20))
+    AND {_stamp('registration_date')} IS NOT NULL
+    AND ({_kind('loyalty_status')} = 'NULL' OR {_text('loyalty_status')} IN ('Gold', 'Silver', 'Bronze')) AS valid
+  FROM p WHERE topic = 'shop.user.created'),
+reviews_ev AS (
+  SELECT topic, "partition", "offset", value, broker_time, obj,
+    {_integer('user_id')} AS user_id, {_integer('product_id')} AS product_id, {_integer('rating')} AS rating,
+    {_text('review_text')} AS review_text, {_stamp('created_at')} AS created_at,
+    obj AND {_integer('user_id')} IS NOT NULL AND {_integer('product_id')} IS NOT NULL
+    AND {_integer('rating')} BETWEEN 1 AND 5
+    AND {_kind('review_text')} IN ('NULL', 'VARCHAR')
+    AND ({_kind('created_at')} = 'NULL' OR {_stamp('created_at')} IS NOT NULL) AS well_formed
+  FROM p WHERE topic = 'shop.review.created'),
+first_users AS (
+  SELECT *, row_number() OVER (PARTITION BY email ORDER BY broker_time, "partition", "offset") AS nth
+  FROM users_ev u WHERE valid AND NOT EXISTS (SELECT 1 FROM rep_users s WHERE s.email = u.email)),
+new_users AS (
+  SELECT *, (SELECT max(user_id) FROM rep_users) + row_number() OVER (ORDER BY broker_time, "partition", "offset") AS user_id
+  FROM first_users WHERE nth = 1),
+good_reviews AS (
+  SELECT * FROM reviews_ev r WHERE well_formed
+    AND EXISTS (SELECT 1 FROM rep_users u WHERE u.user_id = r.user_id)
+    AND EXISTS (SELECT 1 FROM rep_products x WHERE x.product_id = r.product_id)),
+new_reviews AS (
+  SELECT *, (SELECT max(review_id) FROM rep_reviews) + row_number() OVER (ORDER BY broker_time, "partition", "offset") AS review_id
+  FROM good_reviews)
+"""
+
+INGEST_USER_EVENTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT user_id, first_name, last_name, email, phone, registration_date, loyalty_status,
+       "partition" AS source_partition, "offset" AS source_offset FROM new_users
+"""
+
+ASSIGN_USER_KEYS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT "partition", "offset", email, user_id FROM new_users
+"""
+
+INGEST_REVIEW_EVENTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT review_id, user_id, product_id, CAST(rating AS INTEGER) AS rating, review_text, created_at,
+       "partition" AS source_partition, "offset" AS source_offset FROM new_reviews
+"""
+
+LATE_REVIEW_EVENTS_SQL = f"""
+WITH {EVENTS_CTE}, l AS (SELECT broker_time, created_at, epoch_us(broker_time) - epoch_us(created_at) AS us FROM good_reviews)
+SELECT CAST(broker_time AS DATE) AS arrival_day, count(*)::BIGINT AS accepted,
+       count(*) FILTER (WHERE us > 86400000000)::BIGINT AS late,
+       max(floor(us / 1000000))::BIGINT AS max_lateness_seconds
+FROM l GROUP BY ALL
+"""
+
+STREAMING_PRODUCT_RATINGS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT product_id, count(*)::BIGINT AS event_reviews,
+       ((200 * sum(rating) + count(*)) // (2 * count(*))) / 100.0 AS average_rating
+FROM good_reviews GROUP BY product_id
+"""
+
+ROUTE_TOPICS_SQL = """
+WITH k AS (SELECT topic, "partition", "offset", count(*) AS n FROM topic_messages GROUP BY ALL)
+SELECT topic, CASE topic WHEN 'shop.user.created' THEN 'users' WHEN 'shop.review.created' THEN 'reviews' ELSE 'ignored' END AS handler,
+       count(*)::BIGINT AS messages, sum(n - 1)::BIGINT AS copies
+FROM k GROUP BY topic
+"""
+
+DEDUPE_REDELIVERED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", any_value(value) AS value, any_value(broker_time) AS broker_time, count(*)::BIGINT AS copies
+FROM topic_messages GROUP BY topic, "partition", "offset"
+"""
+
+CHECK_LOYALTY_STATUS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT "partition", "offset",
+  CASE WHEN json_type(value, '$.loyalty_status') = 'VARCHAR' THEN json_extract_string(value, '$.loyalty_status')
+       WHEN json_type(value, '$.loyalty_status') = 'NULL' THEN NULL
+       ELSE CAST(json_extract(value, '$.loyalty_status') AS VARCHAR) END AS loyalty_status,
+  json_type(value, '$.loyalty_status') = 'NULL' OR coalesce(loyalty_status IN ('Gold', 'Silver', 'Bronze'), false) AS valid_storage,
+  coalesce(loyalty_status IN ('Gold', 'Silver', 'Bronze'), false) AS valid_strict
+FROM users_ev WHERE obj AND json_type(value, '$.loyalty_status') IS NOT NULL
+"""
+
+NEW_VS_KNOWN_EMAILS_SQL = f"""
+WITH {EVENTS_CTE}, e AS (SELECT "partition", "offset", {_text('email')} AS email FROM p WHERE topic = 'shop.user.created')
+SELECT email, EXISTS (SELECT 1 FROM rep_users u WHERE u.email = e.email) AS known, count(*)::BIGINT AS events,
+       arg_min("partition", ("partition", "offset")) AS first_partition, arg_min("offset", ("partition", "offset")) AS first_offset
+FROM e WHERE email IS NOT NULL GROUP BY email
+"""
+
+DEFAULT_MISSING_REVIEW_TIMES_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT "partition", "offset", user_id, product_id, CAST(rating AS INTEGER) AS rating,
+       CASE WHEN json_type(value, '$.created_at') IS NULL THEN TIMESTAMP '2026-07-01 00:00:00' ELSE created_at END AS created_at,
+       json_type(value, '$.created_at') IS NULL AS defaulted
+FROM reviews_ev WHERE obj AND user_id IS NOT NULL AND product_id IS NOT NULL AND rating BETWEEN -2147483648 AND 2147483647
+"""

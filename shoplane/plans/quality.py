@@ -346,3 +346,150 @@ def infer_payload_schema_job(spark: SparkSession, source: str) -> DataFrame:
     return per_field.join(payloads, "table_name").select(
         "table_name", "field", inferred.alias("inferred_type"), (n < F.col("_payloads")).alias("nullable")
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+
+CHECK_LENGTHS_SQL = """
+SELECT 'rep_users' AS table_name, user_id AS row_key, 'first_name' AS column_name, length(first_name)::INT AS length, 50 AS max_length FROM rep_users WHERE length(first_name) > 50
+UNION ALL SELECT 'rep_users', user_id, 'last_name', length(last_name)::INT, 50 FROM rep_users WHERE length(last_name) > 50
+UNION ALL SELECT 'rep_users', user_id, 'email', length(email)::INT, 255 FROM rep_users WHERE length(email) > 255
+UNION ALL SELECT 'rep_users', user_id, 'phone', length(phone)::INT, 20 FROM rep_users WHERE length(phone) > 20
+UNION ALL SELECT 'rep_categories', category_id, 'name', length(name)::INT, 100 FROM rep_categories WHERE length(name) > 100
+UNION ALL SELECT 'rep_products', product_id, 'name', length(name)::INT, 100 FROM rep_products WHERE length(name) > 100
+UNION ALL SELECT 'rep_loyaltypoints', loyalty_id, 'reason', length(reason)::INT, 255 FROM rep_loyaltypoints WHERE length(reason) > 255
+"""
+
+CHECK_EMAIL_SQL = r"""
+WITH p AS (SELECT user_id, email, split_part(email, '@', 1) AS local, split_part(email, '@', 2) AS domain,
+                  length(email) - length(replace(email, '@', '')) AS ats FROM rep_users)
+SELECT user_id, email, coalesce(
+    ats = 1 AND length(local) BETWEEN 1 AND 64
+    AND regexp_full_match(local, '[\p{L}\p{Nd}._%+\-]+')
+    AND NOT starts_with(local, '.') AND NOT ends_with(local, '.') AND position('..' IN local) = 0
+    AND regexp_full_match(domain, '(([\p{L}\p{Nd}]|[\p{L}\p{Nd}][\p{L}\p{Nd}\-]{0,61}[\p{L}\p{Nd}])\.)+\p{L}{2,63}'),
+  false) AS valid
+FROM p
+"""
+
+CHECK_ORDER_STATUS_SQL = """
+SELECT change_id,
+       CASE WHEN json_valid(new_data) THEN TRY_CAST(json_extract(new_data, '$.order_id') AS BIGINT) END AS order_id,
+       CASE WHEN json_valid(new_data) THEN json_extract_string(new_data, '$.status') END AS status,
+       coalesce(CASE WHEN json_valid(new_data) THEN json_extract_string(new_data, '$.status') END
+                IN ('Pending','Completed','Canceled','Processing','Shipped','Delivered','Returned','Failed'), false) AS valid
+FROM audit_log WHERE table_name = 'orders' AND new_data IS NOT NULL
+"""
+
+CHECK_RANGES_SQL = r"""
+WITH m AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", value FROM topic_messages
+           WHERE topic = 'shop.review.created'),
+r AS (SELECT "partition", "offset",
+        CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN
+          CASE WHEN json_type(value, '$.rating') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(value, '$.rating') AS BIGINT)
+               WHEN json_type(value, '$.rating') = 'VARCHAR' AND regexp_full_match(json_extract_string(value, '$.rating'), '[+-]?[0-9]+')
+               THEN TRY_CAST(json_extract_string(value, '$.rating') AS BIGINT) END END AS rating
+      FROM m)
+SELECT 'rep_products' AS source, NULL::INT AS "partition", product_id AS row_key, 'price' AS column_name, price::DECIMAL(12,2) AS value FROM rep_products WHERE price < 0
+UNION ALL SELECT 'rep_products', NULL, product_id, 'stock_quantity', stock_quantity::DECIMAL(12,2) FROM rep_products WHERE stock_quantity < 0
+UNION ALL SELECT 'rep_orders', NULL, order_id, 'total_amount', total_amount::DECIMAL(12,2) FROM rep_orders WHERE total_amount < 0
+UNION ALL SELECT 'rep_orderdetails', NULL, order_detail_id, 'quantity', quantity::DECIMAL(12,2) FROM rep_orderdetails WHERE quantity <= 0
+UNION ALL SELECT 'rep_orderdetails', NULL, order_detail_id, 'price_per_unit', price_per_unit::DECIMAL(12,2) FROM rep_orderdetails WHERE price_per_unit < 0
+UNION ALL SELECT 'rep_orderdetails', NULL, order_detail_id, 'total_price', total_price::DECIMAL(12,2) FROM rep_orderdetails WHERE total_price < 0
+UNION ALL SELECT 'rep_reviews', NULL, review_id, 'rating', rating::DECIMAL(12,2) FROM rep_reviews WHERE rating NOT BETWEEN 1 AND 5
+UNION ALL SELECT 'shop.review.created', "partition", "offset", 'rating', rating::DECIMAL(12,2) FROM r
+          WHERE rating NOT BETWEEN 1 AND 5 AND rating BETWEEN -2147483648 AND 2147483647
+"""
+
+CHECK_DELIVERY_DATE_SQL = """
+SELECT order_id, coalesce(delivery_date IS NULL OR delivery_date >= order_date, false) AS valid FROM rep_orders
+"""
+
+CHECK_ORDER_NOT_FUTURE_SQL = """
+SELECT order_id, order_date FROM rep_orders WHERE order_date > TIMESTAMP '2026-07-01 00:00:00'
+"""
+
+CLEAN_PHONES_SQL = r"""
+SELECT user_id, phone, left(regexp_replace(phone, '[^\p{Nd}+]', '', 'g'), 20) AS clean_phone
+FROM rep_users WHERE phone IS NOT NULL
+"""
+
+LINE_TOTALS_CHECK_SQL = """
+WITH e AS (SELECT order_detail_id, total_price, CAST(quantity AS DECIMAL(18,0)) * price_per_unit AS x FROM rep_orderdetails)
+SELECT order_detail_id, total_price,
+       CASE WHEN abs(x) <= 99999999.99 THEN CAST(x AS DECIMAL(10,2)) END AS expected_total,
+       coalesce(CASE WHEN abs(x) <= 99999999.99 THEN CAST(x AS DECIMAL(10,2)) END = total_price, false) AS matches
+FROM e
+"""
+
+RECOMPUTE_ORDER_TOTALS_SQL = """
+WITH l AS (SELECT order_id, count(*) AS n, sum(total_price) AS s FROM rep_orderdetails WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT o.order_id, o.total_amount AS stored_total, CAST(l.s AS DECIMAL(20,2)) AS lines_total,
+       coalesce(l.n, 0)::BIGINT AS line_count, coalesce(l.s = o.total_amount, false) AS matches
+FROM rep_orders o LEFT JOIN l ON o.order_id = l.order_id
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'rep_orders' AS child_table, order_id AS row_key, 'user_id' AS fk_column, user_id AS missing_value FROM rep_orders c
+  WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rep_users p WHERE p.user_id = c.user_id)
+UNION ALL SELECT 'rep_orderdetails', order_detail_id, 'order_id', order_id FROM rep_orderdetails c
+  WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rep_orders p WHERE p.order_id = c.order_id)
+UNION ALL SELECT 'rep_orderdetails', order_detail_id, 'product_id', product_id FROM rep_orderdetails c
+  WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rep_products p WHERE p.product_id = c.product_id)
+UNION ALL SELECT 'rep_reviews', review_id, 'user_id', user_id FROM rep_reviews c
+  WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rep_users p WHERE p.user_id = c.user_id)
+UNION ALL SELECT 'rep_reviews', review_id, 'product_id', product_id FROM rep_reviews c
+  WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rep_products p WHERE p.product_id = c.product_id)
+UNION ALL SELECT 'rep_loyaltypoints', loyalty_id, 'user_id', user_id FROM rep_loyaltypoints c
+  WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rep_users p WHERE p.user_id = c.user_id)
+UNION ALL SELECT 'rep_products', product_id, 'category_id', category_id FROM rep_products c
+  WHERE category_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rep_categories p WHERE p.category_id = c.category_id)
+UNION ALL SELECT 'rep_categories', category_id, 'parent_category_id', parent_category_id FROM rep_categories c
+  WHERE parent_category_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rep_categories p WHERE p.category_id = c.parent_category_id)
+"""
+
+AUDIT_ORDER_TIMELINE_SQL = """
+SELECT o.order_id, 'before_registration' AS rule, o.user_id FROM rep_orders o JOIN rep_users u ON o.user_id = u.user_id
+  WHERE o.order_date < u.registration_date
+UNION ALL
+SELECT o.order_id, 'late_delivery', o.user_id FROM rep_orders o JOIN rep_users u ON o.user_id = u.user_id
+  WHERE o.delivery_date > o.order_date + INTERVAL 30 DAY
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+WITH k AS (SELECT change_id, table_name, CASE table_name
+    WHEN 'users' THEN TRY_CAST(json_extract(new_data, '$.user_id') AS BIGINT)
+    WHEN 'productcategories' THEN TRY_CAST(json_extract(new_data, '$.category_id') AS BIGINT)
+    WHEN 'products' THEN TRY_CAST(json_extract(new_data, '$.product_id') AS BIGINT)
+    WHEN 'orders' THEN TRY_CAST(json_extract(new_data, '$.order_id') AS BIGINT)
+    WHEN 'orderdetails' THEN TRY_CAST(json_extract(new_data, '$.order_detail_id') AS BIGINT)
+    WHEN 'reviews' THEN TRY_CAST(json_extract(new_data, '$.review_id') AS BIGINT)
+    WHEN 'loyaltypoints' THEN TRY_CAST(json_extract(new_data, '$.loyalty_id') AS BIGINT) END AS row_key
+  FROM audit_log WHERE operation = 'INSERT' AND json_valid(new_data)),
+m AS (SELECT *, min(change_id) OVER (PARTITION BY table_name, row_key) AS kept_change_id FROM k WHERE row_key IS NOT NULL)
+SELECT change_id, table_name, row_key, kept_change_id FROM m WHERE change_id <> kept_change_id
+"""
+
+CONFORM_USER_IMAGES_SQL = """
+WITH u AS (SELECT change_id, new_data AS j FROM audit_log
+           WHERE table_name = 'users' AND operation = 'INSERT' AND is_processed = false),
+t AS (SELECT change_id, TRY_CAST(json_extract(j, '$.user_id') AS BIGINT) AS user_id,
+        json_extract_string(j, '$.first_name') AS first_name, json_extract_string(j, '$.last_name') AS last_name,
+        json_extract_string(j, '$.email') AS email, json_extract_string(j, '$.phone') AS phone,
+        TRY_CAST(json_extract_string(j, '$.registration_date') AS TIMESTAMP) AS ts,
+        lower(json_extract_string(j, '$.loyalty_status')) AS loyalty_status FROM u)
+SELECT change_id, user_id, first_name, last_name, email, phone,
+       date_trunc('second', ts + INTERVAL 500 MILLISECOND) AS registration_date, loyalty_status FROM t
+"""
+
+EMAIL_CASE_COLLISIONS_SQL = """
+WITH e AS (
+  SELECT email, user_id FROM rep_users
+  UNION ALL
+  SELECT json_extract_string(new_data, '$.email'), TRY_CAST(json_extract(new_data, '$.user_id') AS BIGINT)
+  FROM audit_log WHERE table_name = 'users' AND operation = 'INSERT' AND is_processed = false)
+SELECT lower(email) AS email_lower, list_sort(list(DISTINCT email)) AS variants,
+       list_sort(list(DISTINCT user_id) FILTER (WHERE user_id IS NOT NULL)) AS user_ids
+FROM e WHERE email IS NOT NULL GROUP BY lower(email)
+HAVING count(DISTINCT user_id) >= 2
+"""
