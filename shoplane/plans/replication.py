@@ -44,6 +44,7 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("outcome", T.StringType()), T.StructField("reasons", T.ArrayType(T.StringType())),
     T.StructField("new_data", T.StringType()),
 ])
+ORDERS_SPEC = SHOP_TABLES["orders"]
 ACK_SCHEMA = T.StructType([T.StructField("change_id", T.LongType())])
 DECISION_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()), T.StructField("table_name", T.StringType()),
@@ -517,3 +518,103 @@ COMPACT_CHANGE_LOG_SQL = """
 SELECT * FROM audit_log
 WHERE NOT coalesce(is_processed = true AND operation_time < TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 7 DAY, false)
 """
+
+
+def _sql_field(spec: TableSpec, name: str) -> str:
+    """DuckDB expression decoding field ``name`` of payload ``j`` as the spec's type."""
+    dtype = spec.schema[name].dataType
+    text = f"json_extract_string(j, '$.{name}')"
+    if isinstance(dtype, T.TimestampNTZType):
+        pattern = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?'"
+        return f"CASE WHEN regexp_full_match({text}, {pattern}) THEN TRY_CAST({text} AS TIMESTAMP) END"
+    if isinstance(dtype, T.StringType):
+        return text
+    return f"TRY_CAST({text} AS {dtype.simpleString().upper()})"
+
+
+def _sql_replica_checks(spec: TableSpec) -> str:
+    """DuckDB SELECT over ``undecided`` rows of one table: change_id and whether the row may be applied."""
+    decoded = ", ".join(f"{_sql_field(spec, f)} AS {f}" for f in spec.columns)
+    decodes = " AND ".join(
+        f"(json_type(j, '$.{f}') IS NULL OR json_type(j, '$.{f}') = 'NULL' OR {_sql_field(spec, f)} IS NOT NULL)"
+        for f in spec.columns
+    )
+    formed = []
+    for f in spec.columns:
+        dtype = spec.schema[f].dataType
+        if f in spec.domains:
+            formed.append(f"lower({f}) AS {f}")
+        elif isinstance(dtype, T.TimestampNTZType):
+            formed.append(f"date_trunc('second', {f} + INTERVAL 500 MILLISECOND) AS {f}")
+        else:
+            formed.append(f)
+    rules = [f"{c} IS NOT NULL" for c in spec.required]
+    rules += [f"({c} IS NULL OR {c} IN ({', '.join(repr(v) for v in vals)}))" for c, vals in spec.domains.items()]
+    rules += [f"({c} IS NULL OR {c} >= 0)" for c in spec.non_negative]
+    rules += [f"({c} IS NULL OR {c} >= 1)" for c in spec.positive]
+    rules += [f"({c} IS NULL OR {c} BETWEEN {lo} AND {hi})" for c, (lo, hi) in spec.ranges.items()]
+    rules += [f"({c} IS NULL OR length({c}) <= {n})" for c, n in spec.max_lengths.items()]
+    return (
+        f"SELECT *, decodes AND {' AND '.join(rules)} AS ok FROM ("
+        f"SELECT change_id, decodes, {', '.join(formed)} FROM ("
+        f"SELECT change_id, coalesce(json_valid(j) AND json_type(j) = 'OBJECT', false) "
+        f"AND {decodes} AS decodes, {decoded} "
+        f"FROM undecided WHERE table_name = '{spec.name}' AND json_valid(j)))"
+    )
+
+
+def _replicate_sql(select: str) -> str:
+    """Reference SQL for one replication run over the whole pending backlog, then ``select``."""
+    checks = "\nUNION ALL BY NAME\n".join(
+        f"SELECT change_id, ok, {'lower(email) AS email_key' if spec.case_blind_unique else 'NULL AS email_key'} "
+        f"FROM ({_sql_replica_checks(spec)})"
+        for spec in SHOP_TABLES.values()
+    )
+    per_table = "\n".join(
+        f"{spec.name}_rows AS ({_sql_replica_checks(spec)})," for spec in SHOP_TABLES.values()
+    )
+    return f"""
+WITH b AS (SELECT change_id, table_name, operation,
+             CASE WHEN operation = 'INSERT' THEN new_data ELSE old_data END AS p, new_data
+           FROM audit_log WHERE is_processed = false),
+k AS (SELECT *, CASE WHEN json_valid(p) THEN {_KEY_CASE.format(p='p')} END AS row_key FROM b),
+rk AS ({_REPLICA_KEYS}),
+pre AS (SELECT k.*, CASE WHEN operation <> 'INSERT' THEN 'skipped'
+    WHEN EXISTS (SELECT 1 FROM rk WHERE rk.table_name = k.table_name AND rk.row_key = k.row_key) THEN 'already_present'
+    WHEN EXISTS (SELECT 1 FROM k k2 WHERE k2.operation = 'INSERT' AND k2.table_name = k.table_name
+                 AND k2.row_key = k.row_key AND k2.change_id < k.change_id) THEN 'superseded' END AS pre
+  FROM k),
+undecided AS (SELECT change_id, table_name, new_data AS j FROM pre WHERE pre IS NULL),
+{per_table}
+checked AS ({checks}),
+ranked AS (SELECT c.*, CASE WHEN c.ok AND c.email_key IS NOT NULL THEN
+      row_number() OVER (PARTITION BY c.ok, c.email_key ORDER BY c.change_id) END AS email_rank
+    FROM checked c),
+final AS (SELECT r.change_id, r.ok AND coalesce(r.email_rank, 1) = 1
+      AND NOT (r.email_key IS NOT NULL AND EXISTS (SELECT 1 FROM rep_users u WHERE lower(u.email) = r.email_key)) AS ok
+    FROM ranked r),
+outcomes AS (SELECT pre.change_id, pre.table_name, pre.operation, pre.row_key,
+    coalesce(pre.pre, CASE WHEN f.ok THEN 'applied' ELSE 'rejected' END) AS outcome
+  FROM pre LEFT JOIN final f ON pre.change_id = f.change_id)
+{select}
+"""
+
+
+REPLICATE_CHANGES_SQL = _replicate_sql("SELECT * FROM outcomes")
+
+REPLICA_AFTER_CATCH_UP_SQL = _replicate_sql(
+    "SELECT * FROM rep_orders UNION ALL "
+    "SELECT o.order_id, o.user_id, o.order_date, o.total_amount, o.status, o.delivery_date "
+    "FROM orders_rows o JOIN outcomes x ON o.change_id = x.change_id WHERE x.outcome = 'applied'"
+)
+
+APPLY_INSERTS_ORDERS_SQL = f"""
+WITH undecided AS (
+  SELECT change_id, table_name, new_data AS j FROM audit_log
+  WHERE is_processed = false AND table_name = 'orders' AND operation = 'INSERT'),
+o AS ({_sql_replica_checks(ORDERS_SPEC)}),
+first AS (SELECT * FROM o WHERE order_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_id) = 1)
+SELECT order_id, user_id, order_date, total_amount, status, delivery_date FROM first
+WHERE ok AND NOT EXISTS (SELECT 1 FROM rep_orders r WHERE r.order_id = first.order_id)
+"""
