@@ -309,22 +309,22 @@ users_ev AS (
     {_text('first_name')} AS first_name, {_text('last_name')} AS last_name, {_text('email')} AS email,
     {_text('phone')} AS phone, {_stamp('registration_date')} AS registration_date,
     {_text('loyalty_status')} AS loyalty_status,
-    obj
+    coalesce(obj
     AND {_kind('first_name')} = 'VARCHAR' AND length({_text('first_name')}) <= 100
     AND {_kind('last_name')} = 'VARCHAR' AND length({_text('last_name')}) <= 100
     AND {_kind('email')} = 'VARCHAR' AND length({_text('email')}) <= 255
     AND ({_kind('phone')} = 'NULL' OR ({_kind('phone')} = 'VARCHAR' AND length({_text('phone')}) <= 20))
     AND {_stamp('registration_date')} IS NOT NULL
-    AND ({_kind('loyalty_status')} = 'NULL' OR {_text('loyalty_status')} IN ('Gold', 'Silver', 'Bronze')) AS valid
+    AND ({_kind('loyalty_status')} = 'NULL' OR {_text('loyalty_status')} IN ('Gold', 'Silver', 'Bronze')), false) AS valid
   FROM p WHERE topic = 'shop.user.created'),
 reviews_ev AS (
   SELECT topic, "partition", "offset", value, broker_time, obj,
     {_integer('user_id')} AS user_id, {_integer('product_id')} AS product_id, {_integer('rating')} AS rating,
     {_text('review_text')} AS review_text, {_stamp('created_at')} AS created_at,
-    obj AND {_integer('user_id')} IS NOT NULL AND {_integer('product_id')} IS NOT NULL
+    coalesce(obj AND {_integer('user_id')} IS NOT NULL AND {_integer('product_id')} IS NOT NULL
     AND {_integer('rating')} BETWEEN 1 AND 5
     AND {_kind('review_text')} IN ('NULL', 'VARCHAR')
-    AND ({_kind('created_at')} = 'NULL' OR {_stamp('created_at')} IS NOT NULL) AS well_formed
+    AND ({_kind('created_at')} = 'NULL' OR {_stamp('created_at')} IS NOT NULL), false) AS well_formed
   FROM p WHERE topic = 'shop.review.created'),
 first_users AS (
   SELECT *, row_number() OVER (PARTITION BY email ORDER BY broker_time, "partition", "offset") AS nth
@@ -410,3 +410,100 @@ SELECT "partition", "offset", user_id, product_id, CAST(rating AS INTEGER) AS ra
        json_type(value, '$.created_at') IS NULL AS defaulted
 FROM reviews_ev WHERE obj AND user_id IS NOT NULL AND product_id IS NOT NULL AND rating BETWEEN -2147483648 AND 2147483647
 """
+
+LAND_TOPIC_MESSAGES_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value, broker_time,
+       CAST(broker_time AS DATE) AS arrival_date
+FROM topic_messages ORDER BY topic, "partition", "offset"
+"""
+
+TOPIC_MESSAGE_RATE_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT topic, date_trunc('minute', broker_time) AS window_start, count(*)::BIGINT AS messages,
+       coalesce(sum(octet_length(encode(value))), 0)::BIGINT AS value_bytes
+FROM m GROUP BY ALL
+"""
+
+_USER_FIELD_LIST = ["email", "first_name", "last_name", "loyalty_status", "phone", "registration_date"]
+_REVIEW_FIELD_LIST = ["created_at", "product_id", "rating", "review_text", "user_id"]
+
+
+def _failed(field: str, check: str) -> str:
+    return f"CASE WHEN NOT coalesce({check}, false) THEN '{field}' END"
+
+
+CHECK_REQUIRED_TYPES_SQL = f"""
+WITH {EVENTS_CTE},
+f AS (
+  SELECT topic, "partition", "offset", obj,
+    CASE WHEN topic = 'shop.user.created' THEN list_filter([
+      {_failed('email', _kind('email') + " = 'VARCHAR'")},
+      {_failed('first_name', _kind('first_name') + " = 'VARCHAR'")},
+      {_failed('last_name', _kind('last_name') + " = 'VARCHAR'")},
+      {_failed('loyalty_status', _kind('loyalty_status') + " IN ('VARCHAR', 'NULL')")},
+      {_failed('phone', _kind('phone') + " IN ('VARCHAR', 'NULL')")},
+      {_failed('registration_date', _stamp('registration_date') + " IS NOT NULL")}], lambda x: x IS NOT NULL)
+    ELSE list_filter([
+      {_failed('created_at', "(" + _kind('created_at') + " = 'NULL' OR " + _stamp('created_at') + " IS NOT NULL)")},
+      {_failed('product_id', _integer('product_id') + " IS NOT NULL")},
+      {_failed('rating', _integer('rating') + " IS NOT NULL")},
+      {_failed('review_text', _kind('review_text') + " IN ('VARCHAR', 'NULL')")},
+      {_failed('user_id', _integer('user_id') + " IS NOT NULL")}], lambda x: x IS NOT NULL) END AS failed
+  FROM p WHERE topic IN ('shop.user.created', 'shop.review.created'))
+SELECT topic, "partition", "offset", obj AND len(failed) = 0 AS passed,
+       CASE WHEN obj THEN failed ELSE ['value'] END AS failed_fields
+FROM f
+"""
+
+DECODE_TOPIC_EVENTS_SQL = f"""
+WITH {EVENTS_CTE},
+u AS (SELECT topic, "partition", "offset", first_name, last_name, email, phone, registration_date, loyalty_status,
+        NULL::BIGINT AS user_id, NULL::BIGINT AS product_id, NULL::INTEGER AS rating, NULL::VARCHAR AS review_text,
+        NULL::TIMESTAMP AS created_at,
+        list_filter(['email', 'first_name', 'last_name', 'loyalty_status', 'phone', 'registration_date'],
+                    lambda x: json_type(value, '$.' || x) IS NULL) AS absent_fields
+      FROM users_ev WHERE obj),
+r AS (SELECT topic, "partition", "offset", NULL, NULL, NULL, NULL, NULL, NULL,
+        user_id, product_id, CASE WHEN rating BETWEEN -2147483648 AND 2147483647 THEN CAST(rating AS INTEGER) END,
+        review_text, created_at,
+        list_filter(['created_at', 'product_id', 'rating', 'review_text', 'user_id'],
+                    lambda x: json_type(value, '$.' || x) IS NULL)
+      FROM reviews_ev WHERE obj)
+SELECT * FROM u UNION ALL SELECT * FROM r
+"""
+
+_OUTCOMES_CTE = f"""
+{EVENTS_CTE},
+all_users AS (SELECT user_id FROM rep_users UNION ALL SELECT user_id FROM new_users),
+outcome AS (
+  SELECT topic, "partition", "offset", broker_time, 'ignored' AS outcome FROM p
+  WHERE topic NOT IN ('shop.user.created', 'shop.review.created')
+  UNION ALL
+  SELECT topic, "partition", "offset", broker_time,
+    CASE WHEN NOT valid THEN 'rejected'
+         WHEN EXISTS (SELECT 1 FROM new_users n WHERE n."partition" = u."partition" AND n."offset" = u."offset")
+         THEN 'user_inserted' ELSE 'user_duplicate' END
+  FROM users_ev u
+  UNION ALL
+  SELECT topic, "partition", "offset", broker_time,
+    CASE WHEN well_formed AND EXISTS (SELECT 1 FROM all_users a WHERE a.user_id = r.user_id)
+              AND EXISTS (SELECT 1 FROM rep_products x WHERE x.product_id = r.product_id)
+         THEN 'review_inserted' ELSE 'rejected' END
+  FROM reviews_ev r)
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {_OUTCOMES_CTE}
+SELECT topic, date_trunc('hour', broker_time) AS arrival_hour,
+       count(*) FILTER (WHERE outcome IN ('user_inserted', 'review_inserted'))::BIGINT AS inserted,
+       count(*) FILTER (WHERE outcome = 'user_duplicate')::BIGINT AS duplicates,
+       count(*) FILTER (WHERE outcome = 'rejected')::BIGINT AS rejected,
+       count(*) FILTER (WHERE outcome = 'ignored')::BIGINT AS ignored
+FROM outcome GROUP BY ALL
+"""
+
+# Outcome per message of the whole consumer (reasons are implementation codes, so not listed).
+TOPIC_OUTCOMES_SQL = f"""
+WITH {_OUTCOMES_CTE}
+SELECT topic, "partition", "offset", outcome FROM outcome
+"""
