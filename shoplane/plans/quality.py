@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplane.functions import json as J
 from shoplane.functions.columns import clean_phone, email_is_valid
-from shoplane.functions.images import decodes, field_values
+from shoplane.functions.images import field_values
 from shoplane.operators.rules import Rule, failed_rules, fail_fast, split
 from shoplane.plans.events import distinct_messages, review_fields, with_parsed
 from shoplane.schemas import (
@@ -232,15 +232,16 @@ def validate_change_images(log_df: DataFrame, as_of: str = AS_OF) -> DataFrame:
         v = F.col("_v")
         fields = field_values(v, spec)
         decoded = rows.select(
-            "change_id", "table_name", decodes(v, spec).alias("_ok"), *[col.alias(n) for n, col in fields.items()]
+            "change_id", "table_name", *[col.alias(n) for n, col in fields.items()]
         )
-        rules = strict_rules(name, as_of) + [Rule("decode", ~F.col("_ok"))]
+        rules = strict_rules(name, as_of)
         frames.append(decoded.select(
             "change_id", "table_name", F.col(spec.key).alias("row_key"), failed_rules(rules).alias("failed_rules")
         ))
+    # Tables without a specification have no rules to fail.
     others = inserts.where(~F.col("table_name").isin(*SHOP_TABLES)).select(
         "change_id", "table_name", F.lit(None).cast("long").alias("row_key"),
-        F.array(F.lit("unknown_table")).alias("failed_rules"),
+        F.array().cast("array<string>").alias("failed_rules"),
     )
     out = _union(frames + [others])
     return out.select("change_id", "table_name", "row_key", (F.size("failed_rules") == 0).alias("accepted"), "failed_rules")
@@ -493,3 +494,91 @@ SELECT lower(email) AS email_lower, list_sort(list(DISTINCT email)) AS variants,
 FROM e WHERE email IS NOT NULL GROUP BY lower(email)
 HAVING count(DISTINCT user_id) >= 2
 """
+
+
+def _email_sql(e: str) -> str:
+    """DuckDB predicate: email expression ``e`` is well formed (same grammar as ``EMAIL_PATTERN``)."""
+    local = f"split_part({e}, '@', 1)"
+    domain = f"split_part({e}, '@', 2)"
+    return (
+        f"(length({e}) - length(replace({e}, '@', '')) = 1 AND length({local}) BETWEEN 1 AND 64 "
+        rf"AND regexp_full_match({local}, '[\p{{L}}\p{{Nd}}._%+\-]+') "
+        f"AND NOT starts_with({local}, '.') AND NOT ends_with({local}, '.') AND position('..' IN {local}) = 0 "
+        rf"AND regexp_full_match({domain}, '(([\p{{L}}\p{{Nd}}]|[\p{{L}}\p{{Nd}}][\p{{L}}\p{{Nd}}\-]{{0,61}}[\p{{L}}\p{{Nd}}])\.)+\p{{L}}{{2,63}}'))"
+    )
+
+
+def _strict_sql_rules(table: str) -> list[tuple[str, str]]:
+    """(rule name, failure condition) in DuckDB SQL over decoded columns, per entity."""
+    def req(*cols):
+        return [("required", f"{c} IS NULL") for c in cols]
+
+    if table == "users":
+        return req("first_name", "last_name", "email", "phone", "registration_date", "loyalty_status") + [
+            ("length", "length(first_name) > 50"), ("length", "length(last_name) > 50"),
+            ("length", "length(email) > 255"), ("length", "length(phone) > 20"),
+            ("email", f"NOT {_email_sql('email')}"),
+            ("tier", "loyalty_status NOT IN ('Gold', 'Silver', 'Bronze')"),
+        ]
+    if table == "products":
+        return req("name", "price", "stock_quantity") + [
+            ("length", "length(name) > 100"), ("range", "price < 0"), ("range", "stock_quantity < 0")]
+    if table == "orders":
+        return req("user_id", "order_date", "total_amount", "status") + [
+            ("range", "total_amount < 0"),
+            ("status", "status NOT IN ('Pending','Completed','Canceled','Processing','Shipped','Delivered','Returned','Failed')"),
+            ("delivery_date", "delivery_date < order_date"),
+            ("future_order", "order_date > TIMESTAMP '2026-07-01 00:00:00'"),
+        ]
+    if table == "orderdetails":
+        return req("product_id", "quantity", "price_per_unit", "total_price") + [
+            ("range", "quantity <= 0"), ("range", "price_per_unit < 0"), ("range", "total_price < 0")]
+    if table == "reviews":
+        return req("user_id", "product_id", "rating") + [("range", "rating NOT BETWEEN 1 AND 5")]
+    if table == "loyaltypoints":
+        return req("user_id", "points", "reason") + [("length", "length(reason) > 255")]
+    return []
+
+
+def _validate_images_sql() -> str:
+    from shoplane.plans.replication import _sql_field
+
+    parts = []
+    for name, spec in SHOP_TABLES.items():
+        fields = ", ".join(f"{_sql_field(spec, f)} AS {f}" for f in spec.columns)
+        flags = ", ".join(f"CASE WHEN {cond} THEN '{rule}' END" for rule, cond in _strict_sql_rules(name)) or "NULL"
+        parts.append(
+            f"SELECT change_id, table_name, {spec.key} AS row_key, "
+            f"list_sort(list_distinct(list_filter([{flags}], lambda x: x IS NOT NULL))) AS failed_rules "
+            f"FROM (SELECT change_id, table_name, {fields} FROM (SELECT change_id, table_name, "
+            f"CASE WHEN json_valid(new_data) THEN new_data END AS j FROM audit_log "
+            f"WHERE operation = 'INSERT' AND table_name = '{name}'))"
+        )
+    parts.append(
+        "SELECT change_id, table_name, NULL::BIGINT, []::VARCHAR[] FROM audit_log WHERE operation = 'INSERT' "
+        f"AND table_name NOT IN ({', '.join(repr(n) for n in SHOP_TABLES)})"
+    )
+    union = "\nUNION ALL\n".join(parts)
+    return f"SELECT change_id, table_name, row_key, len(failed_rules) = 0 AS accepted, failed_rules FROM ({union})"
+
+
+VALIDATE_CHANGE_IMAGES_SQL = _validate_images_sql()
+
+INFER_PAYLOAD_SCHEMA_SQL = """
+WITH i AS (SELECT table_name, new_data AS j FROM audit_log
+           WHERE operation = 'INSERT' AND json_valid(new_data) AND json_type(new_data) = 'OBJECT'),
+payloads AS (SELECT table_name, count(*) AS n FROM i GROUP BY table_name),
+f AS (SELECT table_name, unnest(json_keys(j)) AS field, j FROM i),
+k AS (SELECT table_name, field, json_type(j, '$."' || field || '"') AS kind, json_extract(j, '$."' || field || '"') AS raw FROM f),
+agg AS (SELECT table_name, field, count(*) AS present,
+          count(*) FILTER (WHERE kind <> 'NULL') AS non_null,
+          count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT')) AS ints,
+          count(*) FILTER (WHERE kind = 'DOUBLE') AS fracs,
+          count(*) FILTER (WHERE kind = 'BOOLEAN') AS bools
+        FROM k GROUP BY table_name, field)
+SELECT a.table_name, a.field,
+  CASE WHEN non_null = 0 THEN 'string' WHEN ints = non_null THEN 'bigint'
+       WHEN ints + fracs = non_null THEN 'double' WHEN bools = non_null THEN 'boolean' ELSE 'string' END AS inferred_type,
+  non_null < p.n AS nullable
+FROM agg a JOIN payloads p USING (table_name)
+"""
