@@ -31,21 +31,40 @@ def assign_consecutive_ids(
     order: list[str],
     start: Column | int,
     column: str,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Number the rows ``start + 1, start + 2, ...`` in the unique ``order``.
 
-    A global ``row_number`` would run in a single task. Instead the rows are
-    range-sorted across tasks and checkpointed (so the partitioning is fixed),
-    each partition's row count is taken, and a row's id is the count of all
-    earlier partitions plus its place in its own partition. Only one row per
-    partition reaches the small offset table, which is broadcast. The result
-    depends only on the order, not on how the rows were partitioned, so a
-    rerun gives the same ids.
+    A global ``row_number`` would run in a single task. With ``bucket`` (a
+    coarse key that never decreases along ``order``, such as the minute of an
+    event time) rows are numbered within their bucket by a window partitioned
+    on the bucket, and each bucket is offset by the row counts of all earlier
+    buckets; only one row per bucket reaches the (broadcast) offset table.
+    Without a bucket the rows are range-sorted, checkpointed so the
+    partitioning is fixed, and offset by partition instead. Either way the ids
+    depend only on the order, so a rerun gives the same ids.
     """
-    spark = df.sparkSession
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if bucket is not None:
+        keyed = df.withColumn("_bucket", bucket)
+        counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        offsets = counts.select(
+            "_bucket",
+            F.coalesce(
+                F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias("_before"),
+        )
+        w = Window.partitionBy("_bucket").orderBy(*order)
+        return (
+            keyed.withColumn("_pos", F.row_number().over(w))
+            .join(F.broadcast(offsets), "_bucket")
+            .withColumn(column, (start_col + F.col("_before") + F.col("_pos")).cast("long"))
+            .drop("_bucket", "_pos", "_before")
+        )
+
     from shoplane.session import work_dir
 
-    work_dir(spark)
+    work_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     placed = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
@@ -59,7 +78,6 @@ def assign_consecutive_ids(
             F.lit(0),
         ),
     ).select("_part", "_before")
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         placed.join(F.broadcast(offsets), "_part")
         .withColumn(column, (start_col + F.col("_before") + F.col("_pos") + 1).cast("long"))

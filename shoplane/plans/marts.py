@@ -170,3 +170,17 @@ SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS order_month, o.status
 FROM rep_orders o JOIN rep_users u ON o.user_id = u.user_id
 GROUP BY ALL
 """
+
+
+def user_activity_sql(users: str, orders: str, reviews: str) -> str:
+    """The user activity mart as DuckDB SQL over the given relations (SQL names or subqueries)."""
+    return f"""
+o AS (SELECT user_id, count(*) AS order_count, sum(total_amount) AS total_spent
+      FROM {orders} WHERE user_id IS NOT NULL GROUP BY user_id),
+r AS (SELECT user_id, count(*) AS total_reviews, sum(rating) AS s
+      FROM {reviews} WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT u.user_id, u.first_name, u.last_name, CAST(o.order_count AS BIGINT) AS order_count,
+       CAST(o.total_spent AS DECIMAL(20,2)) AS total_spent, CAST(r.total_reviews AS BIGINT) AS total_reviews,
+       ((200 * r.s + r.total_reviews) // (2 * r.total_reviews)) / 100.0 AS average_rating
+FROM {users} u JOIN o ON u.user_id = o.user_id JOIN r ON u.user_id = r.user_id
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplane.functions.columns import mean_2dp, truncate_ntz
-from shoplane.plans import marts
+from shoplane.plans import events, marts, replication
 from shoplane.plans.events import MESSAGE_KEY
 from shoplane.plans.replication import ReplicaStore, replicate_once
 from shoplane.schemas import AUDIT_LOG, REVIEW_TOPIC, SHOP_TABLES, USER_TOPIC
@@ -322,3 +322,35 @@ def merge_user_activity_increment_job(spark: SparkSession, source: str) -> DataF
     merged = previous.join(touched, "user_id", "left_anti").unionByName(fresh)
     publish_snapshot(merged, mart_base)
     return read_published(spark, mart_base)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+STREAMING_USER_ACTIVITY_SQL = f"""
+WITH {events.EVENTS_CTE},
+all_reviews AS (SELECT user_id, rating FROM rep_reviews UNION ALL SELECT user_id, rating FROM good_reviews),
+{marts.user_activity_sql("rep_users", "rep_orders", "all_reviews")}
+"""
+
+_APPLIED = """,
+all_users AS (SELECT user_id, first_name, last_name FROM rep_users
+              UNION ALL SELECT t.user_id, t.first_name, t.last_name FROM users_rows t
+              JOIN outcomes x ON t.change_id = x.change_id WHERE x.outcome = 'applied'),
+all_orders AS (SELECT user_id, total_amount FROM rep_orders
+               UNION ALL SELECT t.user_id, t.total_amount FROM orders_rows t
+               JOIN outcomes x ON t.change_id = x.change_id WHERE x.outcome = 'applied'),
+applied_reviews AS (SELECT t.user_id, t.rating FROM reviews_rows t
+                    JOIN outcomes x ON t.change_id = x.change_id WHERE x.outcome = 'applied')"""
+
+REFRESHED_USER_ACTIVITY_SQL = replication._replicate_sql(
+    _APPLIED + f""", {events.EVENTS_CTE},
+all_reviews AS (SELECT user_id, rating FROM rep_reviews UNION ALL SELECT * FROM applied_reviews
+                UNION ALL SELECT user_id, rating FROM good_reviews),
+{marts.user_activity_sql("all_users", "all_orders", "all_reviews")}"""
+)
+
+MERGE_USER_ACTIVITY_INCREMENT_SQL = replication._replicate_sql(
+    _APPLIED + f""",
+all_reviews AS (SELECT user_id, rating FROM rep_reviews UNION ALL SELECT * FROM applied_reviews),
+{marts.user_activity_sql("all_users", "all_orders", "all_reviews")}"""
+)
