@@ -6,18 +6,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep, per ``keys``, the row that sorts first by ``order`` (a unique order).
+def first_per_key(df: DataFrame, keys: list[str], order: list[str], last: bool = False) -> DataFrame:
+    """Keep, per ``keys``, the row that sorts first (or ``last``) by the unique ``order`` columns.
 
-    The window is partitioned by the key, so the work spreads over all tasks.
+    Written as a ``min``/``max`` of a struct led by the order columns, so it is
+    an aggregation with map-side partial results: a key holding a large share
+    of the rows is reduced inside every task before the shuffle, instead of
+    landing whole in one window partition.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    others = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*others).alias("_row"))
+    pick = F.max(packed) if last else F.min(packed)
+    return df.groupBy(*keys).agg(pick.alias("_best")).select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in others])
 
 
-def rank_within_key(df: DataFrame, keys: list[str], order: list[Column], column: str = "key_rank") -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(column, F.row_number().over(w))
+def min_per_key(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
+    """``(keys..., alias)``: the smallest ``column`` per key, as a partially aggregated group-by."""
+    return df.groupBy(*keys).agg(F.min(column).alias(alias))
+
+
+def smallest(df: DataFrame, column: str, limit: int, buckets: int = 10_000) -> DataFrame:
+    """The ``limit`` rows with the smallest distinct integer ``column``, without a single-task top-k.
+
+    A histogram of ``column`` over at most ``buckets`` equal ranges (one
+    aggregated row per range) shows which ranges are taken whole and which
+    one is cut; only the cut range is sorted, and it holds at most one
+    range's width of ids.
+    """
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if bounds["lo"] is None:
+        return df
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, (hi - lo) // buckets + 1)
+    bucket = F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("long")
+    histogram = sorted(
+        (r["b"], r["n"]) for r in df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    taken, cut = 0, None
+    for b, n in histogram:
+        if taken + n > limit:
+            cut = b
+            break
+        taken += n
+    if cut is None:
+        return df
+    whole = df.where(bucket < cut)
+    partial = df.where(bucket == cut).orderBy(column).limit(limit - taken)
+    return whole.unionByName(partial)
 
 
 def new_rows(df: DataFrame, existing: DataFrame, key: str | list[str]) -> DataFrame:
@@ -31,40 +66,22 @@ def assign_consecutive_ids(
     order: list[str],
     start: Column | int,
     column: str,
-    bucket: Column | None = None,
 ) -> DataFrame:
     """Number the rows ``start + 1, start + 2, ...`` in the unique ``order``.
 
-    A global ``row_number`` would run in a single task. With ``bucket`` (a
-    coarse key that never decreases along ``order``, such as the minute of an
-    event time) rows are numbered within their bucket by a window partitioned
-    on the bucket, and each bucket is offset by the row counts of all earlier
-    buckets; only one row per bucket reaches the (broadcast) offset table.
-    Without a bucket the rows are range-sorted, checkpointed so the
-    partitioning is fixed, and offset by partition instead. Either way the ids
-    depend only on the order, so a rerun gives the same ids.
+    A global ``row_number`` would run in a single task. Instead the rows are
+    range-sorted across tasks (the sampled boundaries split even a burst of
+    rows with nearly equal keys, because the order is unique) and
+    checkpointed so the partitioning is fixed; each partition's row count is
+    taken, and a row's id is the count of all earlier partitions plus its
+    place in its own partition. Only one row per partition reaches the offset
+    table, which is broadcast. The ids depend only on the order, so a rerun
+    gives the same ids.
     """
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    if bucket is not None:
-        keyed = df.withColumn("_bucket", bucket)
-        counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-        offsets = counts.select(
-            "_bucket",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias("_before"),
-        )
-        w = Window.partitionBy("_bucket").orderBy(*order)
-        return (
-            keyed.withColumn("_pos", F.row_number().over(w))
-            .join(F.broadcast(offsets), "_bucket")
-            .withColumn(column, (start_col + F.col("_before") + F.col("_pos")).cast("long"))
-            .drop("_bucket", "_pos", "_before")
-        )
-
     from shoplane.session import work_dir
 
     work_dir(df.sparkSession)
+    start_col = start if isinstance(start, Column) else F.lit(start)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     placed = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()

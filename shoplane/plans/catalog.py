@@ -7,7 +7,7 @@ aggregated per product, so no fact row waits on the recursion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.functions import json as J
@@ -16,6 +16,7 @@ from shoplane.functions.images import decoded_columns, replica_form
 from shoplane.operators.cascade import Dependency, cascade_delete
 from shoplane.operators.diff import snapshot_diff
 from shoplane.operators.hierarchy import child_counts, resolve_tree
+from shoplane.operators.keys import first_per_key
 from shoplane.plans.replication import pending
 from shoplane.schemas import BY_REPLICA, SHOP_TABLES
 from shoplane.session import run_dir
@@ -121,17 +122,17 @@ def cascade_delete_category_job(spark: SparkSession, source: str, category_id: i
 def merge_changes(current: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """Apply inserts, updates and deletes of ``table`` to ``current``; the latest change per key wins.
 
-    The changes are reduced to the last one per key (a window partitioned by
-    the key), so the merge is one anti join plus a union whatever the number
-    of changes per key, and replaying the same changes gives the same table.
+    The changes are reduced to the last one per key (a partially aggregated
+    ``max`` over ``change_id``, so a key with many changes is reduced inside
+    every task), the merge is one anti join plus a union, and replaying the
+    same changes gives the same table.
     """
     spec = SHOP_TABLES[table]
     rows = changes.where(F.col("table_name") == table)
     payload = F.when(F.col("operation") == "DELETE", F.col("old_data")).otherwise(F.col("new_data"))
     keyed = rows.withColumn("_key", F.try_variant_get(J.field(J.parse(payload), spec.key), "$", "bigint"))
     keyed = keyed.where(F.col("_key").isNotNull())
-    w = Window.partitionBy("_key").orderBy(F.desc("change_id"))
-    last = keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    last = first_per_key(keyed.select("_key", "change_id", "operation", "new_data"), ["_key"], ["change_id"], last=True)
     touched = last.select(F.col("_key").alias(spec.key))
     upserts = last.where(F.col("operation").isin("INSERT", "UPDATE")).select(J.parse(F.col("new_data")).alias("_v"))
     upserts = upserts.select(*decoded_columns(F.col("_v"), spec)).select(*replica_form(spec))

@@ -33,12 +33,15 @@ def average_check(orders: DataFrame, users: DataFrame, extra_keys: tuple = ()) -
     are ``(name, column)`` pairs over ``orders`` that refine the grouping.
     """
     names = [name for name, _ in extra_keys]
-    joined = orders.select(
-        "user_id", "status", "total_amount", *[expr.alias(name) for name, expr in extra_keys]
-    ).join(users.select("user_id", "loyalty_status"), "user_id")
+    # Reduce orders to one row per (user, keys, status) first: the join then
+    # meets at most one row per user and status, whatever a user's share of orders.
+    per_user = orders.where(F.col("user_id").isNotNull()).groupBy(
+        "user_id", *[expr.alias(name) for name, expr in extra_keys], "status"
+    ).agg(F.sum(to_cents(F.col("total_amount"))).alias("_c"), F.count(F.lit(1)).alias("_n"))
+    joined = per_user.join(users.select("user_id", "loyalty_status"), "user_id")
     grouped = joined.groupBy(*names, F.col("status").alias("order_status"), "loyalty_status").agg(
-        F.sum(to_cents(F.col("total_amount"))).alias("_cents"),
-        F.count(F.lit(1)).alias("orders"),
+        F.sum("_c").alias("_cents"),
+        F.sum("_n").alias("orders"),
     )
     return grouped.select(
         *names, "order_status", "loyalty_status", "orders",

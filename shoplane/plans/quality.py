@@ -268,11 +268,11 @@ def check_unique_keys_job(spark: SparkSession, source: str) -> DataFrame:
     log = ShopData(spark, source).audit_log.where(F.col("operation") == "INSERT")
     keyed = log.select("change_id", "table_name", key_of(F.col("table_name"), J.parse(F.col("new_data"))).alias("row_key"))
     keyed = keyed.where(F.col("row_key").isNotNull())
-    from pyspark.sql import Window
+    from shoplane.operators.keys import min_per_key
 
-    w = Window.partitionBy("table_name", "row_key")
-    return keyed.withColumn("kept_change_id", F.min("change_id").over(w)).where(
-        F.col("change_id") != F.col("kept_change_id")
+    kept = min_per_key(keyed, ["table_name", "row_key"], "change_id", "kept_change_id")
+    return keyed.join(kept, ["table_name", "row_key"]).where(F.col("change_id") != F.col("kept_change_id")).select(
+        "change_id", "table_name", "row_key", "kept_change_id"
     )
 
 

@@ -24,12 +24,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplane.functions import json as J
 from shoplane.functions.images import decoded_columns, decodes, field_values, key_of, replica_form
+from shoplane.operators.keys import first_per_key, min_per_key, smallest
 from shoplane.operators.rules import Rule, failed_rules
 from shoplane.schemas import AUDIT_LOG, SHOP_TABLES, TableSpec
 from shoplane.session import run_dir
@@ -131,7 +132,7 @@ def pending_batch(log_df: DataFrame, store: ReplicaStore, limit: int | None = No
     """Pending records not acknowledged by the store, optionally the ``limit`` smallest ids."""
     batch = pending(log_df).join(store.acked(), "change_id", "left_anti")
     if limit is not None:
-        batch = batch.orderBy("change_id").limit(limit)
+        batch = smallest(batch, "change_id", limit)
     return batch
 
 
@@ -162,14 +163,13 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFram
         store.outcomes(before=seq).where((F.col("operation") == "INSERT") & F.col("row_key").isNotNull())
         .groupBy("table_name", "row_key").agg(F.min("change_id").alias("_hist_min"))
     )
-    w = Window.partitionBy("table_name", "row_key")
     inserts = keyed.where(is_insert & F.col("row_key").isNotNull())
-    inserts = inserts.withColumn("_batch_min", F.min("change_id").over(w)).select("change_id", "_batch_min")
+    batch_min = min_per_key(inserts, ["table_name", "row_key"], "change_id", "_batch_min")
 
     marked = (
         keyed.join(present, ["table_name", "row_key"], "left")
         .join(earlier, ["table_name", "row_key"], "left")
-        .join(inserts, "change_id", "left")
+        .join(batch_min, ["table_name", "row_key"], "left")
     )
     superseded = (F.col("_batch_min") < F.col("change_id")) | (F.col("_hist_min") < F.col("change_id"))
     marked = marked.select(
@@ -222,14 +222,15 @@ def _case_blind_unique(rows: DataFrame, store: ReplicaStore, spec: TableSpec, se
         taken = wanted.join(stored, "_lk").distinct().withColumn("_taken", F.lit(True))
         rows = rows.join(taken, "_lk", "left")
         ok = F.size("reasons") == 0
-        w = Window.partitionBy("_lk", ok).orderBy("change_id")
-        rank = F.row_number().over(w)
-        clash = ok & F.col("_lk").isNotNull() & (F.coalesce(F.col("_taken"), F.lit(False)) | (rank > 1))
+        first = min_per_key(rows.where(ok & F.col("_lk").isNotNull()), ["_lk"], "change_id", "_first")
+        rows = rows.join(first, "_lk", "left")
+        later = F.col("change_id") > F.col("_first")
+        clash = ok & F.col("_lk").isNotNull() & (F.coalesce(F.col("_taken"), F.lit(False)) | later)
         rows = rows.withColumn(
             "reasons",
             F.when(clash, F.array_sort(F.array_union(F.col("reasons"), F.array(F.lit(f"{column}_taken")))))
             .otherwise(F.col("reasons")),
-        ).drop("_lk", "_taken")
+        ).drop("_lk", "_taken", "_first")
     return rows
 
 
@@ -377,8 +378,7 @@ def apply_inserts_orders_job(spark: SparkSession, source: str) -> DataFrame:
     inserts = pending(data.audit_log).where((F.col("table_name") == "orders") & (F.col("operation") == "INSERT"))
     rows = decode_replica_rows(inserts.select("change_id", "new_data"), spec)
     rows = rows.where(F.col("order_id").isNotNull())
-    w = Window.partitionBy("order_id").orderBy("change_id")
-    first = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    first = first_per_key(rows, ["order_id"], ["change_id"])
     fresh = first.join(data.orders.select("order_id"), "order_id", "left_anti")
     valid = fresh.where(F.col("_decodes") & (F.size("_failed") == 0)).select(*spec.columns)
     store = ReplicaStore(spark, source, run_dir(spark, "apply_inserts_orders"))

@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplane.functions.columns import truncate_ntz
 from shoplane.operators.keys import assign_consecutive_ids, first_per_key
 from shoplane.plans.events import MESSAGE_KEY, distinct_messages, validate_reviews, validate_users
 from shoplane.schemas import REVIEW_TOPIC, REVIEWS, USER_TOPIC, USERS
@@ -58,10 +57,6 @@ QUARANTINE = T.StructType([
 
 EVENT_ORDER = ["broker_time", "partition", "offset"]
 
-
-def arrival_minute():
-    """Ids are numbered per minute of arrival, then offset by the counts of earlier minutes."""
-    return truncate_ntz(F.col("broker_time"), "minute")
 BatchHook = Callable[[SparkSession, DataFrame, int], None]
 
 
@@ -147,9 +142,9 @@ class TopicConsumer:
         stored = self.users_table(before=seq)
         taken = valid.select("email").distinct().join(stored.select("email"), "email").distinct()
         fresh = valid.join(taken, "email", "left_anti")
-        winners = first_per_key(fresh, ["email"], [F.col(c) for c in EVENT_ORDER])
+        winners = first_per_key(fresh, ["email"], EVENT_ORDER)
         start = stored.agg(F.max("user_id")).first()[0] or 0
-        numbered = assign_consecutive_ids(winners, EVENT_ORDER, int(start), "user_id", bucket=arrival_minute())
+        numbered = assign_consecutive_ids(winners, EVENT_ORDER, int(start), "user_id")
         rows = numbered.select(
             *USERS.columns, F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"), "broker_time",
@@ -177,7 +172,7 @@ class TopicConsumer:
         checked = validate_reviews(msgs.where(F.col("topic") == REVIEW_TOPIC), users, products).persist()
         valid = checked.where(F.size("reasons") == 0)
         start = self.reviews_table(before=seq).agg(F.max("review_id")).first()[0] or 0
-        numbered = assign_consecutive_ids(valid, EVENT_ORDER, int(start), "review_id", bucket=arrival_minute())
+        numbered = assign_consecutive_ids(valid, EVENT_ORDER, int(start), "review_id")
         rows = numbered.select(
             *REVIEWS.columns, F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"), "broker_time",
