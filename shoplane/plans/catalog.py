@@ -190,7 +190,7 @@ def capture_table_changes_job(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL (checked with DuckDB)
 
 _TREE_CTE = """
 tree(category_id, root_category_id, depth, path) AS (

@@ -273,7 +273,7 @@ def encode_review_events_job(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(out).select("review_id", "topic", "value")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL (checked with DuckDB)
 
 # Distinct messages with each user and review event's validity, as plain SQL over
 # the exported topics (JSON kinds by json_type; absent keys give NULL kinds).

@@ -134,7 +134,7 @@ def monthly_average_check_job(spark: SparkSession, source: str) -> DataFrame:
     return average_check(data.orders, data.users, extra_keys=(("order_month", month),))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL (checked with DuckDB)
 
 MART_AVERAGE_CHECK_SQL = """
 SELECT o.status AS order_status, u.loyalty_status,

@@ -349,7 +349,7 @@ def infer_payload_schema_job(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL (checked with DuckDB)
 
 CHECK_LENGTHS_SQL = """
 SELECT 'rep_users' AS table_name, user_id AS row_key, 'first_name' AS column_name, length(first_name)::INT AS length, 50 AS max_length FROM rep_users WHERE length(first_name) > 50

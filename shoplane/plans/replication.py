@@ -450,7 +450,7 @@ def compact_change_log_job(
     return read_published(spark, base, AUDIT_LOG)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL (checked with DuckDB)
 
 PENDING_CHANGES_SQL = """
 SELECT change_id, table_name, operation, old_data, new_data FROM audit_log
@@ -564,7 +564,7 @@ def _sql_replica_checks(spec: TableSpec) -> str:
 
 
 def _replicate_sql(select: str) -> str:
-    """Reference SQL for one replication run over the whole pending backlog, then ``select``."""
+    """DuckDB SQL for one replication run over the whole pending backlog, then ``select``."""
     checks = "\nUNION ALL BY NAME\n".join(
         f"SELECT change_id, ok, {'lower(email) AS email_key' if spec.case_blind_unique else 'NULL AS email_key'} "
         f"FROM ({_sql_replica_checks(spec)})"

@@ -324,7 +324,7 @@ def merge_user_activity_increment_job(spark: SparkSession, source: str) -> DataF
     return read_published(spark, mart_base)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL (checked with DuckDB)
 
 STREAMING_USER_ACTIVITY_SQL = f"""
 WITH {events.EVENTS_CTE},

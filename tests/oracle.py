@@ -1,4 +1,4 @@
-"""Helpers comparing Spark results with reference SQL run in DuckDB."""
+"""Helpers comparing Spark results with the same results written as SQL and run in DuckDB."""
 
 from __future__ import annotations
 

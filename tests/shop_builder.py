@@ -1,4 +1,7 @@
-"""Builds small shop data folders for tests: every table present, rows given per test."""
+"""Builds small shop data folders for tests: every table present, rows given per test.
+
+The people, emails and payloads the tests put in them are made up.
+"""
 
 from __future__ import annotations
 

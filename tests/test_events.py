@@ -1,3 +1,5 @@
+"""Consumer and event-report tests. Every user, email, review and message here is made up for the tests."""
+
 from __future__ import annotations
 
 import datetime as dt
@@ -83,7 +85,7 @@ def test_reviews_rules_and_no_deduplication(spark):
         message(0, REVIEW_TOPIC, _review(rating=6)),
         message(1, REVIEW_TOPIC, _review(user_id=99)),
         message(2, REVIEW_TOPIC, _review()),
-        message(3, REVIEW_TOPIC, "{oops"),
+        message(3, REVIEW_TOPIC, "{oops"),            # made-up broken JSON
         message(4, REVIEW_TOPIC, _review()),
         message(5, REVIEW_TOPIC, _review(rating="4", created_at=None)),
         message(6, REVIEW_TOPIC, _review(rating=4.0)),
@@ -125,7 +127,7 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert restarted.outcomes().count() == 4
 
 
-def test_batch_reports_match_reference_sql(spark, sf001):
+def test_batch_reports_match_sql(spark, sf001):
     from oracle import assert_same
 
     for job, sql in [
@@ -139,7 +141,7 @@ def test_batch_reports_match_reference_sql(spark, sf001):
         assert_same(job(spark, sf001), sql, sf001)
 
 
-def test_consumer_outcomes_match_reference_sql(spark, odd):
+def test_consumer_outcomes_match_sql(spark, odd):
     from oracle import duckdb_frame, rows, spark_rows
     from shoplane.streaming import jobs
 

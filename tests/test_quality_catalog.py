@@ -133,7 +133,7 @@ def test_category_tree_with_cycle_and_missing_parent(spark):
     "audit_order_timeline", "check_unique_keys", "conform_user_images", "email_case_collisions",
     "upsert_replica_orders", "snapshot_diff_orders",
 ])
-def test_reports_match_reference_sql(spark, odd, name):
+def test_reports_match_sql(spark, odd, name):
     module = C if hasattr(C, f"{name}_job") else Q
     job = getattr(module, f"{name}_job")
     sql = getattr(module, f"{name.upper()}_SQL")

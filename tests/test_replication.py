@@ -1,3 +1,5 @@
+"""Replication tests over made-up change records and users."""
+
 from __future__ import annotations
 
 import datetime as dt
@@ -156,14 +158,14 @@ def test_catch_up_does_not_depend_on_batch_size(spark, batch_size):
     assert _applied(batched) == _applied(single) == {1, 7}
 
 
-def test_replicate_matches_reference_sql_on_odd_rows(spark, odd):
+def test_replicate_match_sql_on_odd_rows(spark, odd):
     from oracle import assert_same
 
     result = R.replicate_changes_job(spark, odd)
     assert_same(result, R.REPLICATE_CHANGES_SQL, odd)
 
 
-def test_pending_and_summary_match_reference_sql(spark, sf001):
+def test_pending_and_summary_match_sql(spark, sf001):
     from oracle import assert_same
 
     assert_same(R.pending_changes_job(spark, sf001), R.PENDING_CHANGES_SQL, sf001)
