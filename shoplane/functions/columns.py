@@ -96,3 +96,26 @@ EMAIL_PATTERN = rf"^(?=[^@]{{1,64}}@)({_LOCAL})@(?:{_LABEL}\.)+{_TLD}\z"
 def email_is_valid(email: Column) -> Column:
     """True when the email, as stored, is well formed (see ``EMAIL_PATTERN``); null stays null."""
     return email.rlike(EMAIL_PATTERN)
+
+
+# ---------------------------------------------------------------- defaults
+
+
+def with_defaults(df, defaults: dict, as_of: str | None = None):
+    """Add each column of ``defaults`` that ``df`` lacks, with its default value.
+
+    A default of ``"now"`` is the run's reference time ``as_of`` (given, not
+    read from the clock, so reruns agree); columns already present, nulls
+    included, are left alone.
+    """
+    out = df
+    for name, value in defaults.items():
+        if name in df.columns:
+            continue
+        if value == "now":
+            if as_of is None:
+                raise ValueError("a 'now' default needs as_of")
+            out = out.withColumn(name, F.lit(as_of).cast("timestamp_ntz"))
+        else:
+            out = out.withColumn(name, F.lit(value))
+    return out

@@ -82,3 +82,25 @@ def is_integer(value: Column) -> Column:
 def timestamp_text(text: Column) -> Column:
     """Parse payload timestamp text of the accepted form to ``timestamp_ntz``; else null."""
     return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
+
+
+def inferred_schema(df, column: str) -> str:
+    """The schema Spark infers over every JSON text in ``column`` (merged across rows), as DDL.
+
+    The merge runs as a distributed aggregate (``schema_of_variant_agg``);
+    only the one-row result, a schema string, reaches the driver.
+    """
+    row = df.select(F.schema_of_variant_agg(F.try_parse_json(F.col(column))).alias("s")).first()
+    return row["s"] if row and row["s"] else "OBJECT<>"
+
+
+def inferred_table(df, column: str):
+    """Decode JSON texts in ``column`` into typed columns using the schema inferred over all of them."""
+    schema = inferred_schema(df, column)
+    if not schema.startswith("OBJECT<"):
+        raise ValueError(f"payloads are not JSON objects: {schema}")
+    ddl = schema[len("OBJECT<"):-1]
+    if not ddl:
+        return df.select(F.lit(None).alias("_empty")).limit(0)
+    variant = F.try_parse_json(F.col(column))
+    return df.select(F.try_variant_get(variant, "$", f"struct<{ddl}>").alias("_row")).select("_row.*")

@@ -582,3 +582,8 @@ SELECT a.table_name, a.field,
   non_null < p.n AS nullable
 FROM agg a JOIN payloads p USING (table_name)
 """
+
+
+def validate_rows(df: DataFrame, table: str, as_of: str = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Split typed rows of an entity into (accepted, rejected) under its strict rules."""
+    return split(df.withColumn("failed_rules", failed_rules(strict_rules(table, as_of))))

@@ -46,3 +46,34 @@ def test_rules_pass_on_null_and_split(spark):
         pass
     else:
         raise AssertionError("fail-fast did not stop")
+
+
+def test_inferred_table_and_defaults(spark):
+    from shoplane.functions.columns import with_defaults
+    from shoplane.functions.json import inferred_schema, inferred_table
+
+    df = spark.createDataFrame([('{"a": 1, "b": "x"}',), ('{"a": 2, "c": 1.5}',)], "j string")
+    assert inferred_schema(df, "j") == "OBJECT<a: BIGINT, b: STRING, c: DECIMAL(2,1)>"
+    rows = sorted(tuple(r) for r in inferred_table(df, "j").collect())
+    assert [r[:2] for r in rows] == [(1, "x"), (2, None)]
+    filled = with_defaults(spark.createDataFrame([(1, None)], "k int, stock int"),
+                           {"stock": 0, "is_processed": False, "created_at": "now"}, as_of="2026-07-01T00:00:00")
+    r = filled.first()
+    assert r.stock is None and r.is_processed is False and str(r.created_at) == "2026-07-01 00:00:00"
+
+
+def test_snapshot_changes_carry_both_images(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from shoplane.plans.catalog import capture_snapshot_changes
+    from shoplane.schemas import SHOP_TABLES
+
+    schema = SHOP_TABLES["orders"].schema
+    t = dt.datetime(2026, 1, 1)
+    old = spark.createDataFrame([(1, 1, t, Decimal("1.00"), "pending", None), (2, 1, t, Decimal("2.00"), "pending", None),
+                                 (3, 1, t, Decimal("3.00"), "pending", None)], schema)
+    new = spark.createDataFrame([(1, 1, t, Decimal("1.00"), "pending", None), (2, 1, t, Decimal("2.00"), "shipped", None),
+                                 (4, 1, t, Decimal("4.00"), "pending", None)], schema)
+    got = {r.row_key: (r.operation, r.old_data is not None, r.new_data is not None)
+           for r in capture_snapshot_changes(old, new, "orders").collect()}
+    assert got == {2: ("UPDATE", True, True), 3: ("DELETE", True, False), 4: ("INSERT", False, True)}
