@@ -148,19 +148,36 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFram
     keyed = with_row_key(batch.select("change_id", "table_name", "operation", "old_data", "new_data"))
     is_insert = F.col("operation") == "INSERT"
 
-    # Keys the replica holds, over all tables (unique per table, so no fan-out).
+    # The batch's insert key range per table (a handful of rows): replica and
+    # history scans are bounded by it, so Parquet statistics skip row groups of
+    # older keys instead of reading every key the replica ever stored.
+    ranges = {
+        r["table_name"]: (r["lo"], r["hi"])
+        for r in keyed.where(is_insert & F.col("row_key").isNotNull())
+        .groupBy("table_name").agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi")).collect()
+    }
+    # Keys the replica holds (unique per table, so no fan-out), within those ranges.
     replica_keys = None
     for name, spec in SHOP_TABLES.items():
-        keys = store.table(spec, before=seq).select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_key"))
+        if name not in ranges:
+            continue
+        lo, hi = ranges[name]
+        keys = store.table(spec, before=seq).where(F.col(spec.key).between(lo, hi))
+        keys = keys.select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_key"))
         replica_keys = keys if replica_keys is None else replica_keys.unionByName(keys)
     # Probe the replica with the batch's keys only: the inner join lets adaptive
     # execution broadcast the (small) batch side and stream the replica keys.
     batch_keys = keyed.where(is_insert & F.col("row_key").isNotNull()).select("table_name", "row_key").distinct()
+    if replica_keys is None:
+        replica_keys = batch_keys.limit(0)
     present = batch_keys.join(replica_keys, ["table_name", "row_key"]).withColumn("_present", F.lit(True))
 
-    # Earliest insert per key in earlier batches of this store.
+    # Earliest insert per key in earlier batches of this store, within the ranges.
+    in_range = F.lit(False)
+    for name, (lo, hi) in ranges.items():
+        in_range = in_range | ((F.col("table_name") == name) & F.col("row_key").between(lo, hi))
     earlier = (
-        store.outcomes(before=seq).where((F.col("operation") == "INSERT") & F.col("row_key").isNotNull())
+        store.outcomes(before=seq).where((F.col("operation") == "INSERT") & F.col("row_key").isNotNull() & in_range)
         .groupBy("table_name", "row_key").agg(F.min("change_id").alias("_hist_min"))
     )
     inserts = keyed.where(is_insert & F.col("row_key").isNotNull())
