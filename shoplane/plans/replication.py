@@ -46,6 +46,7 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("new_data", T.StringType()),
 ])
 ORDERS_SPEC = SHOP_TABLES["orders"]
+PINNED_SCHEMA = T.StructType(list(AUDIT_LOG.fields) + [T.StructField("row_key", T.LongType())])
 ACK_SCHEMA = T.StructType([T.StructField("change_id", T.LongType())])
 DECISION_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()), T.StructField("table_name", T.StringType()),
@@ -145,7 +146,10 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFram
     Writes the key decisions of batch ``seq`` to the store before the rule checks.
     """
     spark = batch.sparkSession
-    keyed = with_row_key(batch.select("change_id", "table_name", "operation", "old_data", "new_data"))
+    keyed = batch.select("change_id", "table_name", "operation", "old_data", "new_data", *(
+        ["row_key"] if "row_key" in batch.columns else []))
+    if "row_key" not in batch.columns:
+        keyed = with_row_key(keyed)
     is_insert = F.col("operation") == "INSERT"
 
     # The batch's insert key range per table (a handful of rows): replica and
@@ -280,8 +284,9 @@ def replicate_once(
     """
     seq = store.next_seq()
     batch_path = store.path("batches")
-    write_batch(pending_batch(log_df, store, limit), batch_path, seq)
-    pinned = read_batches(spark, batch_path, AUDIT_LOG).where(F.col("seq") == seq).drop("seq")
+    # The pinned batch carries each record's key, so its payloads are parsed for keys once.
+    write_batch(with_row_key(pending_batch(log_df, store, limit)), batch_path, seq)
+    pinned = read_batches(spark, batch_path, PINNED_SCHEMA).where(F.col("seq") == seq).drop("seq")
     if pinned.isEmpty():
         return None
 
