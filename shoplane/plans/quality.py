@@ -254,11 +254,10 @@ def validate_change_images_job(spark: SparkSession, source: str, *, strict_fail_
     checked = validate_change_images(ShopData(spark, source).audit_log)
     if strict_fail_fast:
         fail_fast(checked)
-    accepted, rejected = split(checked)
-    out = run_dir(spark, "validate_change_images")
-    accepted.write.parquet(f"{out}/accepted")
-    rejected.write.parquet(f"{out}/rejected")
-    return spark.read.parquet(f"{out}/accepted").unionByName(spark.read.parquet(f"{out}/rejected"))
+    # One pass writes both outputs: accepted=true and accepted=false folders.
+    out = f"{run_dir(spark, 'validate_change_images')}/images"
+    checked.write.partitionBy("accepted").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 
 def check_unique_keys_job(spark: SparkSession, source: str) -> DataFrame:
