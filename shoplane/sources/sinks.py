@@ -7,9 +7,9 @@ Plain Parquet has no transactions, so two layouts give readers a consistent view
   ``_published/<version>`` is created after the data commit. Readers take the
   newest marker, so they see the old or the new snapshot, never a partial one.
 - **Batch-keyed appends** (replica deltas, acknowledgements, stream outputs):
-  each batch writes its own ``seq=<n>`` partition with overwrite, so re-running
-  a failed batch replaces its partial output instead of doubling it. Readers
-  that must not see the current batch read ``seq < n`` only.
+  each batch writes its own ``seq=<n>`` partition, committed by a marker, so
+  re-running a failed batch replaces its uncommitted output instead of
+  doubling it. Readers that must not see the current batch read ``seq < n``.
 """
 
 from __future__ import annotations
@@ -66,15 +66,35 @@ def read_published(spark: SparkSession, base: str, schema: T.StructType | None =
 
 
 def write_batch(df: DataFrame, base: str, seq: int, *, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as batch ``seq`` of the table at ``base``, replacing a partial earlier try."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as batch ``seq`` of the table at ``base`` and commit it.
+
+    Each attempt writes its own ``seq=<n>/attempt=<id>`` folder and is made
+    visible by an empty ``_committed/<n>-<id>`` marker; readers take the latest
+    committed attempt of every batch. A failed attempt is simply never
+    committed, so nothing is ever deleted and a re-run replaces the batch.
+    """
+    spark = df.sparkSession
+    attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{base}/seq={seq}")
+    writer.parquet(f"{base}/seq={seq}/attempt={attempt}")
+    _touch(spark, f"{base}/_committed/{seq:012d}-{attempt}")
+
+
+def _committed(spark: SparkSession, base: str) -> dict[int, str]:
+    """Latest committed attempt per batch number."""
+    latest: dict[int, str] = {}
+    for name in list_names(spark, f"{base}/_committed"):
+        if name.startswith("."):
+            continue
+        seq, attempt = name.split("-", 1)
+        latest[int(seq)] = max(attempt, latest.get(int(seq), ""))
+    return latest
 
 
 def batch_seqs(spark: SparkSession, base: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, base) if n.startswith("seq="))
+    return sorted(_committed(spark, base))
 
 
 def read_batches(
@@ -84,14 +104,13 @@ def read_batches(
     *,
     before: int | None = None,
 ) -> DataFrame:
-    """Rows of the batches written at ``base`` (only ``seq < before`` if given), with ``seq``."""
-    seqs = batch_seqs(spark, base)
+    """Rows of the committed batches at ``base`` (only ``seq < before`` if given), with ``seq``."""
+    committed = _committed(spark, base)
     if before is not None:
-        seqs = [s for s in seqs if s < before]
+        committed = {s: a for s, a in committed.items() if s < before}
     full = T.StructType(list(schema.fields) + [T.StructField("seq", T.IntegerType(), True)])
-    if not seqs:
+    if not committed:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", base).parquet(base)
-    if before is not None:
-        df = df.where(F.col("seq") < before)
-    return df
+    paths = [f"{base}/seq={s}/attempt={a}" for s, a in sorted(committed.items())]
+    with_attempt = T.StructType(list(full.fields) + [T.StructField("attempt", T.StringType(), True)])
+    return spark.read.schema(with_attempt).option("basePath", base).parquet(*paths).drop("attempt")
