@@ -295,17 +295,36 @@ def refreshed_user_activity_job(spark: SparkSession, source: str) -> DataFrame:
     return read_published(spark, base)
 
 
+MART_ROWS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("first_name", T.StringType()),
+    T.StructField("last_name", T.StringType()), T.StructField("order_count", T.LongType()),
+    T.StructField("total_spent", T.DecimalType(20, 2)), T.StructField("total_reviews", T.LongType()),
+    T.StructField("average_rating", T.DoubleType()), T.StructField("present", T.BooleanType()),
+])
+
+
+def read_merged_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The mart as the latest row per user over its merge batches (rows marked absent drop out)."""
+    from shoplane.operators.keys import first_per_key
+
+    rows = read_batches(spark, base, MART_ROWS)
+    latest = first_per_key(rows, ["user_id"], ["seq"], last=True)
+    return latest.where("present").drop("present", "seq")
+
+
 def merge_user_activity_increment_job(spark: SparkSession, source: str) -> DataFrame:
     """Merge only the users touched by newly replicated rows into the stored activity mart.
 
-    The previous mart is published first; after one replication run the rows of
-    touched users are recomputed (their orders and reviews only) and the mart
-    is republished with untouched rows carried over unchanged.
+    The mart is stored as merge batches: the first holds the whole mart, and
+    each merge adds one batch with the recomputed rows of touched users only
+    (their orders and reviews alone are re-aggregated). Rows of untouched
+    users are never rewritten; readers take each user's latest row.
     """
     target = run_dir(spark, "merge_user_activity_increment")
     data = ShopData(spark, source)
     mart_base = f"{target}/mart"
-    publish_snapshot(marts.user_activity(data.users, data.orders, data.reviews), mart_base)
+    previous = marts.user_activity(data.users, data.orders, data.reviews).withColumn("present", F.lit(True))
+    write_batch(previous, mart_base, 1)
     store = ReplicaStore(spark, source, f"{target}/replication")
     replicate_once(spark, data.audit_log, store)
     touched = (
@@ -317,11 +336,14 @@ def merge_user_activity_increment_job(spark: SparkSession, source: str) -> DataF
     users = store.table(SHOP_TABLES["users"]).join(touched, "user_id", "left_semi")
     orders = store.table(SHOP_TABLES["orders"]).join(touched, "user_id", "left_semi")
     reviews = store.table(SHOP_TABLES["reviews"]).join(touched, "user_id", "left_semi")
-    fresh = marts.user_activity(users, orders, reviews)
-    previous = read_published(spark, mart_base)
-    merged = previous.join(touched, "user_id", "left_anti").unionByName(fresh)
-    publish_snapshot(merged, mart_base)
-    return read_published(spark, mart_base)
+    fresh = marts.user_activity(users, orders, reviews).withColumn("present", F.lit(True))
+    # Touched users that do not qualify (any more) get an absent row.
+    absent = touched.join(fresh.select("user_id"), "user_id", "left_anti").select(
+        "user_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in MART_ROWS.fields[1:-1]],
+        F.lit(False).alias("present"),
+    )
+    write_batch(fresh.unionByName(absent), mart_base, 2)
+    return read_merged_mart(spark, mart_base)
 
 
 # ------------------------------------------------------------------ the same results in SQL (checked with DuckDB)
