@@ -87,40 +87,58 @@ def review_fields(v: Column) -> dict[str, Column]:
     }
 
 
-def user_rules(v: Column) -> list[Rule]:
-    """Rules of a stored user event (the store's own checks)."""
-    rules = [Rule("not_object", ~F.col("_obj"))]
-    for name, (kind, required) in USER_EVENT_FIELDS.items():
-        present, ok = _field_ok(v, name, kind, required)
-        rules.append(Rule(f"missing_{name}", ~present))
-        rules.append(Rule(f"bad_{name}", present & ~ok))
-    for name, limit in USER_EVENT_LENGTHS.items():
-        rules.append(Rule(f"long_{name}", F.char_length(J.as_string(J.field(v, name))) > limit))
-    tier = J.field(v, "loyalty_status")
-    rules.append(Rule("bad_tier", (J.kind(tier) == "string") & ~J.as_string(tier).isin(*SOURCE_TIERS)))
-    return rules
+# The consumer's validation reads each declared field and its JSON kind once,
+# as columns, and every rule refers to those columns.
 
 
-def review_rules(v: Column, user_known: Column, product_known: Column) -> list[Rule]:
-    rules = [Rule("not_object", ~F.col("_obj"))]
-    for name, (kind, required) in REVIEW_EVENT_FIELDS.items():
-        present, ok = _field_ok(v, name, kind, required)
+def _with_field_columns(parsed: DataFrame, names) -> DataFrame:
+    df = parsed.select("*", *[J.field(F.col("_v"), n).alias(f"_f_{n}") for n in names])
+    return df.select("*", *[J.kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in names])
+
+
+def _kind_of(name: str) -> Column:
+    return F.col(f"_k_{name}")
+
+
+def _text_of(name: str) -> Column:
+    return F.when(_kind_of(name) == "string", F.try_variant_get(F.col(f"_f_{name}"), "$", "string"))
+
+
+def _integer_of(name: str) -> Column:
+    value, k = F.col(f"_f_{name}"), _kind_of(name)
+    text = F.try_variant_get(value, "$", "string")
+    return (
+        F.when(k == "integer", F.try_variant_get(value, "$", "bigint"))
+        .when(k == "string", F.when(text.rlike(J.DIGITS), text.try_cast("bigint")))
+    )
+
+
+def _presence_and_type_rules(fields: dict[str, tuple[str, bool]]) -> list[Rule]:
+    """missing_<f> and bad_<f> rules over the typed columns of ``fields`` (already selected)."""
+    rules = []
+    for name, (kind, required) in fields.items():
+        k = _kind_of(name)
+        present = k != "missing"
+        typed = (k == "string") if kind == "string" else F.col(name).isNotNull()
+        ok = typed if required else (typed | (k == "null"))
         rules.append(Rule(f"missing_{name}", ~present))
         rules.append(Rule(f"bad_{name}", present & ~ok))
-    rating = J.as_integer(J.field(v, "rating"))
-    rules.append(Rule("rating_range", ~rating.between(1, 5)))
-    rules.append(Rule("unknown_user", J.as_integer(J.field(v, "user_id")).isNotNull() & ~user_known))
-    rules.append(Rule("unknown_product", J.as_integer(J.field(v, "product_id")).isNotNull() & ~product_known))
     return rules
 
 
 def validate_users(messages: DataFrame) -> DataFrame:
     """User messages with decoded fields and ``reasons`` (empty when valid)."""
-    parsed = with_parsed(messages)
-    v = F.col("_v")
-    fields = user_fields(v)
-    reasons = F.when(~F.col("_obj"), F.array(F.lit("not_object"))).otherwise(failed_rules(user_rules(v)))
-    return parsed.select(*messages.columns, *[c.alias(n) for n, c in fields.items()], reasons.alias("reasons"))
+    df = _with_field_columns(with_parsed(messages), USER_EVENT_FIELDS)
+    texts = ("first_name", "last_name", "email", "phone", "loyalty_status")
+    typed = df.select(
+        "*", *[_text_of(n).alias(n) for n in texts],
+        J.timestamp_text(_text_of("registration_date")).alias("registration_date"),
+    )
+    rules = [Rule("not_object", ~F.col("_obj"))] + _presence_and_type_rules(USER_EVENT_FIELDS)
+    rules += [Rule(f"long_{n}", F.char_length(F.col(n)) > limit) for n, limit in USER_EVENT_LENGTHS.items()]
+    rules.append(Rule("bad_tier", F.col("loyalty_status").isNotNull() & ~F.col("loyalty_status").isin(*SOURCE_TIERS)))
+    reasons = F.when(~F.col("_obj"), F.array(F.lit("not_object"))).otherwise(failed_rules(rules))
+    return typed.select(*messages.columns, *texts, "registration_date", reasons.alias("reasons"))
 
 
 def validate_reviews(messages: DataFrame, user_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
@@ -129,20 +147,35 @@ def validate_reviews(messages: DataFrame, user_ids: DataFrame, product_ids: Data
     Existence is probed with the messages' distinct ids only (inner joins the
     optimizer can broadcast on the small side), then joined back.
     """
-    parsed = with_parsed(messages)
-    v = F.col("_v")
-    fields = review_fields(v)
-    decoded = parsed.select("*", *[c.alias(n) for n, c in fields.items()])
-    wanted_users = decoded.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    wanted_products = decoded.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    df = _with_field_columns(with_parsed(messages), REVIEW_EVENT_FIELDS)
+    typed = df.select(
+        "*", _integer_of("user_id").alias("user_id"), _integer_of("product_id").alias("product_id"),
+        _integer_of("rating").alias("_rating"), _text_of("review_text").alias("review_text"),
+        J.timestamp_text(_text_of("created_at")).alias("created_at"),
+    ).withColumn("rating", F.when(F.col("_rating").between(-(2**31), 2**31 - 1), F.col("_rating").cast("int")))
+    wanted_users = typed.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    wanted_products = typed.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     known_users = wanted_users.join(user_ids.select("user_id"), "user_id").distinct().withColumn("_uk", F.lit(True))
     known_products = (
         wanted_products.join(product_ids.select("product_id"), "product_id").distinct().withColumn("_pk", F.lit(True))
     )
-    marked = decoded.join(known_users, "user_id", "left").join(known_products, "product_id", "left")
-    rules = review_rules(v, F.coalesce(F.col("_uk"), F.lit(False)), F.coalesce(F.col("_pk"), F.lit(False)))
+    marked = typed.join(known_users, "user_id", "left").join(known_products, "product_id", "left")
+    fields = {**REVIEW_EVENT_FIELDS}
+    rules = [Rule("not_object", ~F.col("_obj"))] + _presence_and_type_rules(
+        {n: spec for n, spec in fields.items() if n != "rating"}
+    )
+    k = _kind_of("rating")
+    rules += [
+        Rule("missing_rating", k == "missing"),
+        Rule("bad_rating", (k != "missing") & F.col("_rating").isNull()),
+        Rule("rating_range", ~F.col("_rating").between(1, 5)),
+        Rule("unknown_user", F.col("user_id").isNotNull() & ~F.coalesce(F.col("_uk"), F.lit(False))),
+        Rule("unknown_product", F.col("product_id").isNotNull() & ~F.coalesce(F.col("_pk"), F.lit(False))),
+    ]
     reasons = F.when(~F.col("_obj"), F.array(F.lit("not_object"))).otherwise(failed_rules(rules))
-    return marked.select(*messages.columns, *fields.keys(), reasons.alias("reasons"))
+    return marked.select(
+        *messages.columns, "user_id", "product_id", "rating", "review_text", "created_at", reasons.alias("reasons")
+    )
 
 
 # ------------------------------------------------------------------ batch reports

@@ -29,9 +29,10 @@ def test_smallest_matches_a_sort(spark):
 def test_consecutive_ids_follow_the_order_across_partitions(spark):
     rows = [(i // 100, (i * 7919) % 1000, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "a int, b int, c int").repartition(16)
-    numbered = assign_consecutive_ids(df, ["a", "b", "c"], 41, "id").collect()
     expected = {t[2]: 42 + n for n, t in enumerate(sorted(rows))}
-    assert {r.c: r.id for r in numbered} == expected
+    for limit in (0, 1_000_000):  # the partitioned path and the single-task path
+        numbered = assign_consecutive_ids(df, ["a", "b", "c"], 41, "id", single_task_limit=limit).collect()
+        assert {r.c: r.id for r in numbered} == expected
 
 
 def test_rules_pass_on_null_and_split(spark):
