@@ -33,8 +33,8 @@ def smallest(df: DataFrame, column: str, limit: int, buckets: int = 10_000) -> D
     one is cut; only the cut range is sorted, and it holds at most one
     range's width of ids.
     """
-    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds["lo"] is None:
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if bounds["lo"] is None or bounds["n"] <= limit:
         return df
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(1, (hi - lo) // buckets + 1)

@@ -284,8 +284,11 @@ def replicate_once(
     """
     seq = store.next_seq()
     batch_path = store.path("batches")
+    batch = pending_batch(log_df, store, limit)
+    if batch.isEmpty():
+        return None
     # The pinned batch carries each record's key, so its payloads are parsed for keys once.
-    write_batch(with_row_key(pending_batch(log_df, store, limit)), batch_path, seq)
+    write_batch(with_row_key(batch), batch_path, seq)
     pinned = read_batches(spark, batch_path, PINNED_SCHEMA).where(F.col("seq") == seq).drop("seq")
     if pinned.isEmpty():
         return None
