@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplane.functions import json as J
 from shoplane.functions.columns import mean_2dp
 from shoplane.sources.tables import ShopData
 
@@ -153,3 +154,37 @@ REPEATED_REVIEWS_SQL = """
 SELECT user_id, product_id, rating, review_text, count(*)::BIGINT AS copies, list_sort(list(review_id)) AS review_ids
 FROM rep_reviews GROUP BY user_id, product_id, rating, review_text HAVING count(*) >= 2
 """
+
+
+def order_status_transitions_job(spark: SparkSession, source: str) -> DataFrame:
+    """How logged order updates move orders between statuses: one row per (from, to) pair that occurs.
+
+    Reads every orders UPDATE in the change log, processed or not, and counts
+    those whose status differs between the old and the new image (statuses as
+    logged). ``orders`` counts distinct orders making that move.
+    """
+    log = ShopData(spark, source).audit_log.where(
+        (F.col("table_name") == "orders") & (F.col("operation") == "UPDATE")
+    ).select(
+        "change_id", J.parse(F.col("old_data")).alias("_o"), J.parse(F.col("new_data")).alias("_n"),
+    )
+    moves = log.select(
+        "change_id",
+        F.try_variant_get(J.field(F.col("_o"), "order_id"), "$", "bigint").alias("order_id"),
+        F.try_variant_get(J.field(F.col("_o"), "status"), "$", "string").alias("from_status"),
+        F.try_variant_get(J.field(F.col("_n"), "status"), "$", "string").alias("to_status"),
+    ).where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return moves.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("changes"), F.countDistinct("order_id").alias("orders")
+    )
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH u AS (SELECT change_id,
+             CASE WHEN json_valid(old_data) THEN TRY_CAST(json_extract(old_data, '$.order_id') AS BIGINT) END AS order_id,
+             CASE WHEN json_valid(old_data) THEN json_extract_string(old_data, '$.status') END AS from_status,
+             CASE WHEN json_valid(new_data) THEN json_extract_string(new_data, '$.status') END AS to_status
+           FROM audit_log WHERE table_name = 'orders' AND operation = 'UPDATE')
+SELECT from_status, to_status, count(*)::BIGINT AS changes, count(DISTINCT order_id)::BIGINT AS orders
+FROM u WHERE from_status IS DISTINCT FROM to_status GROUP BY ALL
+"""
