@@ -155,11 +155,12 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFram
     # The batch's insert key range per table (a handful of rows): replica and
     # history scans are bounded by it, so Parquet statistics skip row groups of
     # older keys instead of reading every key the replica ever stored.
-    ranges = {
+    insert_tables = {
         r["table_name"]: (r["lo"], r["hi"])
-        for r in keyed.where(is_insert & F.col("row_key").isNotNull())
+        for r in keyed.where(is_insert)
         .groupBy("table_name").agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi")).collect()
     }
+    ranges = {name: bounds for name, bounds in insert_tables.items() if bounds[0] is not None}
     # Keys the replica holds (unique per table, so no fan-out), within those ranges.
     replica_keys = None
     for name, spec in SHOP_TABLES.items():
@@ -208,13 +209,15 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFram
     undecided = marked.where(F.col("_pre").isNull())
     checked = []
     for name, spec in SHOP_TABLES.items():
+        if name not in insert_tables:
+            continue
         rows = decode_replica_rows(undecided.where(F.col("table_name") == name), spec)
         reasons = F.when(~F.col("_decodes"), F.array(F.lit("undecodable"))).otherwise(F.col("_failed"))
         rows = rows.withColumn("reasons", reasons)
         if spec.case_blind_unique:
             rows = _case_blind_unique(rows, store, spec, seq)
         checked.append(rows.select("change_id", "reasons"))
-    decided = checked[0]
+    decided = checked[0] if checked else spark.createDataFrame([], "change_id long, reasons array<string>")
     for part in checked[1:]:
         decided = decided.unionByName(part)
 
