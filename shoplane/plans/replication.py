@@ -34,7 +34,9 @@ from shoplane.operators.keys import first_per_key, min_per_key, smallest
 from shoplane.operators.rules import Rule, failed_rules
 from shoplane.schemas import AUDIT_LOG, SHOP_TABLES, TableSpec
 from shoplane.session import run_dir
-from shoplane.sources.sinks import batch_seqs, read_batches, write_batch
+from shoplane.sources.sinks import (
+    batch_seqs, list_names, publish_snapshot, read_batches, read_published, touch_marker, write_batch,
+)
 from shoplane.sources.tables import ShopData, read_table
 
 log = logging.getLogger(__name__)
@@ -113,11 +115,43 @@ class ReplicaStore:
     def path(self, part: str) -> str:
         return f"{self.target}/{part}"
 
+    def _compacted(self, spec: TableSpec) -> tuple[int, str | None]:
+        """(last batch folded into a compacted base, that base's folder) or (0, None)."""
+        marks = [n for n in list_names(self.spark, self.path(f"compacted/{spec.replica}")) if n.isdigit()]
+        if not marks:
+            return 0, None
+        through = max(int(n) for n in marks)
+        return through, self.path(f"compacted_base/{spec.replica}/{through:012d}")
+
     def table(self, spec: TableSpec, before: int | None = None) -> DataFrame:
-        base = read_table(self.spark, self.base, spec.replica)
+        through, folder = self._compacted(spec)
+        if folder is None:
+            base = read_table(self.spark, self.base, spec.replica)
+        else:
+            base = read_published(self.spark, folder, spec.schema)
         delta = read_batches(self.spark, self.path(f"replica/{spec.replica}"), spec.schema, before=before)
+        delta = delta.where(F.col("seq") > through)
         return base.unionByName(delta.drop("seq"))
 
+    def compact(self) -> None:
+        """Fold each table's acknowledged delta batches into a new base snapshot.
+
+        Runs append one small folder per table per batch; compacting keeps the
+        number of files a reader lists bounded. The new base is published (a
+        marker makes it current) and nothing is deleted: earlier folders are
+        simply no longer read.
+        """
+        acked = batch_seqs(self.spark, self.path("acks"))
+        if not acked:
+            return
+        through = acked[-1]
+        for spec in SHOP_TABLES.values():
+            if through <= self._compacted(spec)[0]:
+                continue
+            folder = self.path(f"compacted_base/{spec.replica}/{through:012d}")
+            publish_snapshot(self.table(spec, before=through + 1), folder)
+            touch_marker(self.spark, self.path(f"compacted/{spec.replica}/{through}"))
+
     def acked(self) -> DataFrame:
         return read_batches(self.spark, self.path("acks"), ACK_SCHEMA).drop("seq")
 
@@ -335,12 +369,19 @@ def replicate_changes_job(spark: SparkSession, source: str) -> DataFrame:
     return replicate_changes(spark, source).select("change_id", "table_name", "operation", "row_key", "outcome")
 
 
-def catch_up(spark: SparkSession, source: str, target: str, batch_size: int = 100_000) -> ReplicaStore:
-    """Run replication in batches of ``batch_size`` until nothing is pending."""
+def catch_up(
+    spark: SparkSession, source: str, target: str, batch_size: int = 100_000, compact_every: int = 20
+) -> ReplicaStore:
+    """Run replication in batches of ``batch_size`` until nothing is pending.
+
+    Every ``compact_every`` batches the replica deltas are folded into a new
+    base, so a long backlog does not leave readers listing thousands of folders.
+    """
     store = ReplicaStore(spark, source, target)
     log_df = ShopData(spark, source).audit_log
-    while replicate_once(spark, log_df, store, limit=batch_size) is not None:
-        pass
+    while (run := replicate_once(spark, log_df, store, limit=batch_size)) is not None:
+        if compact_every and run.seq % compact_every == 0:
+            store.compact()
     return store
 
 
@@ -471,8 +512,6 @@ def compact_change_log_job(
     spark: SparkSession, source: str, as_of: str = "2026-07-01T00:00:00", retention_days: int = 7
 ) -> DataFrame:
     """Rewrite the log without expired acknowledged records, published as one snapshot."""
-    from shoplane.sources.sinks import publish_snapshot, read_published
-
     base = f"{run_dir(spark, 'compact_change_log')}/audit_log"
     publish_snapshot(compact(ShopData(spark, source).audit_log, as_of, retention_days), base)
     return read_published(spark, base, AUDIT_LOG)

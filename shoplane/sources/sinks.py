@@ -41,7 +41,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def touch_marker(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.create(jpath, False).close()
 
@@ -52,7 +52,7 @@ def publish_snapshot(df: DataFrame, base: str, *, partitions: int | None = None)
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     out = df if partitions is None else df.coalesce(partitions)
     out.write.mode("error").parquet(f"{base}/v={version}")
-    _touch(spark, f"{base}/_published/{version}")
+    touch_marker(spark, f"{base}/_published/{version}")
     return version
 
 
@@ -79,7 +79,7 @@ def write_batch(df: DataFrame, base: str, seq: int, *, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{base}/seq={seq}/attempt={attempt}")
-    _touch(spark, f"{base}/_committed/{seq:012d}-{attempt}")
+    touch_marker(spark, f"{base}/_committed/{seq:012d}-{attempt}")
 
 
 def _committed(spark: SparkSession, base: str) -> dict[int, str]:

@@ -153,7 +153,7 @@ def test_catch_up_does_not_depend_on_batch_size(spark, batch_size):
     src = shop_folder(spark, {"audit_log": rows})
     single = R.ReplicaStore(spark, src, tempfile.mkdtemp())
     R.replicate_once(spark, R.ShopData(spark, src).audit_log, single)
-    batched = R.catch_up(spark, src, tempfile.mkdtemp(), batch_size=batch_size)
+    batched = R.catch_up(spark, src, tempfile.mkdtemp(), batch_size=batch_size, compact_every=2)
     assert _users(batched) == _users(single) == [1, 4]
     assert _applied(batched) == _applied(single) == {1, 7}
 
@@ -195,3 +195,23 @@ def test_stream_replication_matches_one_run(spark, sf0001):
     b = sorted(tuple(r) for r in streamed.outcomes().select(*single.columns).collect())
     assert a == b
     assert os.path.isdir(streamed.path("_checkpoint"))
+
+
+def test_compaction_keeps_the_replica_and_later_runs_correct(spark):
+    first = [change(i, "users", "INSERT", user_payload(i, f"u{i}@example.com")) for i in range(1, 4)]
+    later = first + [change(4, "users", "INSERT", user_payload(1, "again@example.com")),
+                     change(5, "users", "INSERT", user_payload(5, "u5@example.com"))]
+    src = shop_folder(spark, {"audit_log": first})
+    target = tempfile.mkdtemp()
+    store = R.ReplicaStore(spark, src, target)
+    R.replicate_once(spark, R.ShopData(spark, src).audit_log, store)
+    before = _users(store)
+    store.compact()
+    assert _users(store) == before == [1, 2, 3]
+    src2 = shop_folder(spark, {"audit_log": later})
+    store2 = R.ReplicaStore(spark, src, target)
+    R.replicate_once(spark, R.ShopData(spark, src2).audit_log, store2)
+    assert _outcomes(store2)[4] == "already_present"
+    assert _users(store2) == [1, 2, 3, 5]
+    store2.compact()
+    assert _users(store2) == [1, 2, 3, 5]
