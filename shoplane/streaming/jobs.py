@@ -312,7 +312,7 @@ def read_merged_mart(spark: SparkSession, base: str) -> DataFrame:
     return latest.where("present").drop("present", "seq")
 
 
-def merge_user_activity_increment_job(spark: SparkSession, source: str) -> DataFrame:
+def merge_user_activity_increment_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge only the users touched by newly replicated rows into the stored activity mart.
 
     The mart is stored as merge batches: the first holds the whole mart, and
@@ -320,7 +320,7 @@ def merge_user_activity_increment_job(spark: SparkSession, source: str) -> DataF
     (their orders and reviews alone are re-aggregated). Rows of untouched
     users are never rewritten; readers take each user's latest row.
     """
-    target = run_dir(spark, "merge_user_activity_increment")
+    target = target or run_dir(spark, "merge_user_activity_increment")
     data = ShopData(spark, source)
     mart_base = f"{target}/mart"
     previous = marts.user_activity(data.users, data.orders, data.reviews).withColumn("present", F.lit(True))

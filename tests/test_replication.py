@@ -215,3 +215,26 @@ def test_compaction_keeps_the_replica_and_later_runs_correct(spark):
     assert _users(store2) == [1, 2, 3, 5]
     store2.compact()
     assert _users(store2) == [1, 2, 3, 5]
+
+
+def test_activity_merge_rewrites_only_touched_users(spark, sf0001):
+    from shoplane.plans import marts
+    from shoplane.streaming import jobs
+
+    target = tempfile.mkdtemp()
+    merged = jobs.merge_user_activity_increment_job(spark, sf0001, target)
+    batches = R.read_batches(spark, f"{target}/mart", jobs.MART_ROWS)
+    full = batches.where(F.col("seq") == 1).count()
+    second = batches.where(F.col("seq") == 2)
+    store = R.ReplicaStore(spark, sf0001, f"{target}/replication")
+    touched = set()
+    for name in ("users", "orders", "reviews"):
+        spec = SHOP_TABLES[name]
+        rows = R.read_batches(spark, store.path(f"replica/{spec.replica}"), spec.schema).collect()
+        touched |= {r.user_id for r in rows if r.user_id is not None}
+    assert {r.user_id for r in second.collect()} == touched
+    assert second.count() < full
+    rebuilt = marts.user_activity(
+        store.table(SHOP_TABLES["users"]), store.table(SHOP_TABLES["orders"]), store.table(SHOP_TABLES["reviews"])
+    )
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in rebuilt.collect())
