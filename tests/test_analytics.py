@@ -19,3 +19,18 @@ def test_top_lists_rank_without_gaps(spark, sf001):
     assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 100
     ranks = [r.rank for r in A.top_reviewers_job(spark, sf001).orderBy("rank").collect()]
     assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 50
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from shoplane.plans import marts, quality
+    from shoplane.streaming import jobs
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(jobs.quarantine_summary_job(spark, sf001), jobs.events.QUARANTINE_SUMMARY_SQL, sf001)
+        assert_same(quality.conform_user_images_job(spark, sf001), quality.CONFORM_USER_IMAGES_SQL, sf001)
+        assert_same(marts.monthly_average_check_job(spark, sf001), marts.MONTHLY_AVERAGE_CHECK_SQL, sf001)
+        assert_same(A.daily_order_summary_job(spark, sf001), A.DAILY_ORDER_SUMMARY_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
