@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -173,7 +174,7 @@ def _shared(buckets: int):
             first = np.flatnonzero(np.diff(own, prepend=~own[:1]))
             counts = np.diff(first, append=len(own)).astype("<u4")
             rows.append((b, own[first].tobytes(), counts.tobytes(), _packed(tokens[part]), level[part].tobytes()))
-        passed = table.filter(pa.compute.is_valid(table.column("text_key"))).select(["bucket", "doc_id", "text_key", "n", "common"])
+        passed = table.filter(pc.is_valid(table.column("text_key"))).select(["bucket", "doc_id", "text_key", "n", "common"])
         blank = pa.nulls(len(passed), pa.binary())
         for name in ("keys", "counts", "tokens", "levels"):
             passed = passed.append_column(name, blank)
@@ -189,7 +190,9 @@ def combination_parts(size: int) -> int:
     return 1 << max(0, (size // 4).bit_length() - 1)
 
 
-def signatures(tokens: np.ndarray, level: np.ndarray, size: int, percent: int) -> np.ndarray | None:
+def signatures(
+    tokens: np.ndarray, level: np.ndarray, size: int, percent: int, frequent_level: int = FREQUENT
+) -> np.ndarray | None:
     """Index keys of a set of ``size`` tokens, of which ``tokens`` are in other texts too; ``None``: it has no partner.
 
     A partner misses at most ``size - ceil(size * percent / 100)`` of the
@@ -202,7 +205,7 @@ def signatures(tokens: np.ndarray, level: np.ndarray, size: int, percent: int) -
     need = misses + 1 - (size - len(tokens))  # tokens of its own come first and are always missed
     if need <= 0 or size < 2:
         return None
-    rare = level < FREQUENT
+    rare = level < frequent_level
     singles = tokens[rare][np.lexsort((tokens[rare], level[rare]))][:need]
     keys = [mix(singles)]
     need -= len(singles)
@@ -223,7 +226,7 @@ def signatures(tokens: np.ndarray, level: np.ndarray, size: int, percent: int) -
     return np.unique(np.concatenate(keys))
 
 
-def _index(percent: int):
+def _index(percent: int, frequent_level: int):
     """Texts that may have partners: their shared tokens and index keys."""
 
     def work(answers: pa.Table, texts: pa.Table) -> pa.Table:
@@ -232,14 +235,13 @@ def _index(percent: int):
         order = np.argsort(keys, kind="stable")
         keys, tokens, level = keys[order], tokens[order], level[order]
         rows = []
-        names = ("text_key", "first_id", "n", "common")
-        for key, doc_id, size, common in zip(*(texts.column(n).to_pylist() for n in names), strict=True):
-            a, b = np.searchsorted(keys, np.array([key]).view(np.uint64), "left")[0], 0
-            b = np.searchsorted(keys, np.array([key]).view(np.uint64), "right")[0]
+        names = ("text_key", "n", "common")
+        for key, size, common in zip(*(texts.column(n).to_pylist() for n in names), strict=True):
+            a, b = (np.searchsorted(keys, np.uint64(key % (1 << 64)), side) for side in ("left", "right"))
             often = _unpacked(common)
             own = np.concatenate((tokens[a:b], often))
             levels = np.concatenate((level[a:b], np.full(len(often), COMMON, dtype=np.uint8)))
-            found = signatures(own, levels, size, percent)
+            found = signatures(own, levels, size, percent, frequent_level)
             if found is not None:
                 rows.append((key, size, _packed(np.sort(own)), found.view(np.int64)))
         types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
@@ -306,13 +308,15 @@ def _verify(percent: int):
 
 
 def ngram_join(
-    docs: DataFrame, *, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, width: int = 5, percent: int = 75, frequent_level: int = FREQUENT,
+    id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Link documents whose sets of word n-grams have ``percent`` of their union in common, and find the components.
 
     Words are lower-cased (A-Z) and split at white space. One row per row of
     ``docs``: id (long), ``n_shingles`` (set size) and ``component_id``, the
-    smallest id that links lead to. Null and empty texts are linked with
+    smallest id that links lead to. Tokens in ``2**frequent_level`` texts or more are
+    indexed in combinations, which changes the work but not the result. Null and empty texts are linked with
     nothing. Repeated rows are in one component; rows without an id take part
     and get their component's smallest id, or null.
     """
@@ -327,11 +331,11 @@ def ngram_join(
     ).write.parquet(f"{folder}/answers")
     answers = spark.read.parquet(f"{folder}/answers")
     members = answers.where("text_key is not null").select("doc_id", "text_key", "n", "common")
-    texts = members.where("n > 0").groupBy("text_key", "n", "common").agg(F.min("doc_id").alias("first_id"))
+    texts = members.where("n > 0").select("text_key", "n", "common").distinct()
     texts = texts.withColumn("bucket", _bucket("text_key", buckets))
     blocks = answers.where("text_key is null").select("bucket", "keys", "counts", "tokens", "levels")
     blocks.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInArrow(
-        _index(percent), "text_key long, n long, tokens binary, index array<long>"
+        _index(percent, frequent_level), "text_key long, n long, tokens binary, index array<long>"
     ).write.parquet(f"{folder}/index")
     indexed = spark.read.parquet(f"{folder}/index")
 
