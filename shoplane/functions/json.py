@@ -17,9 +17,19 @@ DIGITS = r"^[+-]?[0-9]+\z"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
+_END = "~ end of value ~"
+
+
 def parse(text: Column) -> Column:
-    """Variant of JSON text; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of JSON text; null when the text is not one JSON value and nothing else.
+
+    Spark's parser stops after the first value and ignores what follows. So the
+    text is read as the first element of an array that a known last element
+    closes: anything after the value breaks the array or shifts that element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    closed = F.try_variant_get(wrapped, "$[1]", "string") == _END
+    return F.when(closed & F.variant_get(wrapped, "$[2]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:

@@ -55,36 +55,25 @@ def smallest(df: DataFrame, column: str, limit: int, buckets: int = 10_000) -> D
     return whole.unionByName(partial)
 
 
-def new_rows(df: DataFrame, existing: DataFrame, key: str | list[str]) -> DataFrame:
-    """Rows of ``df`` whose key ``existing`` does not hold (a keyed anti join)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.join(existing.select(*keys), keys, "left_anti")
-
-
 def assign_consecutive_ids(
     df: DataFrame,
     order: list[str],
     start: Column | int,
     column: str,
-    single_task_limit: int = 200_000,
 ) -> DataFrame:
     """Number the rows ``start + 1, start + 2, ...`` in the unique ``order``.
 
-    Up to ``single_task_limit`` rows (counted first) are numbered by one
-    global ``row_number``: a single task sorting a bounded number of rows.
-    Beyond it the rows are range-sorted across tasks (the sampled boundaries
-    split even a burst of rows with nearly equal keys, because the order is
-    unique) and checkpointed so the partitioning is fixed; each partition's
-    row count is taken, and a row's id is the count of all earlier partitions
-    plus its place in its own partition. Only one row per partition reaches
-    the offset table, which is broadcast. Either way the ids depend only on
-    the order, so a rerun gives the same ids.
+    The rows are range-sorted across tasks (the sampled boundaries split even a
+    burst of rows with nearly equal keys, because the order is unique) and
+    checkpointed so the partitioning is fixed; each partition's row count is
+    taken, and a row's id is the count of all earlier partitions plus its place
+    in its own partition. Only one row per partition reaches the offset table,
+    which is broadcast. The ids depend only on the order, so a rerun gives the
+    same ids.
     """
     from shoplane.session import work_dir
 
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if df.count() <= single_task_limit:
-        return df.withColumn(column, (start_col + F.row_number().over(Window.orderBy(*order))).cast("long"))
     work_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     placed = ordered.withColumn("_part", F.spark_partition_id()).withColumn(

@@ -8,14 +8,14 @@ the names of the rules they fail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.functions import json as J
 from shoplane.functions.columns import clean_phone, email_is_valid
 from shoplane.functions.images import field_values
 from shoplane.operators.rules import Rule, failed_rules, fail_fast, split
-from shoplane.plans.events import distinct_messages, review_fields, with_parsed
+from shoplane.plans.events import distinct_messages, with_parsed
 from shoplane.schemas import (
     BY_REPLICA, FOREIGN_KEYS, REVIEW_TOPIC, SHOP_TABLES, SOURCE_STATUSES, SOURCE_TIERS, STRICT_LENGTHS,
 )
@@ -34,21 +34,27 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # ------------------------------------------------------------------ single-table checks
 
 
+def _failing_values(df: DataFrame, key: str, checks: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """``row_key``, ``column_name`` and ``value`` for each of ``checks`` (a condition and the value to
+    report, by column) that a row fails; one pass over ``df``."""
+    failed = F.array_compact(F.array(*[
+        F.when(bad, F.struct(F.lit(name).alias("column_name"), value.alias("value"))) for name, (bad, value) in checks.items()
+    ]))
+    return df.select(F.col(key).alias("row_key"), F.explode(failed).alias("_f")).select("row_key", "_f.*")
+
+
 def check_lengths_job(spark: SparkSession, source: str) -> DataFrame:
     """Every text value longer than its strict limit (code points, nothing trimmed)."""
     data = ShopData(spark, source)
     frames = []
     for table, limits in STRICT_LENGTHS.items():
-        key = BY_REPLICA[table].key
-        df = data(table)
-        for column, limit in limits.items():
-            length = F.char_length(F.col(column))
-            frames.append(
-                df.where(length > limit).select(
-                    F.lit(table).alias("table_name"), F.col(key).alias("row_key"), F.lit(column).alias("column_name"),
-                    length.cast("int").alias("length"), F.lit(limit).alias("max_length"),
-                )
-            )
+        lengths = {c: F.char_length(F.col(c)).cast("int") for c in limits}
+        checks = {
+            c: (lengths[c] > limit, F.struct(lengths[c].alias("length"), F.lit(limit).alias("max_length")))
+            for c, limit in limits.items()
+        }
+        found = _failing_values(data(table), BY_REPLICA[table].key, checks)
+        frames.append(found.select(F.lit(table).alias("table_name"), "row_key", "column_name", "value.*"))
     return _union(frames)
 
 
@@ -78,26 +84,22 @@ def check_ranges_job(spark: SparkSession, source: str) -> DataFrame:
         ("rep_orderdetails", {"quantity": (1, None), "price_per_unit": (0, None), "total_price": (0, None)}),
         ("rep_reviews", {"rating": (1, 5)}),
     ]
+    columns = ["source", "partition", "row_key", "column_name", "value"]
     frames = []
     for table, rules in specs:
-        key = BY_REPLICA[table].key
-        df = data(table)
+        checks = {}
         for column, (lo, hi) in rules.items():
             c = F.col(column)
-            bad = c < lo if hi is None else ~c.between(lo, hi)
-            frames.append(
-                df.where(bad).select(
-                    F.lit(table).alias("source"), F.lit(None).cast("int").alias("partition"),
-                    F.col(key).alias("row_key"), F.lit(column).alias("column_name"),
-                    c.cast("decimal(12,2)").alias("value"),
-                )
-            )
+            checks[column] = (c < lo if hi is None else ~c.between(lo, hi), c.cast("decimal(12,2)"))
+        found = _failing_values(data(table), BY_REPLICA[table].key, checks)
+        frames.append(found.withColumns({"source": F.lit(table), "partition": F.lit(None).cast("int")}).select(columns))
     msgs = with_parsed(distinct_messages(data.topic_messages.where(F.col("topic") == REVIEW_TOPIC))).where("_obj")
-    rating = review_fields(F.col("_v"))["rating"]
+    # Ratings of any size are reported; a value beyond ten digits is shown as null.
+    rating = J.as_integer(J.field(F.col("_v"), "rating"))
     frames.append(
         msgs.select("partition", "offset", rating.alias("rating")).where(~F.col("rating").between(1, 5)).select(
             F.lit(REVIEW_TOPIC).alias("source"), "partition", F.col("offset").alias("row_key"),
-            F.lit("rating").alias("column_name"), F.col("rating").cast("decimal(12,2)").alias("value"),
+            F.lit("rating").alias("column_name"), F.col("rating").try_cast("decimal(12,2)").alias("value"),
         )
     )
     return _union(frames)
@@ -169,13 +171,12 @@ def audit_order_timeline_job(spark: SparkSession, source: str) -> DataFrame:
     """Orders placed before their user registered, or delivered over 30 days after the order."""
     data = ShopData(spark, source)
     joined = data.orders.join(data.users.select("user_id", "registration_date"), "user_id")
-    before = joined.where(F.col("order_date") < F.col("registration_date")).select(
-        "order_id", F.lit("before_registration").alias("rule"), "user_id"
-    )
-    late = joined.where(F.col("delivery_date") > F.col("order_date") + F.expr("INTERVAL 30 DAYS")).select(
-        "order_id", F.lit("late_delivery").alias("rule"), "user_id"
-    )
-    return before.unionByName(late)
+    rules = {
+        "before_registration": F.col("order_date") < F.col("registration_date"),
+        "late_delivery": F.col("delivery_date") > F.col("order_date") + F.expr("INTERVAL 30 DAYS"),
+    }
+    broken = F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in rules.items()]))
+    return joined.select("order_id", F.explode(broken).alias("rule"), "user_id")
 
 
 # ------------------------------------------------------------------ change images
@@ -397,8 +398,8 @@ UNION ALL SELECT 'rep_orderdetails', NULL, order_detail_id, 'quantity', quantity
 UNION ALL SELECT 'rep_orderdetails', NULL, order_detail_id, 'price_per_unit', price_per_unit::DECIMAL(12,2) FROM rep_orderdetails WHERE price_per_unit < 0
 UNION ALL SELECT 'rep_orderdetails', NULL, order_detail_id, 'total_price', total_price::DECIMAL(12,2) FROM rep_orderdetails WHERE total_price < 0
 UNION ALL SELECT 'rep_reviews', NULL, review_id, 'rating', rating::DECIMAL(12,2) FROM rep_reviews WHERE rating NOT BETWEEN 1 AND 5
-UNION ALL SELECT 'shop.review.created', "partition", "offset", 'rating', rating::DECIMAL(12,2) FROM r
-          WHERE rating NOT BETWEEN 1 AND 5 AND rating BETWEEN -2147483648 AND 2147483647
+UNION ALL SELECT 'shop.review.created', "partition", "offset", 'rating', TRY_CAST(rating AS DECIMAL(12,2)) FROM r
+          WHERE rating NOT BETWEEN 1 AND 5
 """
 
 CHECK_DELIVERY_DATE_SQL = """

@@ -357,12 +357,15 @@ def replicate_once(
 def replicate_changes(
     spark: SparkSession, source: str, target: str | None = None, log_df: DataFrame | None = None
 ) -> DataFrame:
-    """Entry point: one run from the log and replica under ``source`` into ``target``."""
+    """Entry point: one run from the log and replica under ``source`` into ``target``.
+
+    Returns the outcomes of this run's batch only, none when nothing is pending.
+    """
     target = target or run_dir(spark, "replicate_changes")
     store = ReplicaStore(spark, source, target)
     log_df = log_df if log_df is not None else ShopData(spark, source).audit_log
-    replicate_once(spark, log_df, store)
-    return store.outcomes().drop("seq")
+    run = replicate_once(spark, log_df, store)
+    return run.outcomes if run else store.outcomes().drop("seq").limit(0)
 
 
 def replicate_changes_job(spark: SparkSession, source: str) -> DataFrame:

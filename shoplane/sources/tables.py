@@ -32,6 +32,8 @@ class ShopData:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # The last of a JSON object's equal keys counts; without this such objects are not read at all.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def __call__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

@@ -113,7 +113,7 @@ class TopicConsumer:
         seq = int(batch_id) + 1
         spark = self.spark
         msgs = distinct_messages(batch).join(self.outcomes(before=seq).select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
-        msgs = msgs.persist()
+        held = self._held = [msgs.persist()]  # everything that this batch caches
         try:
             parts = [self._users(msgs, seq), self._reviews(msgs, seq)]
             ignored = msgs.where(~F.col("topic").isin(USER_TOPIC, REVIEW_TOPIC)).select(
@@ -134,10 +134,12 @@ class TopicConsumer:
                 for hook in self.review_hooks:
                     hook(spark, inserted, seq)
         finally:
-            msgs.unpersist()
+            for cached in held:
+                cached.unpersist()
 
     def _users(self, msgs: DataFrame, seq: int) -> DataFrame:
         checked = validate_users(msgs.where(F.col("topic") == USER_TOPIC)).persist()
+        self._held.append(checked)
         valid = checked.where(F.size("reasons") == 0)
         stored = self.users_table(before=seq)
         taken = valid.select("email").distinct().join(stored.select("email"), "email").distinct()
@@ -170,6 +172,7 @@ class TopicConsumer:
             users = read_table(self.spark, self.base, "rep_users")
         products = read_table(self.spark, self.base, "rep_products")
         checked = validate_reviews(msgs.where(F.col("topic") == REVIEW_TOPIC), users, products).persist()
+        self._held.append(checked)
         valid = checked.where(F.size("reasons") == 0)
         start = self.reviews_table(before=seq).agg(F.max("review_id")).first()[0] or 0
         numbered = assign_consecutive_ids(valid, EVENT_ORDER, int(start), "review_id")

@@ -18,7 +18,7 @@ from shoplane.plans.events import MESSAGE_KEY
 from shoplane.plans.replication import ReplicaStore, replicate_once
 from shoplane.schemas import AUDIT_LOG, REVIEW_TOPIC, SHOP_TABLES, USER_TOPIC
 from shoplane.session import run_dir
-from shoplane.sources.sinks import publish_snapshot, read_batches, read_published, write_batch
+from shoplane.sources.sinks import batch_seqs, publish_snapshot, read_batches, read_published, write_batch
 from shoplane.sources.tables import ShopData, table_path
 from shoplane.sources.topics import file_topic_stream
 from shoplane.streaming.consumer import TopicConsumer, consume_folder
@@ -273,9 +273,11 @@ def stream_replicate_changes_job(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------ whole flows
 
 
-def _applied_rows(store: ReplicaStore, name: str) -> DataFrame:
+def _applied_rows(store: ReplicaStore, name: str, after: int = 0) -> DataFrame:
+    """Rows that replication runs with a number above ``after`` applied."""
     spec = SHOP_TABLES[name]
-    return read_batches(store.spark, store.path(f"replica/{spec.replica}"), spec.schema).drop("seq")
+    rows = read_batches(store.spark, store.path(f"replica/{spec.replica}"), spec.schema)
+    return rows.where(F.col("seq") > after).drop("seq")
 
 
 def refreshed_user_activity_job(spark: SparkSession, source: str) -> DataFrame:
@@ -323,14 +325,22 @@ def merge_user_activity_increment_job(spark: SparkSession, source: str, target:
     target = target or run_dir(spark, "merge_user_activity_increment")
     data = ShopData(spark, source)
     mart_base = f"{target}/mart"
-    previous = marts.user_activity(data.users, data.orders, data.reviews).withColumn("present", F.lit(True))
-    write_batch(previous, mart_base, 1)
+    merges = batch_seqs(spark, mart_base)
+    if not merges:
+        previous = marts.user_activity(data.users, data.orders, data.reviews).withColumn("present", F.lit(True))
+        write_batch(previous, mart_base, 1)
+        merges = [1]
     store = ReplicaStore(spark, source, f"{target}/replication")
     replicate_once(spark, data.audit_log, store)
+    # Merge n takes in replication run n - 1; a run whose merge was lost is taken in with the next one.
+    done = merges[-1] - 1
+    latest = max([done, *batch_seqs(spark, store.path("acks"))])
+    if latest == done:
+        return read_merged_mart(spark, mart_base)
     touched = (
-        _applied_rows(store, "users").select("user_id")
-        .unionByName(_applied_rows(store, "orders").select("user_id"))
-        .unionByName(_applied_rows(store, "reviews").select("user_id"))
+        _applied_rows(store, "users", done).select("user_id")
+        .unionByName(_applied_rows(store, "orders", done).select("user_id"))
+        .unionByName(_applied_rows(store, "reviews", done).select("user_id"))
         .where(F.col("user_id").isNotNull()).distinct()
     )
     users = store.table(SHOP_TABLES["users"]).join(touched, "user_id", "left_semi")
@@ -342,7 +352,7 @@ def merge_user_activity_increment_job(spark: SparkSession, source: str, target:
         "user_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in MART_ROWS.fields[1:-1]],
         F.lit(False).alias("present"),
     )
-    write_batch(fresh.unionByName(absent), mart_base, 2)
+    write_batch(fresh.unionByName(absent), mart_base, latest + 1)
     return read_merged_mart(spark, mart_base)
 
 

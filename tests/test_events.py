@@ -186,3 +186,17 @@ def test_file_stream_reads_a_single_file(spark, sf0001):
     q = file_topic_stream(spark, path).writeStream.format("memory").queryName("single_file").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("single_file").count() == spark.read.parquet(path).count()
+
+
+def test_batches_leave_nothing_cached_and_damaged_values_are_rejected(spark):
+    # Made-up events; one is damaged on purpose.
+    base = shop_folder(spark, {"rep_users": [STORED_USER], "rep_products": [PRODUCT]})
+    consumer = TopicConsumer(spark, base, tempfile.mkdtemp(prefix="consumer-"))
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for n in range(3):
+        rows = [message(2 * n, USER_TOPIC, _user(f"u{n}@example.com")), message(2 * n + 1, REVIEW_TOPIC, _review())]
+        rows.append(message(100 + n, REVIEW_TOPIC, '{"user_id": 1} and more'))
+        consumer.process_batch(spark.createDataFrame(rows, TOPIC_MESSAGES), n)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before + 2  # checkpoints of the last batch
+    outcomes = {(r.offset, r.outcome, tuple(r.reasons)) for r in consumer.outcomes().collect() if r.offset >= 100}
+    assert outcomes == {(100 + n, "rejected", ("not_object",)) for n in range(3)}

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shoplane.functions import json as J
 from shoplane.operators.keys import assign_consecutive_ids, first_per_key, smallest
 from shoplane.operators.rules import Rule, RuleViolation, check, fail_fast, split
 
@@ -30,9 +31,9 @@ def test_consecutive_ids_follow_the_order_across_partitions(spark):
     rows = [(i // 100, (i * 7919) % 1000, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "a int, b int, c int").repartition(16)
     expected = {t[2]: 42 + n for n, t in enumerate(sorted(rows))}
-    for limit in (0, 1_000_000):  # the partitioned path and the single-task path
-        numbered = assign_consecutive_ids(df, ["a", "b", "c"], 41, "id", single_task_limit=limit).collect()
-        assert {r.c: r.id for r in numbered} == expected
+    numbered = assign_consecutive_ids(df, ["a", "b", "c"], 41, "id").collect()
+    assert {r.c: r.id for r in numbered} == expected
+    assert assign_consecutive_ids(df.limit(0), ["a", "b", "c"], 41, "id").count() == 0
 
 
 def test_rules_pass_on_null_and_split(spark):
@@ -78,3 +79,13 @@ def test_snapshot_changes_carry_both_images(spark):
     got = {r.row_key: (r.operation, r.old_data is not None, r.new_data is not None)
            for r in capture_snapshot_changes(old, new, "orders").collect()}
     assert got == {2: ("UPDATE", True, True), 3: ("DELETE", True, False), 4: ("INSERT", False, True)}
+
+
+def test_only_whole_json_values_are_parsed(spark):
+    """Texts are made up, some damaged on purpose."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    good = {'{"a":1}': "1", ' {"a":1}\n': "1", '{"a":1,"a":2}': "2", '{"a":[1,{"b":"x"}]}': '[1,{"b":"x"}]'}
+    bad = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1},"end"] junk', "{oops", "", '{"a":', None]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").withColumn("v", J.parse(F.col("t")))
+    found = {r.t: r.a for r in df.select("t", F.when(J.is_object(F.col("v")), F.to_json(J.field(F.col("v"), "a"))).alias("a")).collect()}
+    assert found == good | dict.fromkeys(bad)

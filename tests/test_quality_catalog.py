@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from oracle import assert_same, duckdb_frame
 from pyspark.sql import functions as F
-from shop_builder import change, shop_folder
+from shop_builder import change, message, shop_folder
 
 from shoplane.functions.columns import clean_phone, email_is_valid, round_to_second, truncate_ntz
 from shoplane.plans import analytics as A
@@ -209,3 +209,20 @@ def test_rating_model_predicts_every_review(spark, sf001):
     assert 0.1 < share < 0.3
     accuracy = rating_model.held_out_accuracy(predictions)
     assert 0.0 <= accuracy <= 1.0
+
+
+def test_ranges_report_ratings_of_any_size(spark):
+    # Made-up events: ratings beyond 32 bits, in range and out of range.
+    ratings = [3_000_000_000, 4, 0, "6", 10**15]
+    folder = shop_folder(spark, {"topic_messages": [
+        message(i, "shop.review.created", {"rating": rating}) for i, rating in enumerate(ratings)
+    ]})
+    found = {r.row_key: r.value for r in Q.check_ranges_job(spark, folder).collect()}
+    assert found == {0: Decimal(3_000_000_000), 2: Decimal(0), 3: Decimal(6), 4: None}
+
+
+def test_rule_reports_scan_each_table_once(spark):
+    folder = shop_folder(spark)
+    for job, tables in ((Q.check_lengths_job, 4), (Q.check_ranges_job, 5), (Q.audit_order_timeline_job, 2)):
+        plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation") == tables, job.__name__

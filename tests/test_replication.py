@@ -238,3 +238,18 @@ def test_activity_merge_rewrites_only_touched_users(spark, sf0001):
         store.table(SHOP_TABLES["users"]), store.table(SHOP_TABLES["orders"]), store.table(SHOP_TABLES["reviews"])
     )
     assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in rebuilt.collect())
+
+    # Nothing new is pending: the next run leaves the mart as it is.
+    again = jobs.merge_user_activity_increment_job(spark, sf0001, target)
+    assert R.batch_seqs(spark, f"{target}/mart") == [1, 2]
+    assert again.count() == rebuilt.count()
+
+
+def test_a_run_returns_its_own_batch_only(spark):
+    first = [change(1, "users", "INSERT", user_payload(1, "a@example.com"))]
+    later = [*first, change(2, "users", "INSERT", user_payload(2, "b@example.com"))]
+    target = tempfile.mkdtemp()
+    source = shop_folder(spark, {"audit_log": first})
+    logs = [R.ShopData(spark, shop_folder(spark, {"audit_log": rows})).audit_log for rows in (first, later, later)]
+    runs = [sorted(r.change_id for r in R.replicate_changes(spark, source, target, log).collect()) for log in logs]
+    assert runs == [[1], [2], []]
