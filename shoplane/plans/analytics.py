@@ -9,7 +9,7 @@ partial results combine map-side, whatever the skew of the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplane.functions import json as J
@@ -114,6 +114,72 @@ def approx_top_products_job(spark: SparkSession, source: str, top: int = 20) ->
     return counts.orderBy(F.desc("lines"), F.asc("product_id")).limit(top)
 
 
+#: An order of more products than this is paired in several tasks.
+PAIRING_BLOCK = 1_000
+
+
+def products_bought_together(lines: DataFrame, companions: int = 10) -> DataFrame:
+    """For each product, the ``companions`` products that share most orders with it.
+
+    Each pair of an order is made once, from its smaller id. One side of an
+    order with many products is cut into blocks of about ``PAIRING_BLOCK``, so
+    no task pairs a whole large order; pairs are counted before they move.
+    """
+    baskets = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    baskets = baskets.select("order_id", "product_id").distinct()
+    blocks = F.ceil(F.count(F.lit(1)) / PAIRING_BLOCK).cast("int")
+    baskets = baskets.join(baskets.groupBy("order_id").agg(blocks.alias("_blocks")), "order_id")
+    left = baskets.select("order_id", "product_id", F.pmod(F.hash("product_id"), F.col("_blocks")).alias("_block"))
+    right = baskets.select(
+        "order_id", F.col("product_id").alias("companion_id"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
+    )
+    pairs = left.join(right, ["order_id", "_block"]).where(F.col("product_id") < F.col("companion_id"))
+    shared = pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("shared_orders"))
+    both_ways = F.explode(F.array(
+        F.struct(F.col("product_id").alias("p"), F.col("companion_id").alias("c")),
+        F.struct(F.col("companion_id").alias("p"), F.col("product_id").alias("c")),
+    ))
+    shared = shared.select(both_ways.alias("_p"), "shared_orders").select(
+        F.col("_p.p").alias("product_id"), F.col("_p.c").alias("companion_id"), "shared_orders"
+    )
+    best_first = Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "companion_id")
+    top = shared.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= companions)
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    return top.join(orders, "product_id").select(
+        "product_id", "position", "companion_id", "shared_orders",
+        (F.col("shared_orders") / F.col("_orders")).alias("share"),
+    )
+
+
+def products_bought_together_job(spark: SparkSession, source: str, companions: int = 10) -> DataFrame:
+    return products_bought_together(ShopData(spark, source).order_details, companions)
+
+
+def customer_retention_job(spark: SparkSession, source: str) -> DataFrame:
+    """Per registration month, how many users ordered in it and in later months, and for how much."""
+    data = ShopData(spark, source)
+
+    def month(column: str) -> Column:
+        return F.year(column) * 12 + F.month(column)
+
+    users = data.users.where(F.col("registration_date").isNotNull()).select(
+        "user_id", F.trunc("registration_date", "month").alias("cohort_month"), month("registration_date").alias("_joined")
+    )
+    # A user's orders of a month become one row before they meet the users.
+    active = data.orders.where(F.col("user_id").isNotNull()).groupBy("user_id", month("order_date").alias("_month")).agg(
+        F.sum("total_amount").alias("_spent")
+    )
+    since = (F.col("_month") - F.col("_joined")).alias("months_since")
+    found = active.join(users, "user_id").where(F.col("_month") >= F.col("_joined")).groupBy("cohort_month", since).agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("_spent").cast("decimal(20,2)").alias("revenue")
+    )
+    sizes = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return found.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "active_users",
+        (F.col("active_users") / F.col("cohort_size")).alias("retention"), "revenue",
+    )
+
+
 DAILY_ORDER_SUMMARY_SQL = """
 SELECT CAST(order_date AS DATE) AS order_day, status, count(*)::BIGINT AS order_count,
        CAST(sum(total_amount) AS DECIMAL(20,2)) AS order_value
@@ -188,3 +254,24 @@ WITH u AS (SELECT change_id,
 SELECT from_status, to_status, count(*)::BIGINT AS changes, count(DISTINCT order_id)::BIGINT AS orders
 FROM u WHERE from_status IS DISTINCT FROM to_status GROUP BY ALL
 """
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM rep_orderdetails WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+s AS (SELECT x.product_id, y.product_id AS companion_id, count(*) AS shared_orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY shared_orders DESC, companion_id) AS position FROM s)
+SELECT product_id, position::INTEGER AS position, companion_id, shared_orders, shared_orders / n AS share
+FROM r JOIN (SELECT product_id, count(*) AS n FROM b GROUP BY product_id) USING (product_id) WHERE position <= 10
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH u AS (SELECT user_id, date_trunc('month', registration_date)::DATE AS cohort_month FROM rep_users
+           WHERE registration_date IS NOT NULL),
+o AS (SELECT cohort_month, datediff('month', cohort_month, order_date)::INTEGER AS months_since, user_id, total_amount
+      FROM rep_orders JOIN u USING (user_id))
+SELECT cohort_month, months_since, cohort_size, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT user_id) / cohort_size AS retention, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM o JOIN (SELECT cohort_month, count(*) AS cohort_size FROM u GROUP BY 1) USING (cohort_month)
+WHERE months_since >= 0 GROUP BY cohort_month, months_since, cohort_size
+"""

@@ -190,6 +190,26 @@ def capture_table_changes_job(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def capture_snapshot_changes(old: DataFrame, new: DataFrame, table: str) -> DataFrame:
+    """Change records between two snapshots of ``table``: INSERT (new image), UPDATE (both), DELETE (old).
+
+    One full outer join on the key carries both rows and compares them
+    null-safely, so a no-op update, or several updates between the snapshots,
+    leave no record. ``change_id`` is ``key * 8 + table position``, as in ``capture_inserts``.
+    """
+    spec = SHOP_TABLES[table]
+    before = old.select(F.col(spec.key).alias("row_key"), F.struct(*spec.columns).alias("_old"))
+    after = new.select(F.col(spec.key).alias("row_key"), F.struct(*spec.columns).alias("_new"))
+    changed = before.join(after, "row_key", "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    operation = F.when(F.col("_old").isNull(), "INSERT").when(F.col("_new").isNull(), "DELETE").otherwise("UPDATE")
+    return changed.select(
+        (F.col("row_key") * 8 + list(SHOP_TABLES).index(table)).alias("change_id"),
+        F.lit(table).alias("table_name"), "row_key", operation.alias("operation"),
+        F.to_json("_old", JSON_OPTIONS).alias("old_data"), F.to_json("_new", JSON_OPTIONS).alias("new_data"),
+        F.lit(False).alias("is_processed"),
+    )
+
+
 # ------------------------------------------------------------------ the same results in SQL (checked with DuckDB)
 
 _TREE_CTE = """
@@ -289,23 +309,3 @@ SELECT order_id, CASE WHEN in_old AND in_new THEN 'UPDATE' WHEN in_new THEN 'INS
             ELSE ['delivery_date', 'order_date', 'order_id', 'status', 'total_amount', 'user_id'] END AS changed_columns
 FROM j WHERE NOT (in_old AND in_new AND len(changed) = 0)
 """
-
-
-def capture_snapshot_changes(old: DataFrame, new: DataFrame, table: str) -> DataFrame:
-    """Change records between two snapshots of ``table``: INSERT (new image), UPDATE (both), DELETE (old).
-
-    A full outer join on the key compares every column null-safely, so a
-    no-op update, or several updates between the snapshots, leave no record.
-    """
-    spec = SHOP_TABLES[table]
-    key = spec.key
-    diff = snapshot_diff(old.select(*spec.columns), new.select(*spec.columns), key)
-    old_json = old.select(F.col(key).alias("_ok"), F.to_json(F.struct(*spec.columns), JSON_OPTIONS).alias("old_data"))
-    new_json = new.select(F.col(key).alias("_nk"), F.to_json(F.struct(*spec.columns), JSON_OPTIONS).alias("new_data"))
-    out = diff.join(old_json, diff[key] == old_json["_ok"], "left").join(new_json, diff[key] == new_json["_nk"], "left")
-    return out.select(
-        F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "operation",
-        F.when(F.col("operation") != "INSERT", F.col("old_data")).alias("old_data"),
-        F.when(F.col("operation") != "DELETE", F.col("new_data")).alias("new_data"),
-        F.lit(False).alias("is_processed"),
-    )

@@ -33,15 +33,15 @@ def average_check(orders: DataFrame, users: DataFrame, extra_keys: tuple = ()) -
     are ``(name, column)`` pairs over ``orders`` that refine the grouping.
     """
     names = [name for name, _ in extra_keys]
-    # Reduce orders to one row per (user, keys, status) first: the join then
-    # meets at most one row per user and status, whatever a user's share of orders.
-    per_user = orders.where(F.col("user_id").isNotNull()).groupBy(
-        "user_id", *[expr.alias(name) for name, expr in extra_keys], "status"
-    ).agg(F.sum(to_cents(F.col("total_amount"))).alias("_c"), F.count(F.lit(1)).alias("_n"))
-    joined = per_user.join(users.select("user_id", "loyalty_status"), "user_id")
+    # Orders move at most once, for the join (a user's share of them is split by adaptive execution);
+    # after it every task reduces its rows to a few groups.
+    known = orders.where(F.col("user_id").isNotNull()).select(
+        "user_id", *[expr.alias(name) for name, expr in extra_keys], "status", "total_amount"
+    )
+    joined = known.join(users.select("user_id", "loyalty_status"), "user_id")
     grouped = joined.groupBy(*names, F.col("status").alias("order_status"), "loyalty_status").agg(
-        F.sum("_c").alias("_cents"),
-        F.sum("_n").alias("orders"),
+        F.sum(to_cents(F.col("total_amount"))).alias("_cents"),
+        F.count(F.lit(1)).alias("orders"),
     )
     return grouped.select(
         *names, "order_status", "loyalty_status", "orders",
@@ -127,6 +127,19 @@ def mart_products_rating_job(spark: SparkSession, source: str, target: str | Non
     return sorted_best_first(_publish(spark, mart, "mart_products_rating", target))
 
 
+def user_loyalty_points_mart_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The activity mart's users that have loyalty records, with their tier and points balance."""
+    data = ShopData(spark, source)
+    balances = data.loyalty.groupBy("user_id").agg(F.sum("points").alias("balance"))
+    tiers = data.users.select("user_id", "loyalty_status")
+    activity = user_activity(data.users, data.orders, data.reviews)
+    mart = activity.join(balances, "user_id").join(tiers, "user_id").select(
+        "user_id", "first_name", "last_name", "loyalty_status", "balance",
+        "order_count", "total_spent", "total_reviews", "average_rating",
+    )
+    return _publish(spark, mart, "user_loyalty_points_mart", target)
+
+
 def monthly_average_check_job(spark: SparkSession, source: str) -> DataFrame:
     """The average-check mart broken down by calendar month of the order."""
     data = ShopData(spark, source)
@@ -187,3 +200,12 @@ SELECT u.user_id, u.first_name, u.last_name, CAST(o.order_count AS BIGINT) AS or
        ((200 * r.s + r.total_reviews) // (2 * r.total_reviews)) / 100.0 AS average_rating
 FROM {users} u JOIN o ON u.user_id = o.user_id JOIN r ON u.user_id = r.user_id
 """
+
+
+USER_LOYALTY_POINTS_MART_SQL = f"""
+WITH activity AS ({MART_USER_ACTIVITY_SQL})
+SELECT a.user_id, a.first_name, a.last_name, u.loyalty_status, p.balance,
+       a.order_count, a.total_spent, a.total_reviews, a.average_rating
+FROM activity a JOIN rep_users u ON a.user_id = u.user_id
+JOIN (SELECT user_id, CAST(sum(points) AS BIGINT) AS balance FROM rep_loyaltypoints GROUP BY user_id) p ON a.user_id = p.user_id
+"""

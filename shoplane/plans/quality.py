@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplane.functions import json as J
 from shoplane.functions.columns import clean_phone, email_is_valid
 from shoplane.functions.images import field_values
-from shoplane.operators.rules import Rule, failed_rules, fail_fast, split
+from shoplane.operators.rules import Rule, failed_rules, fail_fast
 from shoplane.plans.events import distinct_messages, with_parsed
 from shoplane.schemas import (
     BY_REPLICA, FOREIGN_KEYS, REVIEW_TOPIC, SHOP_TABLES, SOURCE_STATUSES, SOURCE_TIERS, STRICT_LENGTHS,
@@ -182,10 +182,16 @@ def audit_order_timeline_job(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------ change images
 
 
-def strict_rules(table: str, as_of: str = AS_OF) -> list[Rule]:
-    """The strict row rules of each entity, over columns decoded from a source image."""
+def strict_rules(table: str, as_of: str = AS_OF, any_case: bool = False) -> list[Rule]:
+    """The strict row rules of each entity, over columns decoded from a source image.
+
+    With ``any_case``, status and tier may be in any letter case, and categories have rules too.
+    """
     c = F.col
 
+    def unknown(column: str, values: tuple[str, ...]) -> Column:
+        return ~F.lower(c(column)).isin(*map(str.lower, values)) if any_case else ~c(column).isin(*values)
+
     def req(*cols: str) -> list[Rule]:
         return [Rule("required", c(x).isNull()) for x in cols]
 
@@ -196,7 +202,7 @@ def strict_rules(table: str, as_of: str = AS_OF) -> list[Rule]:
             Rule("length", F.char_length(c("email")) > 255),
             Rule("length", F.char_length(c("phone")) > 20),
             Rule("email", ~email_is_valid(c("email"))),
-            Rule("tier", ~c("loyalty_status").isin(*SOURCE_TIERS)),
+            Rule("tier", unknown("loyalty_status", SOURCE_TIERS)),
         ]
     if table == "products":
         return req("name", "price", "stock_quantity") + [
@@ -207,7 +213,7 @@ def strict_rules(table: str, as_of: str = AS_OF) -> list[Rule]:
     if table == "orders":
         return req("user_id", "order_date", "total_amount", "status") + [
             Rule("range", c("total_amount") < 0),
-            Rule("status", ~c("status").isin(*SOURCE_STATUSES)),
+            Rule("status", unknown("status", SOURCE_STATUSES)),
             Rule("delivery_date", c("delivery_date") < c("order_date")),
             Rule("future_order", c("order_date") > F.lit(as_of).cast("timestamp_ntz")),
         ]
@@ -221,6 +227,8 @@ def strict_rules(table: str, as_of: str = AS_OF) -> list[Rule]:
         return req("user_id", "product_id", "rating") + [Rule("range", ~c("rating").between(1, 5))]
     if table == "loyaltypoints":
         return req("user_id", "points", "reason") + [Rule("length", F.char_length(c("reason")) > 255)]
+    if table == "productcategories" and any_case:
+        return req("name") + [Rule("length", F.char_length(c("name")) > 100)]
     return []
 
 
@@ -582,8 +590,3 @@ SELECT a.table_name, a.field,
   non_null < p.n AS nullable
 FROM agg a JOIN payloads p USING (table_name)
 """
-
-
-def validate_rows(df: DataFrame, table: str, as_of: str = AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Split typed rows of an entity into (accepted, rejected) under its strict rules."""
-    return split(df.withColumn("failed_rules", failed_rules(strict_rules(table, as_of))))

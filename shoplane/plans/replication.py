@@ -35,7 +35,7 @@ from shoplane.operators.rules import Rule, failed_rules
 from shoplane.schemas import AUDIT_LOG, SHOP_TABLES, TableSpec
 from shoplane.session import run_dir
 from shoplane.sources.sinks import (
-    batch_seqs, list_names, publish_snapshot, read_batches, read_published, touch_marker, write_batch,
+    batch_seqs, publish_snapshot, read_batches, read_published, write_batch,
 )
 from shoplane.sources.tables import ShopData, read_table
 
@@ -115,42 +115,36 @@ class ReplicaStore:
     def path(self, part: str) -> str:
         return f"{self.target}/{part}"
 
-    def _compacted(self, spec: TableSpec) -> tuple[int, str | None]:
-        """(last batch folded into a compacted base, that base's folder) or (0, None)."""
-        marks = [n for n in list_names(self.spark, self.path(f"compacted/{spec.replica}")) if n.isdigit()]
-        if not marks:
-            return 0, None
-        through = max(int(n) for n in marks)
-        return through, self.path(f"compacted_base/{spec.replica}/{through:012d}")
+    def _folded_through(self, spec: TableSpec) -> int:
+        """The last delta batch that a folded one holds, 0 if none is folded."""
+        return max(batch_seqs(self.spark, self.path(f"folded/{spec.replica}")), default=0)
 
     def table(self, spec: TableSpec, before: int | None = None) -> DataFrame:
-        through, folder = self._compacted(spec)
-        if folder is None:
-            base = read_table(self.spark, self.base, spec.replica)
-        else:
-            base = read_published(self.spark, folder, spec.schema)
-        delta = read_batches(self.spark, self.path(f"replica/{spec.replica}"), spec.schema, before=before)
-        delta = delta.where(F.col("seq") > through)
-        return base.unionByName(delta.drop("seq"))
+        base = read_table(self.spark, self.base, spec.replica)
+        folded = read_batches(self.spark, self.path(f"folded/{spec.replica}"), spec.schema)
+        delta = read_batches(
+            self.spark, self.path(f"replica/{spec.replica}"), spec.schema,
+            before=before, after=self._folded_through(spec),
+        )
+        return base.unionByName(folded.drop("seq")).unionByName(delta.drop("seq"))
 
     def compact(self) -> None:
-        """Fold each table's acknowledged delta batches into a new base snapshot.
+        """Fold each table's acknowledged delta batches since the last folding into one batch.
 
-        Runs append one small folder per table per batch; compacting keeps the
-        number of files a reader lists bounded. The new base is published (a
-        marker makes it current) and nothing is deleted: earlier folders are
-        simply no longer read.
+        Runs append one small folder per table per batch; folding keeps the
+        number of files a reader lists low. Each delta is rewritten once; the
+        base snapshot and tables without new rows are left as they are, and
+        nothing is deleted: folded deltas are simply no longer read.
         """
         acked = batch_seqs(self.spark, self.path("acks"))
         if not acked:
             return
-        through = acked[-1]
         for spec in SHOP_TABLES.values():
-            if through <= self._compacted(spec)[0]:
-                continue
-            folder = self.path(f"compacted_base/{spec.replica}/{through:012d}")
-            publish_snapshot(self.table(spec, before=through + 1), folder)
-            touch_marker(self.spark, self.path(f"compacted/{spec.replica}/{through}"))
+            deltas, last = self.path(f"replica/{spec.replica}"), self._folded_through(spec)
+            fresh = [seq for seq in batch_seqs(self.spark, deltas) if last < seq <= acked[-1]]
+            if fresh:
+                rows = read_batches(self.spark, deltas, spec.schema, after=last, before=fresh[-1] + 1)
+                write_batch(rows.drop("seq"), self.path(f"folded/{spec.replica}"), fresh[-1])
 
     def acked(self) -> DataFrame:
         return read_batches(self.spark, self.path("acks"), ACK_SCHEMA).drop("seq")
@@ -174,10 +168,12 @@ def pending_batch(log_df: DataFrame, store: ReplicaStore, limit: int | None = No
 # ------------------------------------------------------------------ outcomes
 
 
-def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFrame:
+def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int, since: int | None = None) -> DataFrame:
     """One outcome row per record of the pinned ``batch`` (see the module docstring).
 
     Writes the key decisions of batch ``seq`` to the store before the rule checks.
+    With ``since``, all batches from that number on count as one: a key that one of
+    them applied isn't ``already_present`` to a later one.
     """
     spark = batch.sparkSession
     keyed = batch.select("change_id", "table_name", "operation", "old_data", "new_data", *(
@@ -217,7 +213,10 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFram
         in_range = in_range | ((F.col("table_name") == name) & F.col("row_key").between(lo, hi))
     earlier = (
         store.outcomes(before=seq).where((F.col("operation") == "INSERT") & F.col("row_key").isNotNull() & in_range)
-        .groupBy("table_name", "row_key").agg(F.min("change_id").alias("_hist_min"))
+        .groupBy("table_name", "row_key").agg(
+            F.min("change_id").alias("_hist_min"),
+            F.max((F.col("seq") >= F.lit(since)) & (F.col("outcome") == "applied")).alias("_hist_applied"),
+        )
     )
     inserts = keyed.where(is_insert & F.col("row_key").isNotNull())
     batch_min = min_per_key(inserts, ["table_name", "row_key"], "change_id", "_batch_min")
@@ -228,16 +227,18 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int) -> DataFram
         .join(batch_min, ["table_name", "row_key"], "left")
     )
     superseded = (F.col("_batch_min") < F.col("change_id")) | (F.col("_hist_min") < F.col("change_id"))
+    # A key is applied once, even if its smaller change id arrives after the one applied.
+    superseded = superseded | F.col("_hist_applied")
     marked = marked.select(
         "change_id", "table_name", "operation", "row_key", "new_data",
         F.when(~is_insert, F.lit("skipped"))
-        .when(F.coalesce(F.col("_present"), F.lit(False)), F.lit("already_present"))
+        .when(F.col("_present") & ~F.coalesce(F.col("_hist_applied"), F.lit(False)), F.lit("already_present"))
         .when(F.coalesce(superseded, F.lit(False)), F.lit("superseded")).alias("_pre"),
     )
     # Pin the key decisions: the per-table rule checks below each read them,
     # and a written table keeps them from re-running the replica probes.
     write_batch(marked, store.path("decisions"), seq)
-    marked = read_batches(spark, store.path("decisions"), DECISION_SCHEMA).where(F.col("seq") == seq).drop("seq")
+    marked = read_batches(spark, store.path("decisions"), DECISION_SCHEMA, only=seq).drop("seq")
 
     # Rule checks per table for the inserts still undecided.
     undecided = marked.where(F.col("_pre").isNull())
@@ -312,10 +313,13 @@ def replicate_once(
     store: ReplicaStore,
     *,
     limit: int | None = None,
+    since: int | None = None,
     fail_after_writes: bool = False,
 ) -> ReplicationRun | None:
     """One replication run over ``store``; ``None`` when nothing is pending.
 
+    ``since`` names the first of several batches that together count as one run.
+
     ``fail_after_writes`` stops the run after the replica writes and before the
     acknowledgement, as a crash would (used to test recovery).
     """
@@ -326,12 +330,12 @@ def replicate_once(
         return None
     # The pinned batch carries each record's key, so its payloads are parsed for keys once.
     write_batch(with_row_key(batch), batch_path, seq)
-    pinned = read_batches(spark, batch_path, PINNED_SCHEMA).where(F.col("seq") == seq).drop("seq")
+    pinned = read_batches(spark, batch_path, PINNED_SCHEMA, only=seq).drop("seq")
     if pinned.isEmpty():
         return None
 
-    write_batch(decide_outcomes(pinned, store, seq), store.path("outcomes"), seq)
-    outcomes = store.outcomes().where(F.col("seq") == seq).drop("seq")
+    write_batch(decide_outcomes(pinned, store, seq, since), store.path("outcomes"), seq)
+    outcomes = read_batches(spark, store.path("outcomes"), OUTCOME_SCHEMA, only=seq).drop("seq")
 
     summary = [tuple(r) for r in outcomes.groupBy("table_name", "operation", "outcome").count().collect()]
     applied_tables = {r[0] for r in summary if r[2] == "applied"}
@@ -377,8 +381,8 @@ def catch_up(
 ) -> ReplicaStore:
     """Run replication in batches of ``batch_size`` until nothing is pending.
 
-    Every ``compact_every`` batches the replica deltas are folded into a new
-    base, so a long backlog does not leave readers listing thousands of folders.
+    Every ``compact_every`` batches the replica deltas since the last folding
+    become one, so a long backlog does not leave readers listing thousands of folders.
     """
     store = ReplicaStore(spark, source, target)
     log_df = ShopData(spark, source).audit_log

@@ -189,6 +189,7 @@ TOPIC_MESSAGES = T.StructType([
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     **{spec.replica: spec.schema for spec in SHOP_TABLES.values()},
     "audit_log": AUDIT_LOG,
+    "category_log": AUDIT_LOG,
     "topic_messages": TOPIC_MESSAGES,
 }
 

@@ -103,9 +103,18 @@ def read_batches(
     schema: T.StructType,
     *,
     before: int | None = None,
+    after: int | None = None,
+    only: int | None = None,
 ) -> DataFrame:
-    """Rows of the committed batches at ``base`` (only ``seq < before`` if given), with ``seq``."""
+    """Rows of the committed batches at ``base``, with ``seq``; files of other batches aren't listed.
+
+    ``before`` and ``after`` bound the batch numbers (both exclusive), ``only`` names a single batch.
+    """
     committed = _committed(spark, base)
+    if only is not None:
+        committed = {s: a for s, a in committed.items() if s == only}
+    if after is not None:
+        committed = {s: a for s, a in committed.items() if s > after}
     if before is not None:
         committed = {s: a for s, a in committed.items() if s < before}
     full = T.StructType(list(schema.fields) + [T.StructField("seq", T.IntegerType(), True)])

@@ -70,6 +70,10 @@ class ShopData:
     def audit_log(self) -> DataFrame:
         return self("audit_log")
 
+    @property
+    def category_log(self) -> DataFrame:
+        return self("category_log")
+
     @property
     def topic_messages(self) -> DataFrame:
         return self("topic_messages")

@@ -112,7 +112,12 @@ class TopicConsumer:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         seq = int(batch_id) + 1
         spark = self.spark
-        msgs = distinct_messages(batch).join(self.outcomes(before=seq).select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        # Copies share their broker time: outcomes outside the batch's times are pruned by the files' statistics.
+        first, last = batch.agg(F.min("broker_time"), F.max("broker_time")).first()
+        time = F.col("broker_time")
+        first, last = (F.lit(t and t.isoformat()).cast("timestamp_ntz") for t in (first, last))
+        decided = self.outcomes(before=seq).where(time.between(first, last) | time.isNull())
+        msgs = distinct_messages(batch).join(decided.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
         held = self._held = [msgs.persist()]  # everything that this batch caches
         try:
             parts = [self._users(msgs, seq), self._reviews(msgs, seq)]
@@ -124,13 +129,13 @@ class TopicConsumer:
             for part in parts:
                 outcomes = outcomes.unionByName(part)
             write_batch(outcomes, self.path("outcomes"), seq)
-            decided = read_batches(spark, self.path("outcomes"), OUTCOMES).where(F.col("seq") == seq)
+            decided = read_batches(spark, self.path("outcomes"), OUTCOMES, only=seq)
             write_batch(
                 decided.where(F.col("outcome") == "rejected").select(*MESSAGE_KEY, "value", "reasons"),
                 self.path("quarantine"), seq,
             )
             if self.review_hooks:
-                inserted = read_batches(spark, self.path("reviews"), REVIEW_ROWS).where(F.col("seq") == seq).drop("seq")
+                inserted = read_batches(spark, self.path("reviews"), REVIEW_ROWS, only=seq).drop("seq")
                 for hook in self.review_hooks:
                     hook(spark, inserted, seq)
         finally:
@@ -152,7 +157,7 @@ class TopicConsumer:
             F.col("offset").alias("source_offset"), "broker_time",
         )
         write_batch(rows, self.path("users"), seq)
-        inserted = read_batches(self.spark, self.path("users"), USER_ROWS).where(F.col("seq") == seq).select(
+        inserted = read_batches(self.spark, self.path("users"), USER_ROWS, only=seq).select(
             F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
             F.col("user_id").alias("inserted_key"),
         )
@@ -181,7 +186,7 @@ class TopicConsumer:
             F.col("offset").alias("source_offset"), "broker_time",
         )
         write_batch(rows, self.path("reviews"), seq)
-        inserted = read_batches(self.spark, self.path("reviews"), REVIEW_ROWS).where(F.col("seq") == seq).select(
+        inserted = read_batches(self.spark, self.path("reviews"), REVIEW_ROWS, only=seq).select(
             F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
             F.col("review_id").alias("inserted_key"),
         )

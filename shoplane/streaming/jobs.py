@@ -18,7 +18,9 @@ from shoplane.plans.events import MESSAGE_KEY
 from shoplane.plans.replication import ReplicaStore, replicate_once
 from shoplane.schemas import AUDIT_LOG, REVIEW_TOPIC, SHOP_TABLES, USER_TOPIC
 from shoplane.session import run_dir
-from shoplane.sources.sinks import batch_seqs, publish_snapshot, read_batches, read_published, write_batch
+from shoplane.sources.sinks import (
+    _fs, batch_seqs, list_names, path_exists, publish_snapshot, read_batches, read_published, touch_marker, write_batch,
+)
 from shoplane.sources.tables import ShopData, table_path
 from shoplane.sources.topics import file_topic_stream
 from shoplane.streaming.consumer import TopicConsumer, consume_folder
@@ -88,8 +90,9 @@ def late_review_events_job(spark: SparkSession, source: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streaming marts
 
-RATING_DELTA = T.StructType([
+RATINGS = T.StructType([
     T.StructField("product_id", T.LongType()), T.StructField("n", T.LongType()), T.StructField("s", T.LongType()),
+    T.StructField("average_rating", T.DoubleType()),
 ])
 USER_REVIEW_DELTA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("n", T.LongType()), T.StructField("s", T.LongType()),
@@ -109,17 +112,29 @@ def _per_key_delta(key: str, folder: str):
 def streaming_product_ratings_job(spark: SparkSession, source: str) -> DataFrame:
     """Running review count and mean rating per product from accepted review events.
 
-    Each micro-batch adds its per-product partial sums as its own partition, so
-    a replayed batch replaces rather than adds; the result sums the partials.
+    Each micro-batch writes the result table anew: the version of the batch
+    before it plus its own reviews. A replayed batch replaces its version, so
+    nothing counts twice, and a batch costs the same however many came before.
     """
     target = run_dir(spark, "streaming_product_ratings")
     folder = f"{target}/ratings"
-    _review_consumer_at(spark, source, target, (_per_key_delta("product_id", folder),))
-    partials = read_batches(spark, folder, RATING_DELTA)
-    totals = partials.groupBy("product_id").agg(F.sum("n").alias("event_reviews"), F.sum("s").alias("_s"))
-    return totals.select(
-        "product_id", F.col("event_reviews").cast("long").alias("event_reviews"),
-        mean_2dp(F.col("_s"), F.col("event_reviews")).alias("average_rating"),
+
+    def add(spark: SparkSession, inserted: DataFrame, seq: int) -> None:
+        earlier = max((s for s in batch_seqs(spark, folder) if s < seq), default=0)
+        fresh = inserted.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+        known = read_batches(spark, folder, RATINGS, only=earlier).select("product_id", "n", "s")
+        totals = known.unionByName(fresh).groupBy("product_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        write_batch(totals.withColumn("average_rating", mean_2dp(F.col("s"), F.col("n"))), folder, seq)
+
+    _review_consumer_at(spark, source, target, (add,))
+    return read_product_ratings(spark, folder)
+
+
+def read_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of the running ratings at ``folder``."""
+    latest = max(batch_seqs(spark, folder), default=0)
+    return read_batches(spark, folder, RATINGS, only=latest).select(
+        "product_id", F.col("n").alias("event_reviews"), "average_rating"
     )
 
 
@@ -190,12 +205,11 @@ def land_messages(spark: SparkSession, stream: DataFrame, folder: str, checkpoin
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(MESSAGE_KEY).withColumn("arrival_date", F.to_date("broker_time"))
-        from shoplane.sources.sinks import path_exists
-
         if path_exists(spark, folder):
             landed = spark.read.schema(LANDED).parquet(folder)
-            touched = rows.select("topic", "arrival_date").distinct()
-            landed = landed.join(touched, ["topic", "arrival_date"], "left_semi")
+            # Dates as literals prune the folders that are listed and read; a batch spans few of them.
+            dates = [r[0] for r in rows.select("arrival_date").distinct().collect()]
+            landed = landed.where(F.col("arrival_date").isin(dates))
             rows = rows.join(landed.select("topic", "arrival_date", "partition", "offset"),
                              ["topic", "arrival_date", "partition", "offset"], "left_anti")
         rows.select(*[f.name for f in LANDED.fields]).write.mode("append").partitionBy("topic", "arrival_date").parquet(folder)
@@ -238,17 +252,26 @@ def topic_message_rate_job(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------ replication as a stream
 
 
-def stream_replicate(spark: SparkSession, source: str, log_path: str, target: str) -> ReplicaStore:
+def stream_replicate(
+    spark: SparkSession, source: str, log_path: str, target: str, max_files_per_trigger: int | None = None
+) -> ReplicaStore:
     """Replicate pending changes per micro-batch of a change-log stream.
 
-    Each micro-batch is one replication run (pinned, applied, then
-    acknowledged), so a replayed micro-batch finds its changes acknowledged or
-    repeats its own partitions.
+    Each micro-batch is pinned, applied and then acknowledged, so a replayed
+    micro-batch finds its changes acknowledged or repeats its own partitions.
+    Outcomes are those of one run over all changes, however the stream splits
+    them, given that the log's files arrive in the order of their change ids.
     """
     store = ReplicaStore(spark, source, target)
+    # The number of the stream's first batch outlives restarts.
+    starts = list_names(spark, store.path("stream_starts"))
+    if not starts:
+        starts = [f"{store.next_seq():012d}"]
+        touch_marker(spark, store.path(f"stream_starts/{starts[0]}"))
+    since = int(starts[0])
     fs_stream = spark.readStream.schema(AUDIT_LOG)
-    from shoplane.sources.sinks import _fs
-
+    if max_files_per_trigger:
+        fs_stream = fs_stream.option("maxFilesPerTrigger", max_files_per_trigger)
     fs, jpath = _fs(spark, log_path)
     if fs.getFileStatus(jpath).isFile():
         parent, name = log_path.rstrip("/").rsplit("/", 1)
@@ -258,7 +281,7 @@ def stream_replicate(spark: SparkSession, source: str, log_path: str, target: st
     stream = stream.where(F.col("is_processed") == F.lit(False))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        replicate_once(spark, batch, store)
+        replicate_once(spark, batch, store, since=since)
 
     (stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{target}/_checkpoint")
      .trigger(availableNow=True).start().awaitTermination())

@@ -12,7 +12,7 @@ import pandas as pd
 
 SHOP_TABLES = (
     "rep_users", "rep_categories", "rep_products", "rep_orders", "rep_orderdetails",
-    "rep_reviews", "rep_loyaltypoints", "audit_log", "topic_messages",
+    "rep_reviews", "rep_loyaltypoints", "audit_log", "category_log", "topic_messages",
 )
 
 

@@ -8,12 +8,23 @@ from shoplane.plans import analytics as A
 
 @pytest.mark.parametrize("name", [
     "daily_order_summary", "loyalty_balances", "user_order_status_breakdown", "top_selling_products",
-    "top_reviewers", "repeated_reviews", "order_status_transitions",
+    "top_reviewers", "repeated_reviews", "order_status_transitions", "products_bought_together", "customer_retention",
 ])
 def test_analytics_match_sql(spark, odd, name):
     assert_same(getattr(A, f"{name}_job")(spark, odd), getattr(A, f"{name.upper()}_SQL"), odd)
 
 
+def test_large_orders_are_paired_in_blocks(spark, monkeypatch):
+    lines = spark.createDataFrame(
+        [(1, p) for p in range(40)] + [(2, 3), (2, 5), (2, 5), (3, 5), (None, 3), (4, None)], "order_id long, product_id long"
+    )
+    whole = sorted(map(tuple, A.products_bought_together(lines, 39).collect()))
+    assert len(whole) == 40 * 39
+    assert [r[2:] for r in whole if r[:2] == (5, 1)] == [(3, 2, 2 / 3)]
+    monkeypatch.setattr(A, "PAIRING_BLOCK", 7)
+    assert sorted(map(tuple, A.products_bought_together(lines, 39).collect())) == whole
+
+
 def test_top_lists_rank_without_gaps(spark, sf001):
     ranks = [r.rank for r in A.top_selling_products_job(spark, sf001).orderBy("rank").collect()]
     assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 100

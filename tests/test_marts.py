@@ -33,6 +33,12 @@ def test_products_rating_matches_sql(spark, request, folder):
     assert ratings == sorted(ratings, reverse=True)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_loyalty_mart_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same(marts.user_loyalty_points_mart_job(spark, root), marts.USER_LOYALTY_POINTS_MART_SQL, root)
+
+
 def test_monthly_average_check_matches_sql(spark, sf001):
     assert_same(marts.monthly_average_check_job(spark, sf001), marts.MONTHLY_AVERAGE_CHECK_SQL, sf001)
 

@@ -253,3 +253,44 @@ def test_a_run_returns_its_own_batch_only(spark):
     logs = [R.ShopData(spark, shop_folder(spark, {"audit_log": rows})).audit_log for rows in (first, later, later)]
     runs = [sorted(r.change_id for r in R.replicate_changes(spark, source, target, log).collect()) for log in logs]
     assert runs == [[1], [2], []]
+
+
+@pytest.mark.parametrize("per_file", [1, 3])
+def test_stream_outcomes_do_not_depend_on_the_split(spark, per_file):
+    from shoplane.streaming.jobs import stream_replicate
+
+    log = [
+        change(1, "users", "INSERT", user_payload(1, "other@example.com")),            # stored
+        change(2, "users", "INSERT", user_payload(2, "b@example.com")),
+        change(3, "users", "INSERT", user_payload(2, "again@example.com")),            # after 2
+        change(4, "users", "INSERT", user_payload(3, "x@example.com", tier="Tin")),
+        change(5, "users", "INSERT", user_payload(3, "y@example.com")),                # after the rejected 4
+        change(6, "users", "UPDATE", user_payload(2, "c@example.com"), user_payload(2, "b@example.com")),
+        change(7, "users", "INSERT", user_payload(4, "B@example.com")),                # email applied by 2
+    ]
+    source = shop_folder(spark, {"rep_users": [USER_ROW], "audit_log": log})
+    whole = {r.change_id: r.outcome for r in R.replicate_changes(spark, source, tempfile.mkdtemp()).collect()}
+    assert whole == {1: "already_present", 2: "applied", 3: "superseded", 4: "rejected", 5: "superseded",
+                     6: "skipped", 7: "rejected"}
+    folder = tempfile.mkdtemp()
+    for n, start in enumerate(range(0, len(log), per_file)):
+        part = spark.createDataFrame(log[start:start + per_file], R.AUDIT_LOG).toPandas()
+        path = f"{folder}/{n:03d}.parquet"
+        part["operation_time"] = part["operation_time"].astype("datetime64[us]")
+        part.to_parquet(path, coerce_timestamps="us", index=False)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))  # files arrive in this order
+    store = stream_replicate(spark, source, folder, tempfile.mkdtemp(), max_files_per_trigger=1)
+    assert _outcomes(store) == whole
+    assert len(R.batch_seqs(spark, store.path("acks"))) == -(-len(log) // per_file)
+    assert _users(store) == [1, 2]
+
+
+def test_compaction_rewrites_new_deltas_only(spark):
+    log = [change(i, "users", "INSERT", user_payload(i, f"u{i}@example.com")) for i in range(1, 5)]
+    source = shop_folder(spark, {"rep_users": [(9, "Ann", "Lee", "z@example.com", None, dt.datetime(2026, 1, 1), "gold")],
+                                 "audit_log": log})
+    store = R.catch_up(spark, source, tempfile.mkdtemp(), batch_size=1, compact_every=2)
+    folded = R.read_batches(spark, store.path("folded/rep_users"), SHOP_TABLES["users"].schema)
+    assert sorted((r.seq, r.user_id) for r in folded.collect()) == [(2, 1), (2, 2), (4, 3), (4, 4)]
+    assert not os.path.exists(store.path("folded/rep_orders"))
+    assert _users(store) == [1, 2, 3, 4, 9]
