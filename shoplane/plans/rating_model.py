@@ -3,9 +3,12 @@
 Words of the review and the tokens ``user:<id>`` and ``product:<id>`` are
 hashed into one sparse feature vector (the hashing trick keeps the feature
 space fixed however many users and products there are), weighted by IDF,
-and a multinomial logistic regression learns the five ratings. A stable fifth
-of the reviews, chosen by a hash of ``review_id``, is held out of training;
-every review gets a prediction.
+and a multinomial logistic regression learns the five ratings. How strongly it
+is regularized is chosen on a validation part of the training reviews: the
+strongest penalty whose accuracy there is within one standard error of the
+best, so where texts and ids say little, the model falls back to the commonest
+rating instead of learning noise. A stable fifth of the reviews, chosen by a
+hash of ``review_id``, is held out of all this; every review gets a prediction.
 """
 
 from __future__ import annotations
@@ -26,17 +29,39 @@ def _with_tokens(reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_pipeline(features: int = 1 << 18) -> Pipeline:
+#: Penalties to choose from, strongest first.
+PENALTIES = (10.0, 1.0, 0.1, 0.01)
+
+
+def feature_pipeline(features: int = 1 << 14) -> Pipeline:
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True)
     return Pipeline(stages=[
         words,
         SQLTransformer(statement="SELECT *, concat(_words, _ids) AS _tokens FROM __THIS__"),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features),
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01, family="multinomial"),
     ])
 
 
+def _classifier(penalty: float) -> LogisticRegression:
+    return LogisticRegression(labelCol="label", featuresCol="features", maxIter=20, regParam=penalty, family="multinomial")
+
+
+def choose_penalty(train: DataFrame) -> float:
+    """The strongest penalty within one standard error of the best accuracy on a fifth of ``train``."""
+    part = F.pmod(F.xxhash64("review_id", F.lit("validation")), F.lit(5)) == 0
+    fitted, validation = train.where(~part), train.where(part)
+    if fitted.isEmpty() or validation.isEmpty():
+        return PENALTIES[0]
+    found = {}
+    for penalty in PENALTIES:
+        scored = _classifier(penalty).fit(fitted).transform(validation)
+        found[penalty] = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")), F.count(F.lit(1))).first()
+    best, rows = max(found.values())
+    error = (best * (1 - best) / rows) ** 0.5
+    return next(penalty for penalty, (accuracy, _) in found.items() if accuracy >= best - error)
+
+
 def held_out(review_id: str = "review_id", percent: int = 20):
     """True for the stable ``percent`` share of reviews kept out of training (by id hash)."""
     return F.pmod(F.xxhash64(review_id), F.lit(100)) < percent
@@ -52,8 +77,13 @@ def predict_review_rating(reviews: DataFrame) -> DataFrame:
         "label", (F.col("rating") - 1).cast("double")
     )
     train = labelled.where(~F.col("held_out") & F.col("rating").between(1, 5))
-    model = rating_pipeline().fit(train)
-    return model.transform(labelled).select(
+    features = feature_pipeline().fit(train)
+    ready = features.transform(train).select("review_id", "label", "features").persist()
+    try:
+        model = _classifier(choose_penalty(ready)).fit(ready)
+    finally:
+        ready.unpersist()
+    return model.transform(features.transform(labelled)).select(
         "review_id", "user_id", "product_id", "rating",
         (F.col("prediction") + 1).cast("int").alias("predicted_rating"), "held_out",
     )

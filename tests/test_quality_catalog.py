@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 import datetime as dt
 import json
 from decimal import Decimal
@@ -207,8 +208,9 @@ def test_rating_model_predicts_every_review(spark, sf001):
     assert {r.predicted_rating for r in rows} <= {1, 2, 3, 4, 5}
     share = sum(r.held_out for r in rows) / len(rows)
     assert 0.1 < share < 0.3
-    accuracy = rating_model.held_out_accuracy(predictions)
-    assert 0.0 <= accuracy <= 1.0
+    kept = [r for r in rows if r.held_out]
+    commonest = max(Counter(r.rating for r in kept).values()) / len(kept)
+    assert sum(r.rating == r.predicted_rating for r in kept) / len(kept) >= commonest
 
 
 def test_ranges_report_ratings_of_any_size(spark):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -274,10 +276,9 @@ def test_stream_outcomes_do_not_depend_on_the_split(spark, per_file):
                      6: "skipped", 7: "rejected"}
     folder = tempfile.mkdtemp()
     for n, start in enumerate(range(0, len(log), per_file)):
-        part = spark.createDataFrame(log[start:start + per_file], R.AUDIT_LOG).toPandas()
-        path = f"{folder}/{n:03d}.parquet"
-        part["operation_time"] = part["operation_time"].astype("datetime64[us]")
-        part.to_parquet(path, coerce_timestamps="us", index=False)
+        written, path = tempfile.mkdtemp(), f"{folder}/{n:03d}.parquet"
+        spark.createDataFrame(log[start:start + per_file], R.AUDIT_LOG).coalesce(1).write.parquet(f"{written}/part")
+        shutil.copy(next(Path(written).glob("part/*.parquet")), path)
         os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))  # files arrive in this order
     store = stream_replicate(spark, source, folder, tempfile.mkdtemp(), max_files_per_trigger=1)
     assert _outcomes(store) == whole
