@@ -36,6 +36,10 @@ from shoplane.session import run_dir
 FREQUENT = 6
 #: The class of tokens in this share of all texts, as found in a sample: they are never shuffled to be counted.
 COMMON, COMMON_SHARE, COMMON_SAMPLE = 99, 0.02, 2_000
+#: Where that share is more texts than this, tokens in about this many texts are common too, found in a larger sample.
+COMMON_TEXTS = 5_000_000
+#: Tokens that one task counts, about.
+BUCKET_TOKENS = 16_000_000
 #: Tokens that one verifying task compares, about.
 BLOCK_TOKENS = 4_000_000
 _TOKEN_BYTES = 6
@@ -69,19 +73,25 @@ def token_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate(([0], np.cumsum(sizes)))
 
 
-def _common_tokens(docs: DataFrame, width: int) -> np.ndarray:
-    """Tokens that a large share of texts have, from a sample; at most the mean set size over the share."""
+def _survey(docs: DataFrame, width: int) -> tuple[np.ndarray, int]:
+    """Tokens that a large share of texts have, and about how many tokens all texts have, from a sample.
+
+    There are at most as many common tokens as the mean set size over the share.
+    """
     total = docs.count()
+    share = min(COMMON_SHARE, COMMON_TEXTS / max(total, 1))
+    rows = COMMON_SAMPLE * COMMON_SHARE / share
+    fraction = min(1.0, rows / max(total, 1))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column(0)):
                 yield pa.RecordBatch.from_arrays([pa.array(token_sets(texts, width)[0].view(np.int64))], names=["token"])
 
-    sample = docs.select("text").sample(min(1.0, COMMON_SAMPLE / max(total, 1)), seed=11)
-    counts = sample.mapInArrow(work, "token long").groupBy("token").count()
-    found = counts.where(F.col("count") >= max(8, COMMON_SHARE * min(total, COMMON_SAMPLE))).select("token").collect()
-    return np.array(sorted(r[0] for r in found), dtype=np.int64).view(np.uint64)
+    counts = docs.select("text").sample(fraction, seed=11).mapInArrow(work, "token long").groupBy("token").count()
+    often = F.col("count") >= max(8, share * min(total, rows))
+    tokens, found = counts.agg(F.sum("count"), F.collect_list(F.when(often, F.col("token")))).first()
+    return np.array(sorted(found), dtype=np.int64).view(np.uint64), int((tokens or 0) / fraction)
 
 
 _ASK = "bucket int, doc_id long, text_key long, n long, common binary, keys binary, counts binary, tokens binary"
@@ -103,10 +113,12 @@ def _requests(width: int, common: np.ndarray, buckets: int):
                 at = np.concatenate(([0], np.cumsum(often)))[bounds]
                 frequent = tokens[often]
                 ids = batch.column(0).slice(texts.first, texts.last - texts.first)
+                # Rows only pass through a bucket; copies of one text are dealt over all of them.
+                dealt = mix(keys ^ mix(pc.fill_null(ids, 0).to_numpy().view(np.uint64))) % np.uint64(buckets)
                 count = len(sizes)
                 none = pa.nulls(count, pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((keys % np.uint64(buckets)).astype(np.int32)), ids, pa.array(keys.view(np.int64)), pa.array(sizes),
+                    [pa.array(dealt.astype(np.int32)), ids, pa.array(keys.view(np.int64)), pa.array(sizes),
                      pa.array([_packed(frequent[a:b]) for a, b in zip(at, at[1:], strict=False)], pa.binary()), none, none, none],
                     names=names,
                 )
@@ -322,9 +334,9 @@ def ngram_join(
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "ngram_join")
-    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    common = _common_tokens(rows, width)
+    common, tokens = _survey(rows, width)
+    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // BUCKET_TOKENS + 1)
     answered = "bucket int, doc_id long, text_key long, n long, common binary, keys binary, counts binary, tokens binary, levels binary"
     rows.mapInArrow(_requests(width, common, buckets), _ASK).groupBy("bucket").applyInArrow(
         _shared(buckets), answered

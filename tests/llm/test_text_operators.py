@@ -8,6 +8,9 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,9 +59,19 @@ def _components(rows) -> dict[int, tuple[int, int]]:
     return {doc_id: (len(sets[doc_id]), root[doc_id]) for doc_id in sets}
 
 
+def test_ngram_join_deals_copies_over_all_tasks():
+    """Copies of one text, made up, with an id that is missing."""
+    rows = pa.RecordBatch.from_arrays([pa.array([None, *range(1, 4000)], pa.int64()), pa.array(["a b c d e f"] * 4000)], names=["i", "t"])
+    made = pa.Table.from_batches(ngram_join._requests(5, np.zeros(0, np.uint64), 16)([rows]))
+    members = made.filter(pc.is_valid(made.column("text_key"))).column("bucket").to_numpy()
+    assert len(members) == 4000 and np.bincount(members, minlength=16).min() > 150
+
+
 @pytest.mark.parametrize("seed, frequent", [(1, 6), (2, 1), (3, 2)])
 def test_ngram_join_finds_every_component(documents, monkeypatch, seed, frequent):
     monkeypatch.setattr(ngram_join, "BLOCK_TOKENS", 300)  # meetings of several blocks
+    monkeypatch.setattr(ngram_join, "BUCKET_TOKENS", 500)
+    monkeypatch.setattr(ngram_join, "COMMON_TEXTS", 10)
     rows = _varied(seed)
     joined = ngram_join.ngram_join(documents(rows), frequent_level=frequent)  # low: combinations are used
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in joined.collect()}
@@ -67,8 +80,6 @@ def test_ngram_join_finds_every_component(documents, monkeypatch, seed, frequent
 
 def test_signatures_of_similar_sets_meet():
     """Any two sets that are similar enough share an index key, whatever the frequency of their tokens."""
-    import numpy as np
-
     draw = np.random.default_rng(4)
     met = 0
     for _ in range(3000):
