@@ -8,12 +8,14 @@ the names of the rules they fail.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.functions import json as J
 from shoplane.functions.columns import clean_phone, email_is_valid
-from shoplane.functions.images import field_values
+from shoplane.functions.images import field_values, key_of
 from shoplane.operators.rules import Rule, failed_rules, fail_fast
 from shoplane.plans.events import distinct_messages, with_parsed
 from shoplane.schemas import (
@@ -182,12 +184,14 @@ def audit_order_timeline_job(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------ change images
 
 
-def strict_rules(table: str, as_of: str = AS_OF, any_case: bool = False) -> list[Rule]:
+def strict_rules(
+    table: str, as_of: str = AS_OF, any_case: bool = False, c: Callable[[str], Column] = F.col
+) -> list[Rule]:
     """The strict row rules of each entity, over columns decoded from a source image.
 
     With ``any_case``, status and tier may be in any letter case, and categories have rules too.
+    ``c`` gives the column of a field.
     """
-    c = F.col
 
     def unknown(column: str, values: tuple[str, ...]) -> Column:
         return ~F.lower(c(column)).isin(*map(str.lower, values)) if any_case else ~c(column).isin(*values)
@@ -233,27 +237,24 @@ def strict_rules(table: str, as_of: str = AS_OF, any_case: bool = False) -> list
 
 
 def validate_change_images(log_df: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Every logged INSERT image checked against its entity's strict rules."""
-    inserts = log_df.where(F.col("operation") == "INSERT").select("change_id", "table_name", "new_data")
-    frames = []
+    """Every logged INSERT image checked against its entity's strict rules, in one pass over the log.
+
+    Tables without a specification have no rules to fail.
+    """
+    table = F.col("table_name")
+    rows = log_df.where(F.col("operation") == "INSERT").select(
+        "change_id", "table_name", J.parse(F.col("new_data")).alias("_v")
+    )
+    fields, failed = [], F.array().cast("array<string>")
     for name, spec in SHOP_TABLES.items():
-        rows = inserts.where(F.col("table_name") == name).withColumn("_v", J.parse(F.col("new_data")))
-        v = F.col("_v")
-        fields = field_values(v, spec)
-        decoded = rows.select(
-            "change_id", "table_name", *[col.alias(n) for n, col in fields.items()]
-        )
-        rules = strict_rules(name, as_of)
-        frames.append(decoded.select(
-            "change_id", "table_name", F.col(spec.key).alias("row_key"), failed_rules(rules).alias("failed_rules")
-        ))
-    # Tables without a specification have no rules to fail.
-    others = inserts.where(~F.col("table_name").isin(*SHOP_TABLES)).select(
-        "change_id", "table_name", F.lit(None).cast("long").alias("row_key"),
-        F.array().cast("array<string>").alias("failed_rules"),
+        own = table == name
+        fields += [F.when(own, col).alias(f"{name}_{field}") for field, col in field_values(F.col("_v"), spec).items()]
+        rules = strict_rules(name, as_of, c=lambda field, name=name: F.col(f"{name}_{field}"))
+        failed = F.when(own, failed_rules(rules)).otherwise(failed)
+    decoded = rows.select("change_id", "table_name", key_of(table, F.col("_v")).alias("row_key"), *fields)
+    return decoded.select("change_id", "table_name", "row_key", failed.alias("failed_rules")).select(
+        "change_id", "table_name", "row_key", (F.size("failed_rules") == 0).alias("accepted"), "failed_rules"
     )
-    out = _union(frames + [others])
-    return out.select("change_id", "table_name", "row_key", (F.size("failed_rules") == 0).alias("accepted"), "failed_rules")
 
 
 def validate_change_images_job(spark: SparkSession, source: str, *, strict_fail_fast: bool = False) -> DataFrame:
@@ -271,8 +272,6 @@ def validate_change_images_job(spark: SparkSession, source: str, *, strict_fail_
 
 def check_unique_keys_job(spark: SparkSession, source: str) -> DataFrame:
     """Inserts repeating a key an earlier insert of the same table already logged."""
-    from shoplane.functions.images import key_of
-
     log = ShopData(spark, source).audit_log.where(F.col("operation") == "INSERT")
     keyed = log.select("change_id", "table_name", key_of(F.col("table_name"), J.parse(F.col("new_data"))).alias("row_key"))
     keyed = keyed.where(F.col("row_key").isNotNull())
@@ -564,7 +563,7 @@ def _validate_images_sql() -> str:
         )
     parts.append(
         "SELECT change_id, table_name, NULL::BIGINT, []::VARCHAR[] FROM audit_log WHERE operation = 'INSERT' "
-        f"AND table_name NOT IN ({', '.join(repr(n) for n in SHOP_TABLES)})"
+        f"AND coalesce(table_name, '') NOT IN ({', '.join(repr(n) for n in SHOP_TABLES)})"
     )
     union = "\nUNION ALL\n".join(parts)
     return f"SELECT change_id, table_name, row_key, len(failed_rules) = 0 AS accepted, failed_rules FROM ({union})"

@@ -228,3 +228,12 @@ def test_rule_reports_scan_each_table_once(spark):
     for job, tables in ((Q.check_lengths_job, 4), (Q.check_ranges_job, 5), (Q.audit_order_timeline_job, 2)):
         plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Relation") == tables, job.__name__
+
+
+def test_validate_change_images_reads_the_log_once(spark, odd, sf001):
+    from oracle import assert_same
+
+    plan = Q.validate_change_images(ShopData(spark, odd).audit_log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    for folder in (odd, sf001):
+        assert_same(Q.validate_change_images_job(spark, folder), Q.VALIDATE_CHANGE_IMAGES_SQL, folder)
