@@ -8,11 +8,14 @@ the same handlers run continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplane.functions.columns import mean_2dp, truncate_ntz
+from shoplane.operators.keys import first_per_key
 from shoplane.plans import events, marts, replication
 from shoplane.plans.events import MESSAGE_KEY
 from shoplane.plans.replication import ReplicaStore, replicate_once
@@ -94,19 +97,16 @@ RATINGS = T.StructType([
     T.StructField("product_id", T.LongType()), T.StructField("n", T.LongType()), T.StructField("s", T.LongType()),
     T.StructField("average_rating", T.DoubleType()),
 ])
-USER_REVIEW_DELTA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("n", T.LongType()), T.StructField("s", T.LongType()),
+USER_TOTALS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("first_name", T.StringType()),
+    T.StructField("last_name", T.StringType()), T.StructField("order_count", T.LongType()),
+    T.StructField("total_spent", T.DecimalType(20, 2)), T.StructField("n", T.LongType()), T.StructField("s", T.LongType()),
 ])
 
 
-def _per_key_delta(key: str, folder: str):
-    """A hook writing each batch's review count and rating sum per ``key`` as its own partition."""
-
-    def hook(spark: SparkSession, inserted: DataFrame, seq: int) -> None:
-        delta = inserted.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("long").alias("s"))
-        write_batch(delta, folder, seq)
-
-    return hook
+def _reviews_per(key: str, reviews: DataFrame) -> DataFrame:
+    """Review count ``n`` and rating sum ``s`` per ``key``."""
+    return reviews.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("long").alias("s"))
 
 
 def streaming_product_ratings_job(spark: SparkSession, source: str) -> DataFrame:
@@ -121,9 +121,8 @@ def streaming_product_ratings_job(spark: SparkSession, source: str) -> DataFrame
 
     def add(spark: SparkSession, inserted: DataFrame, seq: int) -> None:
         earlier = max((s for s in batch_seqs(spark, folder) if s < seq), default=0)
-        fresh = inserted.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
         known = read_batches(spark, folder, RATINGS, only=earlier).select("product_id", "n", "s")
-        totals = known.unionByName(fresh).groupBy("product_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        totals = known.unionByName(_reviews_per("product_id", inserted)).groupBy("product_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
         write_batch(totals.withColumn("average_rating", mean_2dp(F.col("s"), F.col("n"))), folder, seq)
 
     _review_consumer_at(spark, source, target, (add,))
@@ -148,41 +147,43 @@ def _review_consumer_at(spark, source, target, hooks) -> TopicConsumer:
 def streaming_user_activity_job(spark: SparkSession, source: str) -> DataFrame:
     """The user activity mart kept current as review events arrive.
 
-    Per micro-batch the accepted reviews' per-user partial sums are written as
-    their own partition and the mart is republished from the stored
-    aggregates plus all partials.
+    Stored orders and reviews are aggregated once, into the totals of every user
+    with an order. Each micro-batch writes the next version of these totals: the
+    one before it plus the batch's own reviews. A replayed batch replaces its
+    version, so nothing counts twice, and facts are never read again.
     """
-    target = run_dir(spark, "streaming_user_activity")
-    folder = f"{target}/user_reviews"
-    mart_base = f"{target}/mart"
-    data = ShopData(spark, source)
+    folder = run_dir(spark, "streaming_user_activity")
+    totals = f"{folder}/user_totals"
+    write_batch(_stored_user_totals(ShopData(spark, source)), totals, 0)
 
-    def republish(spark: SparkSession, inserted: DataFrame, seq: int) -> None:
-        _per_key_delta("user_id", folder)(spark, inserted, seq)
-        publish_snapshot(_activity_from_partials(data, read_batches(spark, folder, USER_REVIEW_DELTA)), mart_base)
+    def add(spark: SparkSession, inserted: DataFrame, seq: int) -> None:
+        earlier = max(s for s in batch_seqs(spark, totals) if s < seq)
+        fresh = _reviews_per("user_id", inserted).select("user_id", F.col("n").alias("_n"), F.col("s").alias("_s"))
+        known = read_batches(spark, totals, USER_TOTALS, only=earlier).drop("seq").join(fresh, "user_id", "left")
+        added = {c: F.col(c) + F.coalesce(f"_{c}", F.lit(0)) for c in ("n", "s")}
+        write_batch(known.withColumns(added).drop("_n", "_s"), totals, seq)
 
-    _review_consumer_at(spark, source, target, (republish,))
-    return read_published(spark, mart_base)
+    _review_consumer_at(spark, source, folder, (add,))
+    return read_user_activity(spark, totals)
 
 
-def _activity_from_partials(data: ShopData, partials: DataFrame) -> DataFrame:
-    stored = data.reviews.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").cast("long").alias("s")
-    )
-    reviews = stored.unionByName(partials.drop("seq")).groupBy("user_id").agg(
-        F.sum("n").alias("total_reviews"), F.sum("s").alias("_s")
-    )
+def _stored_user_totals(data: ShopData) -> DataFrame:
+    """Every user with an order: name, orders, and count and rating sum of the reviews, 0 where there are none."""
     orders = data.orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").alias("total_spent")
+        F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").cast("decimal(20,2)").alias("total_spent")
     )
-    return (
-        data.users.select("user_id", "first_name", "last_name").join(orders, "user_id").join(reviews, "user_id")
-        .select(
-            "user_id", "first_name", "last_name", "order_count",
-            F.col("total_spent").cast("decimal(20,2)").alias("total_spent"),
-            F.col("total_reviews").cast("long").alias("total_reviews"),
-            mean_2dp(F.col("_s"), F.col("total_reviews")).alias("average_rating"),
-        )
+    reviews = _reviews_per("user_id", data.reviews.where(F.col("user_id").isNotNull()))
+    users = data.users.select("user_id", "first_name", "last_name")
+    return users.join(orders, "user_id").join(reviews, "user_id", "left").withColumns(
+        {c: F.coalesce(c, F.lit(0).cast("long")) for c in ("n", "s")}
+    )
+
+
+def read_user_activity(spark: SparkSession, totals: str) -> DataFrame:
+    """The mart from the current version of the user totals: users with an order and a review."""
+    return read_batches(spark, totals, USER_TOTALS, only=max(batch_seqs(spark, totals))).where("n > 0").select(
+        "user_id", "first_name", "last_name", "order_count", "total_spent",
+        F.col("n").alias("total_reviews"), mean_2dp(F.col("s"), F.col("n")).alias("average_rating"),
     )
 
 
@@ -195,24 +196,37 @@ LANDED = T.StructType([
 ])
 
 
-def land_messages(spark: SparkSession, stream: DataFrame, folder: str, checkpoint: str) -> None:
+RATES = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("messages", T.LongType()), T.StructField("value_bytes", T.LongType()),
+])
+
+
+def land_messages(
+    spark: SparkSession, stream: DataFrame, folder: str, checkpoint: str,
+    after: Callable[[DataFrame, int], None] | None = None,
+) -> None:
     """Land raw messages once each, partitioned by topic and arrival date.
 
     Copies of a message share its broker time, so the check against what is
-    already landed only reads the (topic, arrival_date) partitions the batch
-    touches.
+    already landed only reads the arrival dates the batch touches. ``after`` is
+    called with all landed messages of these dates and the batch's number.
     """
 
+    def landed_on(dates: list) -> DataFrame:
+        # Dates as literals prune the folders that are listed and read; a batch spans few of them.
+        date = F.col("arrival_date")
+        wanted = date.isin([d for d in dates if d is not None])
+        return spark.read.schema(LANDED).parquet(folder).where(wanted | date.isNull() if None in dates else wanted)
+
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(MESSAGE_KEY).withColumn("arrival_date", F.to_date("broker_time"))
+        dates = [r[0] for r in rows.select("arrival_date").distinct().collect()]
         if path_exists(spark, folder):
-            landed = spark.read.schema(LANDED).parquet(folder)
-            # Dates as literals prune the folders that are listed and read; a batch spans few of them.
-            dates = [r[0] for r in rows.select("arrival_date").distinct().collect()]
-            landed = landed.where(F.col("arrival_date").isin(dates))
-            rows = rows.join(landed.select("topic", "arrival_date", "partition", "offset"),
-                             ["topic", "arrival_date", "partition", "offset"], "left_anti")
+            rows = rows.join(landed_on(dates).select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
         rows.select(*[f.name for f in LANDED.fields]).write.mode("append").partitionBy("topic", "arrival_date").parquet(folder)
+        if after is not None:
+            after(landed_on(dates), batch_id)
 
     (stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -227,26 +241,29 @@ def land_topic_messages_job(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def topic_message_rate_job(spark: SparkSession, source: str) -> DataFrame:
-    """Messages and UTF-8 bytes per topic and minute of broker time, from a deduplicating stream.
+def message_rates(spark: SparkSession, stream: DataFrame, target: str) -> DataFrame:
+    """Messages and UTF-8 bytes per topic and minute of broker time.
 
-    No watermark: a late message still counts in its own minute, so the
-    aggregate runs in complete mode and each trigger republishes the table.
+    Messages are landed once each, and every micro-batch counts the dates that it
+    touches anew from there. A late message thus counts in its own minute, a
+    replayed batch changes nothing, and the stream keeps no state.
     """
-    target = run_dir(spark, "topic_message_rate")
-    base = f"{target}/rates"
-    stream = file_topic_stream(spark, table_path(source, "topic_messages")).dropDuplicates(MESSAGE_KEY)
-    rates = stream.groupBy("topic", truncate_ntz(F.col("broker_time"), "minute").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
-    )
+    rates = f"{target}/rates"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(batch, base)
+    def count(landed: DataFrame, batch_id: int) -> None:
+        minutes = landed.groupBy("topic", truncate_ntz(F.col("broker_time"), "minute").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        )
+        write_batch(minutes, rates, batch_id)
+
+    land_messages(spark, stream, f"{target}/landed", f"{target}/_checkpoint", after=count)
+    return first_per_key(read_batches(spark, rates, RATES), ["topic", "window_start"], ["seq"], last=True).drop("seq")
 
-    (rates.writeStream.outputMode("complete").foreachBatch(publish)
-     .option("checkpointLocation", f"{target}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return read_published(spark, base)
+
+def topic_message_rate_job(spark: SparkSession, source: str) -> DataFrame:
+    stream = file_topic_stream(spark, table_path(source, "topic_messages"))
+    return message_rates(spark, stream, run_dir(spark, "topic_message_rate"))
 
 
 # ------------------------------------------------------------------ replication as a stream
@@ -330,8 +347,6 @@ MART_ROWS = T.StructType([
 
 def read_merged_mart(spark: SparkSession, base: str) -> DataFrame:
     """The mart as the latest row per user over its merge batches (rows marked absent drop out)."""
-    from shoplane.operators.keys import first_per_key
-
     rows = read_batches(spark, base, MART_ROWS)
     latest = first_per_key(rows, ["user_id"], ["seq"], last=True)
     return latest.where("present").drop("present", "seq")

@@ -200,3 +200,32 @@ def test_batches_leave_nothing_cached_and_damaged_values_are_rejected(spark):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before + 2  # checkpoints of the last batch
     outcomes = {(r.offset, r.outcome, tuple(r.reasons)) for r in consumer.outcomes().collect() if r.offset >= 100}
     assert outcomes == {(100 + n, "rejected", ("not_object",)) for n in range(3)}
+
+
+def test_message_rates_do_not_depend_on_batches(spark):
+    """Made-up messages in three files: a late one, and a copy that comes again."""
+    from shoplane.streaming import jobs
+
+    folder = tempfile.mkdtemp(prefix="messages-")
+    at = [dt.datetime(2026, 6, 1, 10, 0, 5), dt.datetime(2026, 6, 1, 10, 0, 59), dt.datetime(2026, 6, 2, 0, 0)]
+    for rows in (
+        [(0, 0, "ab", at[0], "t"), (0, 1, None, at[2], "t")],
+        [(0, 0, "ab", at[0], "t"), (0, 2, "é", at[1], "t")],
+        [(0, 3, "x", at[2], "u")],
+    ):
+        frame = spark.createDataFrame(rows, "partition int, offset long, value string, broker_time timestamp_ntz, topic string")
+        frame.select(*TOPIC_MESSAGES.names).coalesce(1).write.mode("append").parquet(folder)
+    rates = jobs.message_rates(spark, file_topic_stream(spark, folder, 1), tempfile.mkdtemp(prefix="rates-"))
+    assert {tuple(r) for r in rates.select("topic", "window_start", "messages", "value_bytes").collect()} == {
+        ("t", dt.datetime(2026, 6, 1, 10), 2, 4), ("t", at[2], 1, 0), ("u", at[2], 1, 1),
+    }
+
+
+def test_streamed_tables_match_sql(spark, odd, sf001):
+    from oracle import assert_same
+    from shoplane.streaming import jobs
+
+    for folder in (odd, sf001):
+        assert_same(jobs.topic_message_rate_job(spark, folder), E.TOPIC_MESSAGE_RATE_SQL, folder)
+        assert_same(jobs.land_topic_messages_job(spark, folder), E.LAND_TOPIC_MESSAGES_SQL, folder)
+        assert_same(jobs.streaming_user_activity_job(spark, folder), jobs.STREAMING_USER_ACTIVITY_SQL, folder)
