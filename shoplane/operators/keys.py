@@ -50,8 +50,10 @@ def smallest(df: DataFrame, column: str, limit: int, buckets: int = 10_000) -> D
         taken += n
     if cut is None:
         return df
-    whole = df.where(bucket < cut)
-    partial = df.where(bucket == cut).orderBy(column).limit(limit - taken)
+    # Plain bounds reach the Parquet scan.
+    first = lo + cut * width
+    whole = df.where(F.col(column) < first)
+    partial = df.where((F.col(column) >= first) & (F.col(column) < first + width)).orderBy(column).limit(limit - taken)
     return whole.unionByName(partial)
 
 

@@ -381,12 +381,15 @@ def catch_up(
 ) -> ReplicaStore:
     """Run replication in batches of ``batch_size`` until nothing is pending.
 
+    A batch holds the smallest pending ids, so the next one reads the log and the
+    acknowledgements beyond them only; Parquet statistics skip what lies before.
     Every ``compact_every`` batches the replica deltas since the last folding
     become one, so a long backlog does not leave readers listing thousands of folders.
     """
     store = ReplicaStore(spark, source, target)
     log_df = ShopData(spark, source).audit_log
     while (run := replicate_once(spark, log_df, store, limit=batch_size)) is not None:
+        log_df = log_df.where(F.col("change_id") > run.outcomes.agg(F.max("change_id")).first()[0])
         if compact_every and run.seq % compact_every == 0:
             store.compact()
     return store
