@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 
 from shoplane.llm.text import Texts, mix, owners, slices, span_hashes, window_hashes, word_spans
 
-#: Most of a text's word characters that may lie in repeats of n-grams of each length. One repeated line in a
-#: short, good text stays below them.
-NGRAM_LIMITS = {5: 0.45, 6: 0.44, 7: 0.43, 8: 0.42, 9: 0.41, 10: 0.40}
-#: Most of a text's word characters that may lie in repeated lines.
-LINE_LIMIT = 0.40
+#: Most of a text's word characters that may lie in repeats of n-grams of each length. First copies don't count, so a
+#: passage found twice may make up twice as much. One repeated line in a short, good text stays below the limits.
+NGRAM_LIMITS = {5: 0.225, 6: 0.224, 7: 0.223, 8: 0.222, 9: 0.221, 10: 0.22}
+#: Most of a text's word characters that may lie in repeated lines, without their first copies.
+LINE_LIMIT = 0.22
 LEAST_WORDS = 50
 #: Most words, in percent, that may lie in 3-word windows found twice or more.
 REPEAT_PERCENT = 50

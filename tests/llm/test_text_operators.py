@@ -177,6 +177,23 @@ def test_quality_rejects_repetition_and_keeps_prose(documents):
     assert verdict == {1: True, 2: False}
 
 
+def test_quality_rejects_texts_that_are_half_copies(documents):
+    """Half of each text is copies: of a passage, or of short lines; a good text repeats one line."""
+    others = iter(f"w{i}" for i in range(1000, 9000))
+
+    def mixed(parts, words):
+        """Each part on its line, followed by so many words that are found once."""
+        return "\n".join(f"{part}\n{' '.join(next(others) for _ in range(words))}" for part in parts)
+
+    passage = " ".join(f"p{i}" for i in range(1000, 1013))
+    lines = [" ".join(f"s{i}{j}00" for j in range(4)) for i in range(8)]
+    rows = [(copies, mixed([passage] * copies, 13)) for copies in (2, 3, 4, 5)]
+    rows += [(6, mixed(lines * 2, 4)), (7, mixed([passage] * 2, 20))]
+    report = quality.quality_report(documents(rows)).collect()
+    assert not any(r.base_failed for r in report)
+    assert {r.doc_id for r in report if r.kept} == {7}
+
+
 def test_toxicity_on_held_out_rows(spark, documents):
     """Insults are made up of known words and of stems that only labels tell."""
     draw = random.Random(9)
