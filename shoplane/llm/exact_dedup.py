@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplane.llm.rows import ROW, numbered
 from shoplane.session import run_dir
 
 #: Blank, tab, line feed, vertical tab, form feed and carriage return don't count.
@@ -23,37 +24,33 @@ def without_white_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
-def recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id, ``code_points`` of the text, ``text_sha256`` of it without white space, and the chunks'
+def recipes(docs: DataFrame, ids: list[str], text_col: str = "text") -> DataFrame:
+    """Per row: ``ids``, ``code_points`` of the text, ``text_sha256`` of it without white space, and the chunks'
     ``hashes`` and ``digests`` in order."""
     plain = docs.select(
-        F.col(id_col), F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("code_points"),
+        *ids, F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("code_points"),
         without_white_space(F.col(text_col)).alias("plain"),
     )
     chunked = plain.select(
-        id_col, "code_points", F.sha2("plain", 256).alias("text_sha256"),
+        *ids, "code_points", F.sha2("plain", 256).alias("text_sha256"),
         F.transform(
             F.regexp_extract_all("plain", F.lit(CHUNK), F.lit(0)),
             lambda c: F.struct(F.xxhash64(c).alias("hash"), F.unhex(F.sha2(c, 256)).alias("digest")),
         ).alias("chunks"),
     )
     return chunked.select(
-        id_col, "code_points", "text_sha256", F.col("chunks.hash").alias("hashes"), F.col("chunks.digest").alias("digests")
+        *ids, "code_points", "text_sha256", F.col("chunks.hash").alias("hashes"), F.col("chunks.digest").alias("digests")
     )
 
 
-def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of documents whose texts are equal but for white space.
+def _grouped(docs: DataFrame, ids: list[str], text_col: str) -> DataFrame:
+    """Per row: ``ids``, those of its group's best row (``best``), ``group_size`` and ``text_sha256``.
 
-    One row per row of ``docs``: id, ``keep_id`` (the group's row with the most
-    code points, then the smallest id), ``group_size``, ``kept`` and
-    ``text_sha256`` of the text without white space. A null text counts as
-    empty. A row without an id stays only where its whole group has none. Rows
-    repeated under one id are kept or dropped together.
+    The best row has the most code points, then the smallest ids in their order; a missing id comes last.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "exact_dedup")
-    recipes(docs, id_col, text_col).write.parquet(folder)
+    recipes(docs, ids, text_col).write.parquet(folder)
     rows = spark.read.parquet(folder)
 
     # Identifiers that stand for two different chunks; their documents are compared by digests.
@@ -64,21 +61,40 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     affected = rows.select("text_sha256", F.explode("hashes").alias("hashes")).join(doubtful, "hashes", "left_semi")
     affected = affected.select("text_sha256").distinct().withColumn("doubtful", F.lit(True))
     rows = rows.join(affected, "text_sha256", "left").select(
-        id_col, "code_points", "text_sha256", "hashes",
+        *ids, "code_points", "text_sha256", "hashes",
         F.when(F.col("doubtful"), F.col("digests")).alias("digests"),
     )
 
-    best = F.max(F.struct("code_points", F.bitwise_not(F.col(id_col)).alias("rank"), F.col(id_col).alias("id")))
+    ranks = [F.bitwise_not(F.col(name)).alias(f"rank_{name}") for name in ids]
+    best = F.max(F.struct("code_points", *ranks, F.struct(*ids).alias("ids")))["ids"]
     key = ["hashes", "digests"]
-    groups = rows.groupBy(*key).agg(best["id"].alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = rows.groupBy(*key).agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
     same = F.col("r.hashes").eqNullSafe(F.col("g.hashes")) & F.col("r.digests").eqNullSafe(F.col("g.digests"))
-    return rows.alias("r").join(groups.alias("g"), same).select(
-        F.col(f"r.{id_col}"), "keep_id", "group_size", F.col(f"r.{id_col}").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256",
+    return rows.alias("r").join(groups.alias("g"), same).select(*(f"r.{name}" for name in ids), "best", "group_size", "text_sha256")
+
+
+def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Groups of documents whose texts are equal but for white space.
+
+    One row per row of ``docs``: id, ``keep_id`` (the group's row with the most
+    code points, then the smallest id), ``group_size``, ``kept`` and
+    ``text_sha256`` of the text without white space. A null text counts as
+    empty. A row without an id stays only where its whole group has none. Rows
+    repeated under one id are kept or dropped together.
+    """
+    keep_id = F.col("best")[id_col]
+    return _grouped(docs, [id_col], text_col).select(
+        id_col, keep_id.alias("keep_id"), "group_size", F.col(id_col).eqNullSafe(keep_id).alias("kept"), "text_sha256"
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that :func:`exact_duplicates` drops; all columns stay."""
-    dropped = exact_duplicates(docs, id_col=id_col, text_col=text_col).where("not kept").select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    """``docs`` with one row for each group of texts that are equal but for white space; all columns stay.
+
+    That is the row with the most code points, then the smallest id. Rows are told apart whatever their ids: of a row
+    that is there twice one stays, and different texts stay also where they share an id or have none.
+    """
+    rows = numbered(docs, run_dir(docs.sparkSession, "exact_dedup_rows"))
+    grouped = _grouped(rows.select(id_col, ROW, text_col), [id_col, ROW], text_col)
+    dropped = grouped.where(F.col(ROW) != F.col("best")[ROW]).select(ROW)
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)

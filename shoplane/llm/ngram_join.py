@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.llm.graph import connected_components
+from shoplane.llm.rows import ROW, numbered
 from shoplane.llm.text import Texts, mix, slices, span_hashes, spread, window_hashes, word_spans
 from shoplane.session import run_dir
 
@@ -382,7 +383,18 @@ def _bucket(column: str, buckets: int):
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, that with the smallest id, for each component of :func:`ngram_join`; all columns stay."""
-    joined = ngram_join(docs, id_col=id_col, text_col=text_col)
-    dropped = joined.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    """``docs`` with one row, that with the smallest id, for each component of :func:`ngram_join`; all columns stay.
+
+    Rows are told apart whatever their ids: of a row that is there twice one stays, and a row without an id stays only
+    where its whole component has none.
+    """
+    spark = docs.sparkSession
+    folder = run_dir(spark, "near_duplicates")
+    rows = numbered(docs, f"{folder}/rows")
+    joined = ngram_join(rows, id_col=ROW, text_col=text_col).select(ROW, "component_id")
+    joined.join(rows.select(ROW, F.col(id_col).alias("id")), ROW).write.parquet(f"{folder}/components")
+    members = spark.read.parquet(f"{folder}/components")
+    least = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", ROW))
+    kept = members.groupBy("component_id").agg(least[ROW].alias(ROW))
+    dropped = members.join(kept, ROW, "left_anti").select(ROW)
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)

@@ -129,6 +129,21 @@ def test_exact_duplicates_match_brute_force(documents, odd_rows):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, ngram_join.drop_near_duplicates])
+def test_copies_are_dropped_row_by_row(documents, drop):
+    """Ids that are missing, or that rows with the same and with other texts share."""
+    rows = [
+        (None, "first text"), (None, "first text"), (None, "other text"), (None, "third text"), (9, "third text"),
+        (4, "fourth text"), (4, "fourth text"), (5, "fourth text"), (5, "fifth text"), (2, "fifth text"), (5, "sixth text"),
+    ]
+    table = documents(rows)
+    kept = drop(table)
+    assert kept.columns == table.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([
+        (None, "first text"), (None, "other text"), (9, "third text"), (4, "fourth text"), (2, "fifth text"), (5, "sixth text"),
+    ])
+
+
 def _quality(text: str | None) -> tuple:
     text = text or ""
     words = WORD.findall(text)
