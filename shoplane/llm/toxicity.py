@@ -53,16 +53,68 @@ _PUNCTUATION = (_BYTES > 32) & (_BYTES < 127) & ~_LETTER & ~_DIGIT
 _LOWER = np.where(_CAPITAL, _BYTES + 32, _BYTES).astype(np.uint64)
 
 
+#: Code points of scripts that put no blanks between words: Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese, Japanese,
+#: Chinese, Yi, Javanese and Cham.
+_UNSPACED_RANGES = (
+    (0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1940, 0x19DF), (0x1A00, 0x1AAF), (0x1B00, 0x1B7F),
+    (0x3040, 0x312F), (0x31C0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xAADF), (0xF900, 0xFAFF),
+    (0xFF40, 0xFF9F), (0x20000, 0x3FFFF),
+)
+#: By the first two bytes of a character, which tell its block of 64 (or 4,096) code points.
+_UNSPACED = np.zeros((256, 256), dtype=bool)
+for _first, _last in _UNSPACED_RANGES:
+    for _point in range(_first, _last + 1, 64):
+        _UNSPACED[tuple(chr(_point).encode()[:2])] = True
+
+
 def word_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first eight bytes of every run of letters, lower-cased, as one number; the words before each text; the stops."""
-    starts, stops, bounds = word_spans(texts, ~_LETTER)
+    """The first eight bytes of every run of letters, lower-cased, as one number; the words before each text; the stops.
+
+    In scripts without blanks a word may begin at every character: each gives a
+    key of up to four characters, of two bytes each.
+    """
+    data = texts.data
+    at = np.flatnonzero(data[:-1] >= 0xE0)
+    at = at[_UNSPACED[data[at], data[at + 1]]]
+    if len(at):
+        unspaced, ends = _character_keys(texts, at)
+        data = data.copy()
+        for i in range(4):
+            data[(at + i)[at + i < ends]] = 32
+    starts, stops, bounds = word_spans(texts._replace(data=data), ~_LETTER)
     keys = np.zeros(len(starts), dtype=np.uint64)
     for i in range(8):
         inside = np.flatnonzero(starts + i < stops)
-        keys[inside] |= _LOWER[texts.data[starts[inside] + i]] << np.uint64(8 * i)
+        keys[inside] |= _LOWER[data[starts[inside] + i]] << np.uint64(8 * i)
+    if len(at):
+        starts = np.concatenate((starts, at))
+        order = np.argsort(starts, kind="stable")
+        keys, stops = np.concatenate((keys, unspaced))[order], np.concatenate((stops, ends))[order]
+        bounds = np.searchsorted(starts[order], texts.offsets)
     return keys, bounds, stops
 
 
+def _character_keys(texts: Texts, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the characters (of three or four bytes) that begin ``at``: keys of each with the next three, and their ends."""
+    data = np.concatenate((texts.data, np.zeros(3, np.uint8)))
+    ends = np.minimum(at + np.where(data[at] >= 0xF0, 4, 3), len(texts.data))
+    point = np.zeros(len(at), dtype=np.uint64)
+    for i in range(4):
+        inside = at + i < ends
+        point[inside] = point[inside] << np.uint64(6) | data[at[inside] + i] & np.uint64(0x3F)
+    # The second byte is never that of an unaccented letter, nor 0.
+    code = point >> np.uint64(7) & np.uint64(0xFF) | (point & np.uint64(0x7F) | np.uint64(0x80)) << np.uint64(8)
+    keys, joined = code.copy(), np.ones(len(at), dtype=bool)
+    follows = np.zeros(len(at), dtype=bool)  # the next character is right behind, in the same text
+    follows[:-1] = (at[1:] == ends[:-1]) & ~np.isin(at[1:], texts.offsets)
+    for i in range(1, min(4, len(at))):
+        joined[: len(at) - i] &= follows[i - 1 : len(at) - 1]
+        joined[len(at) - i :] = False
+        which = np.flatnonzero(joined)
+        keys[which] |= code[which + i] << np.uint64(16 * i)
+    return keys, ends
+
+
 def _stem(keys: np.ndarray, size: int) -> np.ndarray:
     """The first ``size`` bytes of words; 0 for shorter words (a word of eight bytes or less is its own last stem)."""
     if size == 8:

@@ -236,6 +236,33 @@ def test_toxicity_on_held_out_rows(spark, documents):
     assert [r.score for r in none.collect()] == [0.0]
 
 
+def test_toxicity_inside_sentences_without_blanks(spark, documents):
+    """Chinese and Thai characters drawn at random, made up; toxic texts have insults further on in the run."""
+    draw = random.Random(10)
+    scripts = [([chr(c) for c in range(0x4E00, 0x4F00)], ["笨蛋", "王八蛋"]), ([chr(c) for c in range(0x0E01, 0x0E2F)], ["ควาย", "สารเลว"])]
+    rows, toxic = [], {}
+    for doc_id in range(1600):
+        letters, insults = scripts[doc_id % 2]
+        text = draw.choices(letters, k=draw.randrange(30, 80))
+        toxic[doc_id] = int(draw.random() < 0.3)
+        for _ in range(toxic[doc_id] * 2):
+            text.insert(draw.randrange(10, len(text)), draw.choice(insults))
+        rows.append((doc_id, "".join(text)))
+    labels = spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int")
+    held = toxicity.score_documents(documents(rows), labels, score_col="toxicity").where(toxicity.held_out(F.col("doc_id"))).collect()
+    for script in (0, 1):
+        for kind in (0, 1):
+            right = [(r.toxicity >= 0.3) == bool(kind) for r in held if r.doc_id % 2 == script and toxic[r.doc_id] == kind]
+            assert len(right) > 30 and sum(right) / len(right) > 0.95
+
+
+def test_word_keys_of_mixed_scripts():
+    column = pa.array(["idiot笨蛋 Idiot", "蛋", "", "𠀀笨蛋人人。", "é’a"])
+    keys, bounds, _ = toxicity.word_keys(next(toxicity.slices(column)))
+    assert np.diff(bounds).tolist() == [4, 1, 0, 6, 1] and keys[0] == keys[3]
+    assert keys[2] == keys[4] and keys[1] & np.uint64(0xFFFFFFFF) == keys[6] & np.uint64(0xFFFFFFFF) != keys[6]
+
+
 def test_sharding(documents, odd_rows):
     rows = odd_rows + [(100 + i, "t" * (i % 7)) for i in range(8000)]
     weights = [1.0, 2.0, 1.0, 4.0]
