@@ -18,29 +18,38 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import tiktoken
+from tokenizers import normalizers
 
-from shoplane.llm.text import span_hashes, spread
+from shoplane.llm.text import span_hashes, spans_equal, spread
 
 #: A worker forgets its encoded pieces beyond this number.
 CACHED_PIECES = 1_000_000
 
 _BLANK, _LETTER, _DIGIT, _OTHER = range(4)
-#: Code points with the Unicode property White_Space.
-_WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Endings that are split from the word before them.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 @cache
 def _classes() -> np.ndarray:
-    kinds = {"L": _LETTER, "N": _DIGIT}
-    out = np.fromiter(
-        (kinds.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(0x110000)), dtype=np.uint8, count=0x110000
-    )
-    out[_WHITE] = _BLANK
+    """The class of every code point, as the tokenizer libraries' own patterns see it."""
+    every = np.array([c for c in range(0x110000) if not 0xD800 <= c < 0xE000], dtype="<u4").tobytes().decode("utf-32-le")
+    out = np.full(0x110000, _OTHER, dtype=np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+"), (_BLANK, r"\s+")):
+        single = {bytes([b]): b for b in range(256)}
+        matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        found = bytes(matcher.encode_ordinary(every)).decode()
+        out[np.frombuffer(found.encode("utf-32-le"), dtype=np.uint32)] = kind
     return out
 
 
+@cache
+def _unknown() -> np.ndarray:
+    """Code points that Python's Unicode tables don't know yet; the tokenizer library's may."""
+    return np.fromiter((unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)), dtype=bool, count=0x110000)
+
+
 @cache
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -140,6 +149,10 @@ def _pieces(texts: list[str], words_only: bool) -> tuple[np.ndarray, np.ndarray,
 
 def _normal(text: str) -> str:
     """Composed and lower-cased letter by letter (a closing sigma has no form of its own)."""
+    if text.isascii():
+        return text.lower()
+    if _unknown()[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)].any():
+        return normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str(text)
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
@@ -149,27 +162,28 @@ class PieceTable:
     def __init__(self, vocabulary: Vocabulary, encode: Callable[[list[bytes]], Iterable]):
         self.vocabulary = vocabulary
         self.encode = encode
-        self.known: dict[int, object] = {}
+        self.known: dict[bytes, object] = {}
 
     def lookup(self, texts: list[str]) -> tuple[list, np.ndarray, np.ndarray]:
         """Results of the distinct pieces, the distinct piece at every place, and the places before each text."""
         if self.vocabulary.words_only:
             texts = [_normal(x) for x in texts]
         data, starts, stops, bounds = _pieces(texts, self.vocabulary.words_only)
-        hashes, first, place = np.unique(
-            span_hashes(data, starts, stops), return_index=True, return_inverse=True
-        )
-        keys = hashes.tolist()
+        raw = data.tobytes()
+        _, first, place = np.unique(span_hashes(data, starts, stops), return_index=True, return_inverse=True)
+        if not spans_equal(data, starts, stops, first[place]):  # different pieces share a hash
+            numbers: dict[bytes, int] = {}
+            spans = zip(starts.tolist(), stops.tolist(), strict=True)
+            place = np.array([numbers.setdefault(raw[a:b], len(numbers)) for a, b in spans])
+            _, first = np.unique(place, return_index=True)
+        pieces = [raw[a:b] for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True)]
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         known = self.known
-        new = [i for i, key in enumerate(keys) if key not in known]
+        new = [piece for piece in pieces if piece not in known]
         if new:
-            raw = data.tobytes()
-            spans = zip(starts[first[new]].tolist(), stops[first[new]].tolist(), strict=True)
-            found = self.encode([raw[a:b] for a, b in spans])
-            known.update(zip([keys[i] for i in new], found, strict=True))
-        return [known[key] for key in keys], place, bounds
+            known.update(zip(new, self.encode(new), strict=True))
+        return [known[piece] for piece in pieces], place, bounds
 
     def counts(self, texts: list[str]) -> np.ndarray:
         """Tokens of each text, where ``encode`` gives counts; special strings count as one."""

@@ -8,9 +8,7 @@ longer.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
-_BLOCK = 1 << 20  # bytes hashed at once
-_BASE = 0x9E3779B97F4A7C13  # odd, so it has an inverse modulo 2**64
+_BASE = 0x9E3779B97F4A7C13
 
 #: The characters that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 
 class Texts(NamedTuple):
@@ -58,51 +57,39 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@cache
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    ones = np.ones(1, np.uint64)
-    return tuple(
-        np.cumprod(np.concatenate((ones, np.full(_BLOCK, b, dtype=np.uint64)))) for b in (_BASE, inverse)
-    )
-
-
-@cache
-def _byte_values(lower: bool) -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    if lower:
-        values[65:91] = values[97:123]
-    return values
+def _chunks(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Every span's bytes, eight at a time as one number each; the last is filled up with zeros."""
+    at = spread(starts, counts, step=8)
+    words = np.ndarray(len(data) + 1, dtype="<u8", buffer=np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+    left = np.minimum(np.repeat(stops, counts) - at, 8).astype(np.uint64)
+    return words[at] & (np.uint64(2**64 - 1) >> (np.uint64(64) - np.uint64(8) * left))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, lower: bool = False) -> np.ndarray:
     """64-bit hash of every span ``data[start:stop]``; ``lower`` reads A-Z as a-z.
 
-    The spans are in order and don't overlap. Sums of byte values times powers
-    of a base give each span's hash from two prefix sums.
+    Every eight bytes are scrambled with their place in the span before they
+    are added up, so no pattern of bytes cancels out.
     """
-    out = np.zeros(len(starts), dtype=np.uint64)
-    if len(starts) == 0:
-        return out
-    powers, inverses = _powers()
-    values = _byte_values(lower)
-    at = 0
-    while at < len(starts):
-        origin = int(starts[at])
-        end = max(int(np.searchsorted(stops, origin + _BLOCK, side="right")), at)
-        if end == at:  # one span longer than a block
-            raw = data[starts[at] : stops[at]].tobytes()
-            digest = hashlib.blake2b(raw.lower() if lower else raw, digest_size=8).digest()
-            out[at] = int.from_bytes(digest, "little")
-            at += 1
-            continue
-        block = values[data[origin : int(stops[end - 1])]]
-        sums = np.zeros(len(block) + 1, dtype=np.uint64)
-        np.cumsum(block * powers[: len(block)], out=sums[1:])
-        s = starts[at:end] - origin
-        out[at:end] = (sums[stops[at:end] - origin] - sums[s]) * inverses[s]
-        at = end
-    return mix(out)
+    if lower:
+        data = _LOWER[data]
+    counts = (stops - starts + 7) >> 3
+    ends = np.cumsum(counts)
+    place = np.arange(int(counts.sum()), dtype=np.uint64) - np.repeat(ends - counts, counts).astype(np.uint64)
+    mixed = mix(_chunks(data, starts, counts, stops) ^ mix(place * np.uint64(_BASE) + np.uint64(1)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)))
+    return mix((sums[ends] - sums[ends - counts]) ^ (stops - starts).astype(np.uint64) * np.uint64(_BASE))
+
+
+def spans_equal(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, like: np.ndarray) -> bool:
+    """Whether every span has the bytes of the span with the number in ``like``."""
+    lengths = stops - starts
+    if not np.array_equal(lengths, lengths[like]):
+        return False
+    other = np.flatnonzero(like != np.arange(len(like)))
+    counts, like = (lengths[other] + 7) >> 3, like[other]
+    mine = _chunks(data, starts[other], counts, stops[other])
+    return np.array_equal(mine, _chunks(data, starts[like], counts, stops[like]))
 
 
 def word_spans(texts: Texts, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,8 +123,8 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions ``start, start + 1, ...`` of every run, one after the other."""
+def spread(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray:
+    """Positions ``start, start + step, ...`` of every run, one after the other."""
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(total)
+    return np.repeat(starts - before * step, lengths) + np.arange(total) * step

@@ -109,6 +109,16 @@ def test_ngram_join_odd_rows(documents, odd_rows):
     assert 8 not in {r.doc_id for r in kept.collect()} and "bucket" in kept.columns
 
 
+def test_words_of_one_pattern_differ(documents):
+    """Two words, made up, that a polynomial hash can't tell apart."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    two = one.translate(str.maketrans("ab", "ba"))
+    joined = ngram_join.ngram_join(documents([(1, one), (2, two), (3, one)]))
+    assert {r.doc_id: r.component_id for r in joined.collect()} == {1: 1, 2: 2, 3: 1}
+    report = quality.quality_report(documents([(1, f"{one}\n{two}"), (2, f"{one}\n{one}")]))
+    assert {r.doc_id: r.n_dup_lines for r in report.collect()} == {1: 0, 2: 1}
+
+
 def test_exact_duplicates_match_brute_force(documents, odd_rows):
     long = "".join(f"Sentence {i} of a long text. " for i in range(9000))
     rows = [*odd_rows, (20, long), (21, long.replace(" ", "\n")), (22, long + "."), (23, " " + long), (24, "")]

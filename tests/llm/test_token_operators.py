@@ -15,7 +15,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from shoplane.llm import bpe_codec, packing, token_counts, token_output, warc
+from shoplane.llm import bpe, bpe_codec, packing, token_counts, token_ids, token_output, warc
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 
@@ -56,6 +56,52 @@ def test_encoding_equals_the_library(documents, tokenizers_dir, texts, file):
     assert bpe_codec.codec_digests(documents([]), path).count() == 0
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_every_code_point_is_encoded_as_the_library_does(tokenizers_dir, file):
+    path = os.path.join(tokenizers_dir, file)
+    library = Tokenizer.from_file(path)
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}b {c}1" for c in points[i : i + 4000]) for i in range(0, len(points), 4000)]
+    with open(path, encoding="utf-8") as stored:
+        content = stored.read()
+    vocabulary = bpe.load_vocabulary(content)
+    ids, bounds = bpe_codec.encoder(vocabulary).ids(texts)
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert all(ids[a:b].tolist() == e for a, b, e in zip(bounds, bounds[1:], expected, strict=False))
+    assert token_counts.counter(vocabulary).counts(texts).tolist() == list(map(len, expected))
+    if not vocabulary.words_only:
+        fast = token_ids.load_token_ids(content)
+        assert all(fast(text).tolist() == e for text, e in zip(texts, expected, strict=True))
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_words_of_one_pattern_keep_their_own_ids(tokenizers_dir, file):
+    """Two words, made up, that a polynomial hash can't tell apart, also in a very long text."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    two = one.translate(str.maketrans("ab", "ba"))
+    path = os.path.join(tokenizers_dir, file)
+    library = Tokenizer.from_file(path)
+    texts = [f"{one} {two} {one}", f"{one} {two} " + "word " * 50_000]
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    with open(path, encoding="utf-8") as stored:
+        content = stored.read()
+    vocabulary = bpe.load_vocabulary(content)
+    ids, bounds = bpe_codec.encoder(vocabulary).ids(texts)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == expected
+    assert token_counts.counter(vocabulary).counts(texts).tolist() == list(map(len, expected))
+    if not vocabulary.words_only:
+        assert [token_ids.load_token_ids(content)(text).tolist() for text in texts] == expected
+
+
+def test_pieces_with_one_hash_are_told_apart(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(bpe, "span_hashes", lambda data, starts, stops: np.zeros(len(starts), np.uint64))
+    path = os.path.join(tokenizers_dir, FILES[0])
+    with open(path, encoding="utf-8") as stored:
+        table = bpe_codec.encoder(bpe.load_vocabulary(stored.read()))
+    text = "one two two one three"
+    assert table.ids([text])[0].tolist() == Tokenizer.from_file(path).encode(text).ids
+
+
 def test_search_drains_bins():
     draw = random.Random(2)
     for _ in range(30):
