@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm import (
-    bpe_codec, exact_dedup, ngram_join, packing, quality, sharding, token_counts, token_output, toxicity, warc,
+    bpe_codec, exact_dedup, merge_replay, ngram_join, packing, quality, sharding, token_counts, token_output, toxicity,
+    warc,
 )
 
 #: Texts that score this or more count as toxic.
@@ -24,6 +25,7 @@ MODEL_TOKENS = 512
 SHARDS = 16
 BYTE_LEVEL = "byte_bpe_50k.json"
 WORD_LEVEL = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -93,3 +95,8 @@ def token_counts_job(spark: SparkSession, source: str, tokenizers: str | None =
 def archives_job(spark: SparkSession, source: str) -> DataFrame:
     """Every web page's record as read back from the archives that it was written to."""
     return warc.archive_round_trip(_table(spark, source, "pages"))
+
+
+def byte_codec_job(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids under a rank file and of the bytes decoded from them."""
+    return merge_replay.codec_digests(_table(spark, source, "documents"), tokenizer(BYTE_RANKS, tokenizers))
