@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm import (
-    bpe_codec, exact_dedup, merge_replay, ngram_join, packing, quality, sharding, token_counts, token_output, toxicity,
-    warc,
+    bpe_codec, exact_dedup, filter_audit, merge_replay, ngram_join, packing, quality, sharding, token_counts,
+    token_output, toxicity, warc,
 )
 
 #: Texts that score this or more count as toxic.
@@ -100,3 +100,8 @@ def archives_job(spark: SparkSession, source: str) -> DataFrame:
 def byte_codec_job(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids under a rank file and of the bytes decoded from them."""
     return merge_replay.codec_digests(_table(spark, source, "documents"), tokenizer(BYTE_RANKS, tokenizers))
+
+
+def filter_audit_job(spark: SparkSession, source: str) -> DataFrame:
+    """What five filters remove from the corpus in every order, by language."""
+    return filter_audit.audit_filters(_table(spark, source, "documents"), _table(spark, source, "labels"))
