@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm import (
-    bpe_codec, exact_dedup, filter_audit, merge_replay, ngram_join, packing, quality, sharding, token_counts,
-    token_output, toxicity, warc,
+    bpe_codec, exact_dedup, filter_audit, hard_negatives, merge_replay, ngram_join, packing, quality, sharding,
+    token_counts, token_output, toxicity, warc,
 )
 
 #: Texts that score this or more count as toxic.
@@ -105,3 +105,10 @@ def byte_codec_job(spark: SparkSession, source: str, tokenizers: str | None = No
 def filter_audit_job(spark: SparkSession, source: str) -> DataFrame:
     """What five filters remove from the corpus in every order, by language."""
     return filter_audit.audit_filters(_table(spark, source, "documents"), _table(spark, source, "labels"))
+
+
+def hard_negatives_job(spark: SparkSession, source: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh row's label is moved on by one, as noise to withstand."""
+    vec_id, label = F.col("vec_id"), F.col("label")
+    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    return hard_negatives.mine_hard_negatives(_table(spark, source, "embeddings").withColumn("label", noisy), vec_id % 50 == 0)
