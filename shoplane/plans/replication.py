@@ -24,12 +24,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplane.functions import json as J
 from shoplane.functions.images import decoded_columns, decodes, field_values, key_of, replica_form
+from shoplane.operators.intervals import RANGES, merged_ranges, numbers, outside, ranges_of
 from shoplane.operators.keys import first_per_key, min_per_key, smallest
 from shoplane.operators.rules import Rule, failed_rules
 from shoplane.schemas import AUDIT_LOG, SHOP_TABLES, TableSpec
@@ -49,7 +50,8 @@ OUTCOME_SCHEMA = T.StructType([
 ])
 ORDERS_SPEC = SHOP_TABLES["orders"]
 PINNED_SCHEMA = T.StructType(list(AUDIT_LOG.fields) + [T.StructField("row_key", T.LongType())])
-ACK_SCHEMA = T.StructType([T.StructField("change_id", T.LongType())])
+#: Runs whose acknowledgements are read one by one before they are folded into one set.
+FOLD_RUNS = 16
 DECISION_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()), T.StructField("table_name", T.StringType()),
     T.StructField("operation", T.StringType()), T.StructField("row_key", T.LongType()),
@@ -68,7 +70,8 @@ def pending(log_df: DataFrame) -> DataFrame:
 def with_row_key(df: DataFrame) -> DataFrame:
     """Add ``row_key``: the table's key from ``new_data`` (inserts) or ``old_data`` (otherwise)."""
     payload = F.when(F.col("operation") == "INSERT", F.col("new_data")).otherwise(F.col("old_data"))
-    return df.withColumn("row_key", key_of(F.col("table_name"), J.parse(payload)))
+    parsed = df.withColumn("_v", J.parse(payload))
+    return parsed.withColumn("row_key", key_of(F.col("table_name"), F.col("_v"))).drop("_v")
 
 
 def replica_rules(spec: TableSpec) -> list[Rule]:
@@ -146,11 +149,28 @@ class ReplicaStore:
                 rows = read_batches(self.spark, deltas, spec.schema, after=last, before=fresh[-1] + 1)
                 write_batch(rows.drop("seq"), self.path(f"folded/{spec.replica}"), fresh[-1])
 
+    def acknowledge(self, changes: DataFrame, seq: int) -> None:
+        """Record the ids of ``changes`` as processed by run ``seq``.
+
+        Ids are kept as ranges without gaps, so one that commits late below the
+        highest stays pending. After every few runs all ranges become one set:
+        a run reads a bounded number of folders, however many went before.
+        """
+        write_batch(ranges_of(changes, "change_id"), self.path("acks"), seq)
+        folded = max(batch_seqs(self.spark, self.path("folded_acks")), default=0)
+        if seq - folded >= FOLD_RUNS:
+            write_batch(merged_ranges(self.acked_ranges()), self.path("folded_acks"), seq)
+
+    def acked_ranges(self) -> DataFrame:
+        folded = max(batch_seqs(self.spark, self.path("folded_acks")), default=0)
+        whole = read_batches(self.spark, self.path("folded_acks"), RANGES, only=folded)
+        return whole.unionByName(read_batches(self.spark, self.path("acks"), RANGES, after=folded)).drop("seq")
+
     def acked(self) -> DataFrame:
-        return read_batches(self.spark, self.path("acks"), ACK_SCHEMA).drop("seq")
+        return numbers(self.acked_ranges(), "change_id")
 
-    def outcomes(self, before: int | None = None) -> DataFrame:
-        return read_batches(self.spark, self.path("outcomes"), OUTCOME_SCHEMA, before=before)
+    def outcomes(self, before: int | None = None, after: int | None = None) -> DataFrame:
+        return read_batches(self.spark, self.path("outcomes"), OUTCOME_SCHEMA, before=before, after=after)
 
     def next_seq(self) -> int:
         seqs = batch_seqs(self.spark, self.path("acks"))
@@ -159,7 +179,7 @@ class ReplicaStore:
 
 def pending_batch(log_df: DataFrame, store: ReplicaStore, limit: int | None = None) -> DataFrame:
     """Pending records not acknowledged by the store, optionally the ``limit`` smallest ids."""
-    batch = pending(log_df).join(store.acked(), "change_id", "left_anti")
+    batch = outside(pending(log_df), "change_id", store.acked_ranges())
     if limit is not None:
         batch = smallest(batch, "change_id", limit)
     return batch
@@ -173,7 +193,8 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int, since: int
 
     Writes the key decisions of batch ``seq`` to the store before the rule checks.
     With ``since``, all batches from that number on count as one: a key that one of
-    them applied isn't ``already_present`` to a later one.
+    them applied isn't ``already_present`` to a later one, and an insert supersedes
+    those in later ones. Other runs don't count: what one rejected can be corrected by the next.
     """
     spark = batch.sparkSession
     keyed = batch.select("change_id", "table_name", "operation", "old_data", "new_data", *(
@@ -207,15 +228,16 @@ def decide_outcomes(batch: DataFrame, store: ReplicaStore, seq: int, since: int
         replica_keys = batch_keys.limit(0)
     present = batch_keys.join(replica_keys, ["table_name", "row_key"]).withColumn("_present", F.lit(True))
 
-    # Earliest insert per key in earlier batches of this store, within the ranges.
+    # Earliest insert per key in the earlier batches that count as one with this, within the ranges.
     in_range = F.lit(False)
     for name, (lo, hi) in ranges.items():
         in_range = in_range | ((F.col("table_name") == name) & F.col("row_key").between(lo, hi))
+    history = store.outcomes(before=seq if since is not None else 0, after=None if since is None else since - 1)
     earlier = (
-        store.outcomes(before=seq).where((F.col("operation") == "INSERT") & F.col("row_key").isNotNull() & in_range)
+        history.where((F.col("operation") == "INSERT") & F.col("row_key").isNotNull() & in_range)
         .groupBy("table_name", "row_key").agg(
             F.min("change_id").alias("_hist_min"),
-            F.max((F.col("seq") >= F.lit(since)) & (F.col("outcome") == "applied")).alias("_hist_applied"),
+            F.max(F.col("outcome") == "applied").alias("_hist_applied"),
         )
     )
     inserts = keyed.where(is_insert & F.col("row_key").isNotNull())
@@ -296,6 +318,25 @@ def _case_blind_unique(rows: DataFrame, store: ReplicaStore, spec: TableSpec, se
 # ------------------------------------------------------------------ runs
 
 
+#: What a run can do with the changes of the known tables: table, operation, outcome.
+_GROUPS = [
+    (name, operation, outcome) for name in SHOP_TABLES
+    for operation, outcomes in (
+        ("INSERT", ("applied", "already_present", "superseded", "rejected")), ("UPDATE", ("skipped",)), ("DELETE", ("skipped",)),
+    )
+    for outcome in outcomes
+]
+
+
+def _tallies() -> list:
+    """Counts of each group, and of changes of other tables, taken while the outcomes are written."""
+    group = F.struct("table_name", "operation", "outcome")
+    tallies = [
+        F.count_if(group == F.struct(*map(F.lit, names))).alias(str(i)) for i, names in enumerate(_GROUPS)
+    ]
+    return [*tallies, F.count_if(~F.col("table_name").isin(*SHOP_TABLES)).alias("others")]
+
+
 @dataclass
 class ReplicationRun:
     seq: int
@@ -331,13 +372,15 @@ def replicate_once(
     # The pinned batch carries each record's key, so its payloads are parsed for keys once.
     write_batch(with_row_key(batch), batch_path, seq)
     pinned = read_batches(spark, batch_path, PINNED_SCHEMA, only=seq).drop("seq")
-    if pinned.isEmpty():
-        return None
 
-    write_batch(decide_outcomes(pinned, store, seq, since), store.path("outcomes"), seq)
+    counts = Observation()
+    write_batch(decide_outcomes(pinned, store, seq, since).observe(counts, *_tallies()), store.path("outcomes"), seq)
     outcomes = read_batches(spark, store.path("outcomes"), OUTCOME_SCHEMA, only=seq).drop("seq")
 
-    summary = [tuple(r) for r in outcomes.groupBy("table_name", "operation", "outcome").count().collect()]
+    summary = [(*_GROUPS[int(i)], n) for i, n in counts.get.items() if i != "others" and n]
+    if counts.get["others"]:
+        others = outcomes.where(~F.col("table_name").isin(*SHOP_TABLES))
+        summary += [tuple(r) for r in others.groupBy("table_name", "operation", "outcome").count().collect()]
     applied_tables = {r[0] for r in summary if r[2] == "applied"}
     for name in sorted(applied_tables):
         spec = SHOP_TABLES[name]
@@ -354,7 +397,7 @@ def replicate_once(
             log.warning("skipped %d %s changes of %s", count, operation, table_name)
     if fail_after_writes:
         raise RuntimeError("replication stopped before acknowledging")
-    write_batch(pinned.select("change_id"), store.path("acks"), seq)
+    store.acknowledge(pinned, seq)
     return ReplicationRun(seq, outcomes, summary)
 
 
@@ -388,7 +431,8 @@ def catch_up(
     """
     store = ReplicaStore(spark, source, target)
     log_df = ShopData(spark, source).audit_log
-    while (run := replicate_once(spark, log_df, store, limit=batch_size)) is not None:
+    first = store.next_seq()
+    while (run := replicate_once(spark, log_df, store, limit=batch_size, since=first)) is not None:
         log_df = log_df.where(F.col("change_id") > run.outcomes.agg(F.max("change_id")).first()[0])
         if compact_every and run.seq % compact_every == 0:
             store.compact()
@@ -443,7 +487,7 @@ def acknowledge_changes_job(spark: SparkSession, source: str) -> DataFrame:
     store = ReplicaStore(spark, source, run_dir(spark, "acknowledge_changes"))
     log_df = ShopData(spark, source).audit_log
     seq = store.next_seq()
-    write_batch(pending_batch(log_df, store).select("change_id"), store.path("acks"), seq)
+    store.acknowledge(pending_batch(log_df, store), seq)
     return acknowledge(log_df, store.acked())
 
 

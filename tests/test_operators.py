@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from shoplane.functions import json as J
+from shoplane.operators.hierarchy import resolve_tree
+from shoplane.operators.intervals import merged_ranges, numbers, outside, ranges_of
 from shoplane.operators.keys import assign_consecutive_ids, first_per_key, smallest
 from shoplane.operators.rules import Rule, RuleViolation, check, fail_fast, split
 
@@ -89,3 +93,25 @@ def test_only_whole_json_values_are_parsed(spark):
     df = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").withColumn("v", J.parse(F.col("t")))
     found = {r.t: r.a for r in df.select("t", F.when(J.is_object(F.col("v")), F.to_json(J.field(F.col("v"), "a"))).alias("a")).collect()}
     assert found == good | dict.fromkeys(bad)
+
+
+def test_trees_of_any_depth(spark):
+    """A chain of 5,000 nodes, a cycle with a node below it, and a node whose parent is missing."""
+    rows = [(i, i - 1 if i else None) for i in range(5000)] + [(6001, 6002), (6002, 6003), (6003, 6001), (6004, 6001), (7000, 9999)]
+    tree = resolve_tree(spark, spark.createDataFrame(rows, "id long, parent long"), "id", "parent")
+    found = {r.id: (r.root_id, r.depth, r.ends) for r in tree.selectExpr("id", "root_id", "depth", "array(path[0], path[depth - 1]) AS ends").collect()}
+    assert all(found[i] == (0, i + 1, [0, i]) for i in range(5000))
+    assert all(found[i][:2] == (None, None) for i in range(6001, 6005)) and found[7000] == (7000, 1, [7000, 7000])
+
+
+def test_ranges_hold_a_set_of_numbers(spark):
+    draw = random.Random(1)
+    ids = [draw.randrange(-3000, 6000) for _ in range(5000)]
+    table = spark.createDataFrame([(i,) for i in ids], "id long")
+    parts = [ranges_of(table.where(f"pmod(id, 3) = {n}"), "id") for n in range(3)]
+    ranges = merged_ranges(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    assert sorted(r.id for r in numbers(ranges, "id").collect()) == sorted(set(ids))
+    runs = sum(i - 1 not in set(ids) or i % 1024 == 0 for i in set(ids))
+    assert ranges.count() == runs
+    left = outside(spark.range(-3100, 6100), "id", ranges)
+    assert sorted(r.id for r in left.collect()) == sorted(set(range(-3100, 6100)) - set(ids))

@@ -295,3 +295,40 @@ def test_compaction_rewrites_new_deltas_only(spark):
     assert sorted((r.seq, r.user_id) for r in folded.collect()) == [(2, 1), (2, 2), (4, 3), (4, 4)]
     assert not os.path.exists(store.path("folded/rep_orders"))
     assert _users(store) == [1, 2, 3, 4, 9]
+
+
+def test_a_correction_of_a_rejected_row_is_applied(spark):
+    bad = change(1, "users", "INSERT", user_payload(5, "e@example.com", tier="Platinum"))
+    good = change(2, "users", "INSERT", user_payload(5, "e@example.com"))
+    target = tempfile.mkdtemp()
+    first = R.replicate_changes(spark, shop_folder(spark, {"audit_log": [bad]}), target)
+    assert [r.outcome for r in first.collect()] == ["rejected"]
+    second = R.replicate_changes(spark, shop_folder(spark, {"audit_log": [bad, good]}), target)
+    assert [(r.change_id, r.outcome) for r in second.collect()] == [(2, "applied")]
+
+
+def test_acknowledgements_are_folded_and_late_ids_stay_pending(spark, monkeypatch):
+    monkeypatch.setattr(R, "FOLD_RUNS", 3)
+    src = shop_folder(spark)
+    store = R.ReplicaStore(spark, src, tempfile.mkdtemp())
+    for seq in range(1, 8):
+        ids = [i for i in range(seq * 1000, seq * 1000 + 900) if i != 3500]
+        store.acknowledge(spark.createDataFrame([(i,) for i in ids], "change_id long"), seq)
+    assert R.batch_seqs(spark, store.path("folded_acks")) == [3, 6]
+    ranges = store.acked_ranges()
+    assert ranges.count() < 30 and len(ranges.inputFiles()) < 2 * 8 + 1
+    wanted = spark.createDataFrame([(i,) for i in (999, 1000, 3499, 3500, 3501, 7899, 7900)], "change_id long")
+    assert sorted(r.change_id for r in R.outside(wanted, "change_id", ranges).collect()) == [999, 3500, 7900]
+    assert store.acked().count() == 7 * 900 - 1
+
+
+def test_summary_counts_known_and_unknown_tables(spark):
+    src = shop_folder(spark, {"audit_log": [
+        change(1, "users", "INSERT", user_payload(1, "a@example.com")), change(2, "users", "INSERT", user_payload(1, "b@example.com")),
+        change(3, "wishlists", "INSERT", {"wish_id": 1}), change(4, "wishlists", "DELETE", None, {"wish_id": 1}),
+    ]})
+    run = R.replicate_once(spark, R.ShopData(spark, src).audit_log, R.ReplicaStore(spark, src, tempfile.mkdtemp()))
+    assert sorted(run.summary) == [
+        ("users", "INSERT", "applied", 1), ("users", "INSERT", "superseded", 1),
+        ("wishlists", "DELETE", "skipped", 1), ("wishlists", "INSERT", "rejected", 1),
+    ]
