@@ -39,14 +39,16 @@ def average_check(orders: DataFrame, users: DataFrame, extra_keys: tuple = ()) -
         "user_id", *[expr.alias(name) for name, expr in extra_keys], "status", "total_amount"
     )
     joined = known.join(users.select("user_id", "loyalty_status"), "user_id")
-    grouped = joined.groupBy(*names, F.col("status").alias("order_status"), "loyalty_status").agg(
-        F.sum(to_cents(F.col("total_amount"))).alias("_cents"),
+    return with_average_check(joined.groupBy(*names, F.col("status").alias("order_status"), "loyalty_status").agg(
+        F.sum(to_cents(F.col("total_amount"))).alias("cents"), F.count("total_amount").alias("amounts"),
         F.count(F.lit(1)).alias("orders"),
-    )
-    return grouped.select(
-        *names, "order_status", "loyalty_status", "orders",
-        money_mean_6_then_2(F.col("_cents"), F.col("orders")).alias("average_check"),
-    )
+    )).drop("cents", "amounts")
+
+
+def with_average_check(totals: DataFrame) -> DataFrame:
+    """Add the mean of ``amounts`` orders that are worth ``cents`` together, null where no order has an amount."""
+    amounts = F.nullif(F.col("amounts"), F.lit(0))
+    return totals.withColumn("average_check", money_mean_6_then_2(F.col("cents"), amounts))
 
 
 def user_activity(users: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -63,7 +65,10 @@ def user_activity(users: DataFrame, orders: DataFrame, reviews: DataFrame) -> Da
     review_totals = (
         reviews.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("total_reviews"), F.sum("rating").alias("_rating_sum"))
+        .agg(
+            F.count(F.lit(1)).alias("total_reviews"), F.sum("rating").alias("_rating_sum"),
+            F.nullif(F.count("rating"), F.lit(0)).alias("_ratings"),
+        )
     )
     return (
         users.select("user_id", "first_name", "last_name")
@@ -73,7 +78,7 @@ def user_activity(users: DataFrame, orders: DataFrame, reviews: DataFrame) -> Da
             "user_id", "first_name", "last_name", "order_count",
             F.col("total_spent").cast("decimal(20,2)").alias("total_spent"),
             "total_reviews",
-            mean_2dp(F.col("_rating_sum"), F.col("total_reviews")).alias("average_rating"),
+            mean_2dp(F.col("_rating_sum"), F.col("_ratings")).alias("average_rating"),
         )
     )
 
@@ -81,14 +86,15 @@ def user_activity(users: DataFrame, orders: DataFrame, reviews: DataFrame) -> Da
 def products_rating(products: DataFrame, reviews: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per reviewed product whose own category exists, best rated first."""
     per_product = reviews.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("total_reviews"), F.sum("rating").alias("_rating_sum")
+        F.count(F.lit(1)).alias("total_reviews"), F.sum("rating").alias("_rating_sum"),
+        F.nullif(F.count("rating"), F.lit(0)).alias("_ratings"),
     )
     return (
         per_product.join(products.select("product_id", F.col("name").alias("product_name"), "category_id"), "product_id")
         .join(categories.select("category_id", F.col("name").alias("category_name")), "category_id")
         .select(
             "product_id", "product_name", "category_name",
-            mean_2dp(F.col("_rating_sum"), F.col("total_reviews")).alias("average_rating"),
+            mean_2dp(F.col("_rating_sum"), F.col("_ratings")).alias("average_rating"),
             "total_reviews",
         )
     )

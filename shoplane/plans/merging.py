@@ -10,12 +10,15 @@ removals, so every table is joined with small sets of keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplane.functions import json as J
 from shoplane.functions.images import decoded_columns, key_of, replica_form
+from shoplane.operators.diff import changed_ranges
 from shoplane.plans.catalog import capture_snapshot_changes
 from shoplane.plans.replication import pending
 from shoplane.schemas import AUDIT_LOG, FOREIGN_KEYS, SHOP_TABLES, TableSpec
@@ -114,15 +117,23 @@ def merged_tables(spark: SparkSession, source: str, target: str) -> dict[str, Da
     last = max(batch_seqs(spark, f"{target}/acks"), default=None)
     if last is None:
         return {spec.replica: ShopData(spark, source)(spec.replica) for spec in SHOP_TABLES.values()}
+    return _batch_tables(spark, target, last)
+
+
+def _batch_tables(spark: SparkSession, target: str, seq: int) -> dict[str, DataFrame]:
     return {
-        spec.replica: read_batches(spark, f"{target}/tables/{spec.replica}", spec.schema, only=last).drop("seq")
+        spec.replica: read_batches(spark, f"{target}/tables/{spec.replica}", spec.schema, only=seq).drop("seq")
         for spec in SHOP_TABLES.values()
     }
 
 
-def merge_pending_changes(spark: SparkSession, source: str, target: str) -> dict[str, DataFrame]:
+def merge_pending_changes(
+    spark: SparkSession, source: str, target: str, then: Callable[[dict[str, DataFrame], int], None] | None = None
+) -> dict[str, DataFrame]:
     """Merge the changes of both logs that no earlier run on ``target`` read; returns the merged tables by name.
 
+    ``then`` takes these tables and the number of their batch before the changes are acknowledged.
+
     The acknowledgement, written last, makes all seven tables current at once. A
     run that stopped before it is repeated from the same tables with the same
     result. Changes of unknown tables or without a readable key go to ``quarantine``.
@@ -135,9 +146,13 @@ def merge_pending_changes(spark: SparkSession, source: str, target: str) -> dict
     write_batch(changes.select(*KEYED_CHANGES.names), f"{target}/changes", seq)
     pinned = read_batches(spark, f"{target}/changes", KEYED_CHANGES, only=seq).drop("seq")
     if pinned.isEmpty():
+        if then is not None:
+            then(merged_tables(spark, source, target), seq - 1)
         return merged_tables(spark, source, target)
     merge_tables(merged_tables(spark, source, target), pinned, f"{target}/tables", seq)
     write_batch(pinned.where(F.col("row_key").isNull()), f"{target}/quarantine", seq)
+    if then is not None:
+        then(_batch_tables(spark, target, seq), seq)
     write_batch(pinned.select(*READ_CHANGES.names), acks, seq)
     return merged_tables(spark, source, target)
 
@@ -161,7 +176,8 @@ def capture_snapshot_changes_job(spark: SparkSession, source: str) -> DataFrame:
     merged = merge_pending_changes(spark, source, target)
     log = f"{target}/change_log"
     for name, spec in SHOP_TABLES.items():
-        records = capture_snapshot_changes(ShopData(spark, source)(spec.replica), merged[spec.replica], name)
+        old, new = changed_ranges(ShopData(spark, source)(spec.replica), merged[spec.replica], spec.key)
+        records = capture_snapshot_changes(old, new, name)
         records.write.mode("append").parquet(log)
     return spark.read.parquet(log)
 
