@@ -323,10 +323,14 @@ def email_case_collisions_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def infer_payload_schema_job(spark: SparkSession, source: str) -> DataFrame:
-    """Field names and JSON kinds of the captured insert payloads, per logged table."""
-    log = ShopData(spark, source).audit_log.where(F.col("operation") == "INSERT").select(
-        "table_name", J.parse(F.col("new_data")).alias("v")
-    )
+    """Field names and types of the captured insert payloads, per logged table."""
+    return inferred_fields(ShopData(spark, source).audit_log.where(F.col("operation") == "INSERT"))
+
+
+def inferred_fields(inserts: DataFrame) -> DataFrame:
+    """``table_name, field, inferred_type, nullable`` over the objects in ``new_data``."""
+    spark = inserts.sparkSession
+    log = inserts.select("table_name", J.parse(F.col("new_data")).alias("v"))
     payloads = log.groupBy("table_name").agg(F.count(F.when(J.is_object(F.col("v")), 1)).alias("_payloads"))
     fields = spark.sql(
         "SELECT l.table_name, e.key AS field, schema_of_variant(e.value) AS kind "
@@ -356,6 +360,36 @@ def infer_payload_schema_job(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def inferred_inserts(spark: SparkSession, source: str, table_name: str = "orders") -> DataFrame:
+    """The pending inserts of one logged table, with the columns and types that their own payloads show.
+
+    A record is left out where its payload isn't one JSON object and nothing
+    else. A value of another kind than its column's appears as JSON text, which
+    only text columns have. A payload field called ``change_id`` becomes
+    ``payload_change_id``. Only the field names and types reach the driver.
+    """
+    from shoplane.plans.replication import pending
+
+    log = pending(ShopData(spark, source).audit_log).where(
+        (F.col("table_name") == table_name) & (F.col("operation") == "INSERT")
+    )
+    fields = inferred_fields(log).select("field", "inferred_type").orderBy("field").collect()
+    parsed = log.select("change_id", J.parse(F.col("new_data")).alias("_v")).where(J.is_object(F.col("_v")))
+    # Fields are looked up in a map: a path can't hold every name.
+    parsed = parsed.select("change_id", F.try_variant_get("_v", "$", "map<string,variant>").alias("_fields"))
+    columns = []
+    for name, kind in fields:
+        value = F.try_element_at("_fields", F.lit(name))
+        typed = J.as_json_text(value) if kind == "string" else F.try_variant_get(value, "$", kind)
+        columns.append(typed.alias("payload_change_id" if name == "change_id" else name))
+    return parsed.select("change_id", *columns)
+
+
+def read_inferred_inserts_job(spark: SparkSession, source: str) -> DataFrame:
+    """Pending orders as their payloads describe them."""
+    return inferred_inserts(spark, source)
+
+
 # ------------------------------------------------------------------ the same results in SQL (checked with DuckDB)
 
 CHECK_LENGTHS_SQL = """
