@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplane.llm.rows import ROW, numbered
+from shoplane.llm.rows import free_name, numbered
 from shoplane.session import run_dir
 
 #: Blank, tab, line feed, vertical tab, form feed and carriage return don't count.
@@ -88,13 +88,19 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", stored: bool = False
+) -> DataFrame:
     """``docs`` with one row for each group of texts that are equal but for white space; all columns stay.
 
     That is the row with the most code points, then the smallest id. Rows are told apart whatever their ids: of a row
-    that is there twice one stays, and different texts stay also where they share an id or have none.
+    that is there twice one stays, and different texts stay also where they share an id or have none. A null text counts
+    as empty, very long texts are compared whole, and an empty table gives an empty table. ``stored`` says that ``docs``
+    are rows of files as they were written, which saves writing them once more.
     """
-    rows = numbered(docs, run_dir(docs.sparkSession, "exact_dedup_rows"))
-    grouped = _grouped(rows.select(id_col, ROW, text_col), [id_col, ROW], text_col)
-    dropped = grouped.where(F.col(ROW) != F.col("best")[ROW]).select(ROW)
-    return rows.join(dropped, ROW, "left_anti").drop(ROW)
+    row = free_name(docs, "_row")
+    rows = numbered(docs, row, run_dir(docs.sparkSession, "exact_dedup_rows"), stored=stored)
+    plain = rows.select(F.col(id_col).alias("id"), F.col(row).alias("row"), F.col(text_col).alias("text"))
+    grouped = _grouped(plain, ["id", "row"], "text")
+    dropped = grouped.where(F.col("row") != F.col("best")["row"]).select(F.col("row").alias(row))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)

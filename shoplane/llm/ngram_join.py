@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.llm.graph import connected_components
-from shoplane.llm.rows import ROW, numbered
+from shoplane.llm.rows import free_name, numbered
 from shoplane.llm.text import Texts, mix, slices, span_hashes, spread, window_hashes, word_spans
 from shoplane.session import run_dir
 
@@ -331,7 +331,7 @@ def ngram_join(
     smallest id that links lead to. Tokens in ``2**frequent_level`` texts or more are
     indexed in combinations, which changes the work but not the result. Null and empty texts are linked with
     nothing. Repeated rows are in one component; rows without an id take part
-    and get their component's smallest id, or null.
+    and get their component's smallest id, or null. Very long texts are read whole; an empty table gives an empty table.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "ngram_join")
@@ -382,19 +382,24 @@ def _bucket(column: str, buckets: int):
     return ((high % buckets * ((1 << 32) % buckets) + low) % buckets).cast("int")
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", stored: bool = False
+) -> DataFrame:
     """``docs`` with one row, that with the smallest id, for each component of :func:`ngram_join`; all columns stay.
 
     Rows are told apart whatever their ids: of a row that is there twice one stays, and a row without an id stays only
-    where its whole component has none.
+    where its whole component has none. Rows without words all stay, and an empty table gives an empty table. ``stored``
+    says that ``docs`` are rows of files as they were written, which saves writing them once more.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "near_duplicates")
-    rows = numbered(docs, f"{folder}/rows")
-    joined = ngram_join(rows, id_col=ROW, text_col=text_col).select(ROW, "component_id")
-    joined.join(rows.select(ROW, F.col(id_col).alias("id")), ROW).write.parquet(f"{folder}/components")
+    row = free_name(docs, "_row")
+    rows = numbered(docs, row, f"{folder}/rows", stored=stored)
+    plain = rows.select(F.col(id_col).alias("id"), F.col(row).alias("row"), F.col(text_col).alias("text"))
+    joined = ngram_join(plain, id_col="row", text_col="text").select("row", "component_id")
+    joined.join(plain.select("id", "row"), "row").write.parquet(f"{folder}/components")
     members = spark.read.parquet(f"{folder}/components")
-    least = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", ROW))
-    kept = members.groupBy("component_id").agg(least[ROW].alias(ROW))
-    dropped = members.join(kept, ROW, "left_anti").select(ROW)
-    return rows.join(dropped, ROW, "left_anti").drop(ROW)
+    least = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
+    kept = members.groupBy("component_id").agg(least["row"].alias("row"))
+    dropped = members.join(kept, "row", "left_anti").select(F.col("row").alias(row))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)

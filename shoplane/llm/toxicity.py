@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -21,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from shoplane.llm.rows import free_name
 from shoplane.llm.text import Texts, owners, slices, word_spans
 from shoplane.session import run_dir
 
-#: Labelled documents that a model is fitted on, at most: one part finds stems, the other fits trees and calibration.
+#: Labelled documents that a model is fitted on, at most.
 TRAINING_ROWS = 16_000
 #: A learned stem is in this many toxic documents at least, and this share of the documents that have it are toxic.
 STEM_DOCUMENTS, STEM_PRECISION = 4, 0.9
@@ -167,31 +167,42 @@ def features(texts: Texts, stems: dict[int, np.ndarray]) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def _learn_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stems (``size``, ``stem``) that toxic documents use and others don't, from columns ``text`` and ``toxic``."""
-    batches = list(batches)  # the bounded sample
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    found = {size: [[], []] for size in STEM_BYTES}
-    for toxic in (0, 1):
-        part = table.filter(pc.equal(table.column("toxic"), toxic)).column("text")
-        for chunk in part.chunks:
-            for texts in slices(chunk):
-                keys, bounds, _ = word_keys(texts)
-                for size in STEM_BYTES:
-                    own = _stem(keys, size)
-                    found[size][toxic] += [np.unique(own[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-    rows = []
-    for size, (clean, toxic) in found.items():
-        stems, count = np.unique(np.concatenate([*toxic, np.zeros(0, np.uint64)]), return_counts=True)
-        stems, count = stems[count >= STEM_DOCUMENTS], count[count >= STEM_DOCUMENTS]
-        others = np.concatenate([*clean, np.zeros(0, np.uint64)])
-        others = np.bincount(np.searchsorted(stems, others[np.isin(others, stems)]), minlength=len(stems))
-        keep = (count >= STEM_PRECISION * (count + others)) & (stems > 0)
-        rows += [(size, int(x)) for x in stems[keep].view(np.int64)]
-    columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.int64()))]
-    yield pa.RecordBatch.from_arrays(columns, names=["size", "stem"])
+def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents (``n``) by ``size``, ``stem``, ``half`` and ``toxic``, from columns ``text``, ``half`` and ``toxic``."""
+    for batch in batches:
+        kinds = 2 * batch.column(1).to_numpy().astype(np.int64) + batch.column(2).to_numpy()
+        for texts in slices(batch.column(0)):
+            keys, bounds, _ = word_keys(texts)
+            text = owners(bounds)
+            for size in STEM_BYTES:
+                own = _stem(keys, size)
+                pairs = np.unique(np.column_stack((own.view(np.int64), text)), axis=0)
+                found, n = np.unique(
+                    np.column_stack((pairs[:, 0], kinds[texts.first : texts.last][pairs[:, 1]])), axis=0, return_counts=True
+                )
+                columns = (np.full(len(n), size), found[:, 0], found[:, 1] // 2, found[:, 1] % 2, n)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["size", "stem", "half", "toxic", "n"])
+
+
+def _find_stems(sample: DataFrame) -> list[dict[int, np.ndarray]]:
+    """Stems that toxic documents use and others don't: as the first half tells, as the second does, and as both do."""
+    counts = sample.select("text", "half", "toxic").mapInArrow(
+        _count_stems, "size long, stem long, half long, toxic long, n long"
+    ).where("stem <> 0")
+    halves = {"first": F.col("half") == 0, "second": F.col("half") == 1, "both": F.lit(True)}
+    sums = counts.groupBy("size", "stem").agg(*[
+        F.sum(F.when(part & (F.col("toxic") >= least), F.col("n")).otherwise(0)).alias(f"{name}_{what}")
+        for name, part in halves.items() for what, least in (("toxic", 1), ("all", 0))
+    ])
+    telling = [
+        ((F.col(f"{name}_toxic") >= STEM_DOCUMENTS) & (F.col(f"{name}_toxic") >= STEM_PRECISION * F.col(f"{name}_all"))).alias(name)
+        for name in halves
+    ]
+    rows = sums.select("size", "stem", *telling).where("first or second or both").collect()  # the sample is bounded
+    return [
+        {size: np.array(sorted(r.stem for r in rows if r["size"] == size and r[name]), dtype=np.int64).view(np.uint64) for size in STEM_BYTES}
+        for name in halves
+    ]
 
 
 class ToxicityModel(NamedTuple):
@@ -203,13 +214,17 @@ class ToxicityModel(NamedTuple):
 
     def score(self, docs: DataFrame, *, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """``docs`` with ``score_col``, from 0 to 1; every row and column stays."""
-        work = score_col + "_features"
+        work, chance = free_name(docs, f"{score_col}_features"), free_name(docs, f"{score_col}_chance")
         with_features = _add_features(docs, self.stems, text_col, work)
-        raw = self.trees.setFeaturesCol(work).setPredictionCol("").setProbabilityCol(work + "_p").setRawPredictionCol("")
-        scored = raw.transform(with_features.withColumn(work, array_to_vector(work)))
-        scored = scored.withColumn(work, vector_to_array(work + "_p")[1])
-        scored = self.calibration.setFeaturesCol(work).setPredictionCol(score_col).transform(scored)
-        return scored.withColumn(score_col, F.greatest(F.lit(0.0), F.least(F.lit(1.0), score_col))).drop(work, work + "_p")
+        scored = _chances(self.trees, with_features.withColumn(work, array_to_vector(work)), work, chance).drop(work)
+        scored = self.calibration.setFeaturesCol(chance).setPredictionCol(score_col).transform(scored)
+        return scored.withColumn(score_col, F.greatest(F.lit(0.0), F.least(F.lit(1.0), score_col))).drop(chance)
+
+
+def _chances(trees: GBTClassificationModel, rows: DataFrame, features_col: str, out_col: str) -> DataFrame:
+    """``rows`` with what the trees say, before calibration."""
+    trees = trees.setFeaturesCol(features_col).setPredictionCol("").setProbabilityCol(out_col).setRawPredictionCol("")
+    return trees.transform(rows).withColumn(out_col, vector_to_array(out_col)[1])
 
 
 def _add_features(docs: DataFrame, stems: dict[int, np.ndarray], text_col: str, out_col: str) -> DataFrame:
@@ -232,32 +247,38 @@ def _add_features(docs: DataFrame, stems: dict[int, np.ndarray], text_col: str,
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, rows: int = TRAINING_ROWS, id_col: str = "doc_id") -> ToxicityModel | None:
     """Fit on at most ``rows`` documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
 
-    Rows are picked by a hash of their id. Half of them find stems, the others
-    fit trees and calibration, so the trees see stems as strong as they are on
-    unseen text. ``None`` where the labels lack either kind.
+    Rows are picked by a hash of their id and fall into halves. Each half's
+    features count the stems that the other half tells, so the trees see stems
+    as strong as they are on unseen text, and scores are calibrated on what
+    trees of the other half say. ``None`` where either half lacks either kind.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "toxicity")
     picked = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     picked = picked.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(rows)
-    docs.select(F.col(id_col).alias("doc_id"), F.col("text")).join(picked, "doc_id").write.parquet(folder)
+    # At most ``rows`` short rows; texts stay where they are until they are picked.
+    docs.select(F.col(id_col).alias("doc_id"), F.col("text")).join(F.broadcast(picked), "doc_id").select(
+        "text", F.col("toxic").cast("long").alias("toxic"), F.pmod(F.shiftright("draw", 8), F.lit(2)).cast("long").alias("half")
+    ).write.parquet(folder)
     sample = spark.read.parquet(folder)
-    half = F.pmod(F.shiftright("draw", 8), F.lit(2)) == 0
-    learned = sample.where(half).select("text", "toxic").coalesce(1).mapInArrow(_learn_stems, "size int, stem long")
-    stems = {size: np.zeros(0, np.uint64) for size in STEM_BYTES}
-    for size, found in learned.groupBy("size").agg(F.collect_list("stem")).collect():
-        stems[size] = np.array(sorted(found), dtype=np.int64).view(np.uint64)
-    rest = _add_features(sample.where(~half).select("text", "toxic"), stems, "text", "features")
-    rest = rest.select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("label"))
-    rest.write.parquet(f"{folder}-features")
-    rest = spark.read.parquet(f"{folder}-features").coalesce(4).cache()
-    if rest.select("label").distinct().count() < 2:
+    first, second, both = _find_stems(sample)
+    parts = [_add_features(sample.where(F.col("half") == half), stems, "text", "found") for half, stems in ((0, second), (1, first))]
+    parts[0].unionByName(parts[1]).select(
+        "half", array_to_vector("found").alias("features"), F.col("toxic").cast("double").alias("label")
+    ).write.parquet(f"{folder}-features")
+    stored = spark.read.parquet(f"{folder}-features").coalesce(4).cache()
+    if stored.select("half", "label").distinct().count() < 4:
+        stored.unpersist()
         return None
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7, cacheNodeIds=False).fit(rest)
-    scored = trees.transform(rest).select("label", vector_to_array("probability")[1].alias("features"))
-    calibration = IsotonicRegression().fit(scored)
-    rest.unpersist()
-    return ToxicityModel(stems, trees, calibration)
+    fitted = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7, cacheNodeIds=False)
+    unseen = [
+        _chances(fitted.fit(stored.where(F.col("half") != half)), stored.where(F.col("half") == half), "features", "chance")
+        for half in (0, 1)
+    ]
+    calibration = IsotonicRegression(featuresCol="chance").fit(unseen[0].unionByName(unseen[1]).select("label", "chance"))
+    trees = fitted.fit(stored)
+    stored.unpersist()
+    return ToxicityModel(both, trees, calibration)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -271,7 +292,9 @@ def score_documents(
     """``docs`` with a toxicity ``score_col`` from 0 to 1, learned from the labels of rows that aren't held out.
 
     Null and empty texts are scored like any text without words. Without toxic
-    and other labels to learn from, every score is 0. All rows and columns stay.
+    and other labels to learn from, every score is 0. All rows and columns stay;
+    repeated rows score alike, very long texts are read whole, and an empty table
+    gives an empty table.
     """
     model = fit_toxicity(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), labels.where(~held_out(F.col("doc_id")))

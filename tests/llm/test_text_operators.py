@@ -157,15 +157,16 @@ def test_copies_are_dropped_row_by_row(documents, drop):
 def _quality(text: str | None) -> tuple:
     text = text or ""
     words = WORD.findall(text)
-    seen, copies = set(), 0
+    seen, copies, again = set(), 0, 0
     for line in text.split("\n"):
         if WORD.search(line):
             copies += line in seen
+            again += (line in seen) * sum(map(len, WORD.findall(line)))
             seen.add(line)
     windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
     inside = {j for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for j in (i, i + 1, i + 2)}
     failed = len(words) < 50 or 100 * len(inside) > 50 * len(words)
-    chars, worst = sum(map(len, words)), 0.0
+    chars, worst, few = sum(map(len, words)), 0.0, True
     for width in quality.NGRAM_LIMITS:
         found, repeated = set(), set()
         for i in range(len(words) - width + 1):
@@ -173,8 +174,11 @@ def _quality(text: str | None) -> tuple:
             if gram in found:
                 repeated |= set(range(i, i + width))
             found.add(gram)
-        worst = max(worst, sum(len(words[j]) for j in repeated) / max(chars, 1))
-    return len(words), chars, sum(c in "#*$%&|<>" for c in text), copies, len(inside), failed, round(worst, 9)
+        share = sum(len(words[j]) for j in repeated) / max(chars, 1)
+        worst, few = max(worst, share), few and share <= quality.NGRAM_LIMITS[width]
+    line_share = again / max(chars, 1)
+    kept = not failed and few and line_share <= quality.LINE_LIMIT
+    return len(words), chars, sum(c in "#*$%&|<>" for c in text), copies, len(inside), failed, round(worst, 9), round(line_share, 9), kept
 
 
 def test_quality_counts_match_brute_force(documents, odd_rows):
@@ -183,7 +187,8 @@ def test_quality_counts_match_brute_force(documents, odd_rows):
     rows = odd_rows + [(100 + i, "".join(draw.choices(parts, k=draw.randrange(90)))) for i in range(400)]
     report = quality.quality_report(documents(rows)).collect()
     found = Counter(
-        (r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, round(r.repeat_share, 9))
+        (r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, round(r.repeat_share, 9),
+         round(r.line_share, 9), r.kept)
         for r in report
     )
     assert found == Counter((doc_id, *_quality(text)) for doc_id, text in rows)
