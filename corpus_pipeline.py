@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm import exact_dedup, ngram_join, packing, quality, queries, toxicity
+from shoplane.llm.rows import free_name
 from shoplane.session import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that score below the toxic threshold."""
     labels = spark.read.parquet(f"{source.rstrip('/')}/labels.parquet")
-    scored = toxicity.score_documents(docs, labels, score_col="_toxicity")
-    return scored.where(F.col("_toxicity") < queries.TOXIC_SCORE).drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    scored = toxicity.score_documents(docs, labels, score_col=score)
+    return scored.where(F.col(score) < queries.TOXIC_SCORE).select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -28,12 +30,12 @@ def drop_poor(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """One document of every group of equal texts."""
-    return exact_dedup.drop_exact_duplicates(docs)
+    return exact_dedup.drop_exact_duplicates(docs, stored=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """One document of every component of near duplicates."""
-    return ngram_join.drop_near_duplicates(docs)
+    return ngram_join.drop_near_duplicates(docs, stored=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
