@@ -97,16 +97,26 @@ class TopicConsumer:
     def outcomes(self, before: int | None = None) -> DataFrame:
         return read_batches(self.spark, self.path("outcomes"), OUTCOMES, before=before).drop("seq")
 
+    def retried_reviews(self, before: int | None = None) -> DataFrame:
+        """Reviews that were rejected at first and inserted by a later retry."""
+        return read_batches(self.spark, self.path("retried_reviews"), REVIEW_ROWS, before=before).drop("seq")
+
     def quarantine(self) -> DataFrame:
-        return read_batches(self.spark, self.path("quarantine"), QUARANTINE).drop("seq")
+        """Rejected messages, without the reviews that a retry has inserted since."""
+        rejected = read_batches(self.spark, self.path("quarantine"), QUARANTINE).drop("seq")
+        inserted = self.retried_reviews().select(
+            F.lit(REVIEW_TOPIC).alias("topic"), F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset")
+        )
+        return rejected.join(inserted, MESSAGE_KEY, "left_anti").select(*QUARANTINE.names)
 
     def users_table(self, before: int | None = None) -> DataFrame:
         base = read_table(self.spark, self.base, "rep_users")
         return base.unionByName(self.new_users(before).select(*USERS.columns))
 
-    def reviews_table(self, before: int | None = None) -> DataFrame:
+    def reviews_table(self, before: int | None = None, before_retry: int | None = None) -> DataFrame:
         base = read_table(self.spark, self.base, "rep_reviews")
-        return base.unionByName(self.new_reviews(before).select(*REVIEWS.columns))
+        added = self.new_reviews(before).unionByName(self.retried_reviews(before_retry))
+        return base.unionByName(added.select(*REVIEWS.columns))
 
     # batch ---------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
