@@ -84,11 +84,6 @@ def as_integer(value: Column) -> Column:
     )
 
 
-def is_integer(value: Column) -> Column:
-    """True when the field holds an integer (JSON integer or digit string) that fits a bigint."""
-    return as_integer(value).isNotNull()
-
-
 def timestamp_text(text: Column) -> Column:
     """Parse payload timestamp text of the accepted form to ``timestamp_ntz``; else null."""
     return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))

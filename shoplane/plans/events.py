@@ -25,7 +25,9 @@ from shoplane.schemas import (
     EVENT_FIELDS, REVIEW_EVENT_FIELDS, REVIEW_TOPIC, SOURCE_TIERS, TOPIC_HANDLERS,
     USER_EVENT_FIELDS, USER_EVENT_LENGTHS, USER_TOPIC,
 )
+from shoplane.session import run_dir
 from shoplane.sources.tables import ShopData
+from shoplane.sources.topics import publish_messages
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -298,11 +300,9 @@ def encode_review_events(reviews: DataFrame) -> DataFrame:
 
 
 def encode_review_events_job(spark: SparkSession, source: str) -> DataFrame:
-    """Publish the stored reviews to a message folder (one file set per topic) and return them."""
-    from shoplane.session import run_dir
-
+    """Publish the stored reviews to a message folder and return them."""
     out = f"{run_dir(spark, 'encode_review_events')}/messages"
-    encode_review_events(ShopData(spark, source).reviews).write.partitionBy("topic").parquet(out)
+    publish_messages(encode_review_events(ShopData(spark, source).reviews), folder=out)
     return spark.read.parquet(out).select("review_id", "topic", "value")
 
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +83,7 @@ class TopicConsumer:
         self.target = target
         self.reviews_see_new_users = reviews_see_new_users
         self.review_hooks = review_hooks
+        self._last_ids: dict[str, tuple[int, int]] = {}  # key column: batch, highest id after it
 
     # tables --------------------------------------------------------------
     def path(self, part: str) -> str:
@@ -118,6 +119,28 @@ class TopicConsumer:
         added = self.new_reviews(before).unionByName(self.retried_reviews(before_retry))
         return base.unionByName(added.select(*REVIEWS.columns))
 
+    # ids -----------------------------------------------------------------
+    def forget_ids(self) -> None:
+        """Look the highest stored ids up again with the next batch."""
+        self._last_ids.clear()
+
+    def _write_numbered(self, rows: DataFrame, part: str, key: str, seq: int, stored: DataFrame) -> None:
+        """Write ``rows`` as batch ``seq`` of ``part`` with ids in ``key`` above all ``stored`` ones.
+
+        Only the first batch of a run, or a repeated one, looks for the highest stored id.
+        """
+        last, highest = self._last_ids.get(key, (seq, 0))
+        if last >= seq:
+            highest = int(stored.agg(F.max(key)).first()[0] or 0)
+        numbered = assign_consecutive_ids(rows, EVENT_ORDER, highest, key)
+        columns = (USERS if part == "users" else REVIEWS).columns
+        out = numbered.select(
+            *columns, F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "broker_time"
+        )
+        counts = Observation()
+        write_batch(out.observe(counts, F.count(F.lit(1)).alias("rows")), self.path(part), seq)
+        self._last_ids[key] = (seq, highest + counts.get["rows"])
+
     # batch ---------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         seq = int(batch_id) + 1
@@ -160,13 +183,7 @@ class TopicConsumer:
         taken = valid.select("email").distinct().join(stored.select("email"), "email").distinct()
         fresh = valid.join(taken, "email", "left_anti")
         winners = first_per_key(fresh, ["email"], EVENT_ORDER)
-        start = stored.agg(F.max("user_id")).first()[0] or 0
-        numbered = assign_consecutive_ids(winners, EVENT_ORDER, int(start), "user_id")
-        rows = numbered.select(
-            *USERS.columns, F.col("partition").alias("source_partition"),
-            F.col("offset").alias("source_offset"), "broker_time",
-        )
-        write_batch(rows, self.path("users"), seq)
+        self._write_numbered(winners, "users", "user_id", seq, stored)
         inserted = read_batches(self.spark, self.path("users"), USER_ROWS, only=seq).select(
             F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
             F.col("user_id").alias("inserted_key"),
@@ -189,13 +206,7 @@ class TopicConsumer:
         checked = validate_reviews(msgs.where(F.col("topic") == REVIEW_TOPIC), users, products).persist()
         self._held.append(checked)
         valid = checked.where(F.size("reasons") == 0)
-        start = self.reviews_table(before=seq).agg(F.max("review_id")).first()[0] or 0
-        numbered = assign_consecutive_ids(valid, EVENT_ORDER, int(start), "review_id")
-        rows = numbered.select(
-            *REVIEWS.columns, F.col("partition").alias("source_partition"),
-            F.col("offset").alias("source_offset"), "broker_time",
-        )
-        write_batch(rows, self.path("reviews"), seq)
+        self._write_numbered(valid, "reviews", "review_id", seq, self.reviews_table(before=seq))
         inserted = read_batches(self.spark, self.path("reviews"), REVIEW_ROWS, only=seq).select(
             F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
             F.col("review_id").alias("inserted_key"),
@@ -217,6 +228,7 @@ def run_consumer(
     available_now: bool = True,
 ):
     """Start the consumer over ``stream``; with ``available_now`` wait until it has read everything."""
+    consumer.forget_ids()
     if topics is not None:
         stream = stream.where(F.col("topic").isin(*topics))
     writer = stream.writeStream.foreachBatch(consumer.process_batch).option(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplane.functions.columns import mean_2dp, truncate_ntz
+from shoplane.operators.keyed_state import current_rows, write_touched, write_whole
 from shoplane.operators.keys import first_per_key
 from shoplane.plans import events, marts, replication
 from shoplane.plans.events import MESSAGE_KEY
@@ -112,18 +113,19 @@ def _reviews_per(key: str, reviews: DataFrame) -> DataFrame:
 def streaming_product_ratings_job(spark: SparkSession, source: str) -> DataFrame:
     """Running review count and mean rating per product from accepted review events.
 
-    Each micro-batch writes the result table anew: the version of the batch
-    before it plus its own reviews. A replayed batch replaces its version, so
-    nothing counts twice, and a batch costs the same however many came before.
+    Each micro-batch writes new totals of the products that it has reviews of. A
+    replayed batch replaces its own rows, so nothing counts twice, and a batch
+    costs the same however many came before.
     """
     target = run_dir(spark, "streaming_product_ratings")
     folder = f"{target}/ratings"
 
     def add(spark: SparkSession, inserted: DataFrame, seq: int) -> None:
-        earlier = max((s for s in batch_seqs(spark, folder) if s < seq), default=0)
-        known = read_batches(spark, folder, RATINGS, only=earlier).select("product_id", "n", "s")
-        totals = known.unionByName(_reviews_per("product_id", inserted)).groupBy("product_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-        write_batch(totals.withColumn("average_rating", mean_2dp(F.col("s"), F.col("n"))), folder, seq)
+        fresh = _reviews_per("product_id", inserted)
+        known = current_rows(spark, folder, RATINGS, "product_id", before=seq, among=fresh).select("product_id", "n", "s")
+        totals = known.unionByName(fresh).groupBy("product_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        totals = totals.withColumn("average_rating", mean_2dp(F.col("s"), F.col("n")))
+        write_touched(totals, folder, RATINGS, "product_id", seq)
 
     _review_consumer_at(spark, source, target, (add,))
     return read_product_ratings(spark, folder)
@@ -131,8 +133,7 @@ def streaming_product_ratings_job(spark: SparkSession, source: str) -> DataFrame
 
 def read_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of the running ratings at ``folder``."""
-    latest = max(batch_seqs(spark, folder), default=0)
-    return read_batches(spark, folder, RATINGS, only=latest).select(
+    return current_rows(spark, folder, RATINGS, "product_id").select(
         "product_id", F.col("n").alias("event_reviews"), "average_rating"
     )
 
@@ -148,20 +149,18 @@ def streaming_user_activity_job(spark: SparkSession, source: str) -> DataFrame:
     """The user activity mart kept current as review events arrive.
 
     Stored orders and reviews are aggregated once, into the totals of every user
-    with an order. Each micro-batch writes the next version of these totals: the
-    one before it plus the batch's own reviews. A replayed batch replaces its
-    version, so nothing counts twice, and facts are never read again.
+    with an order. Each micro-batch writes new totals of the users whose reviews it
+    has. A replayed batch replaces its own rows, so nothing counts twice, and facts
+    are never read again.
     """
     folder = run_dir(spark, "streaming_user_activity")
     totals = f"{folder}/user_totals"
-    write_batch(_stored_user_totals(ShopData(spark, source)), totals, 0)
+    write_whole(_stored_user_totals(ShopData(spark, source)), totals, 0)
 
     def add(spark: SparkSession, inserted: DataFrame, seq: int) -> None:
-        earlier = max(s for s in batch_seqs(spark, totals) if s < seq)
         fresh = _reviews_per("user_id", inserted).select("user_id", F.col("n").alias("_n"), F.col("s").alias("_s"))
-        known = read_batches(spark, totals, USER_TOTALS, only=earlier).drop("seq").join(fresh, "user_id", "left")
-        added = {c: F.col(c) + F.coalesce(f"_{c}", F.lit(0)) for c in ("n", "s")}
-        write_batch(known.withColumns(added).drop("_n", "_s"), totals, seq)
+        known = current_rows(spark, totals, USER_TOTALS, "user_id", before=seq, among=fresh).join(fresh, "user_id")
+        write_touched(known.withColumns({c: F.col(c) + F.col(f"_{c}") for c in ("n", "s")}), totals, USER_TOTALS, "user_id", seq)
 
     _review_consumer_at(spark, source, folder, (add,))
     return read_user_activity(spark, totals)
@@ -181,7 +180,7 @@ def _stored_user_totals(data: ShopData) -> DataFrame:
 
 def read_user_activity(spark: SparkSession, totals: str) -> DataFrame:
     """The mart from the current version of the user totals: users with an order and a review."""
-    return read_batches(spark, totals, USER_TOTALS, only=max(batch_seqs(spark, totals))).where("n > 0").select(
+    return current_rows(spark, totals, USER_TOTALS, "user_id").where("n > 0").select(
         "user_id", "first_name", "last_name", "order_count", "total_spent",
         F.col("n").alias("total_reviews"), mean_2dp(F.col("s"), F.col("n")).alias("average_rating"),
     )

@@ -127,6 +127,20 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert restarted.outcomes().count() == 4
 
 
+def test_ids_continue_without_reading_the_tables_again(spark, monkeypatch):
+    consumer = TopicConsumer(spark, shop_folder(spark, {"rep_users": [STORED_USER], "rep_products": [PRODUCT]}), tempfile.mkdtemp())
+    batches = [
+        spark.createDataFrame([message(2 * n + i, REVIEW_TOPIC, _review(text=str(n))) for i in range(2)], TOPIC_MESSAGES) for n in range(3)
+    ]
+    consumer.process_batch(batches[0], 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(consumer, "reviews_table", lambda **_: None)
+        consumer.process_batch(batches[1], 1)
+    consumer.process_batch(batches[1], 1)
+    consumer.process_batch(batches[2], 2)
+    assert sorted((r.source_offset, r.review_id) for r in consumer.new_reviews().collect()) == [(n, n + 1) for n in range(6)]
+
+
 def test_batch_reports_match_sql(spark, sf001):
     from oracle import assert_same
 

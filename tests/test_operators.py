@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 import random
+import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplane.functions import json as J
+from shoplane.operators import keyed_state
 from shoplane.operators.hierarchy import resolve_tree
 from shoplane.operators.intervals import merged_ranges, numbers, outside, ranges_of
 from shoplane.operators.keys import assign_consecutive_ids, first_per_key, smallest
 from shoplane.operators.rules import Rule, RuleViolation, check, fail_fast, split
+from shoplane.sources.sinks import batch_seqs
 
 
 def test_first_per_key_with_a_hot_key(spark):
@@ -115,3 +119,25 @@ def test_ranges_hold_a_set_of_numbers(spark):
     assert ranges.count() == runs
     left = outside(spark.range(-3100, 6100), "id", ranges)
     assert sorted(r.id for r in left.collect()) == sorted(set(range(-3100, 6100)) - set(ids))
+
+
+def test_keyed_state_writes_touched_rows_and_folds(spark, monkeypatch):
+    monkeypatch.setattr(keyed_state, "FOLD_BATCHES", 2)
+    folder, schema = tempfile.mkdtemp(), T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+
+    def write(rows, seq):
+        keyed_state.write_touched(spark.createDataFrame(rows, schema), folder, schema, "k", seq)
+
+    def read(**options):
+        return {tuple(r) for r in keyed_state.current_rows(spark, folder, schema, "k", **options).collect()}
+
+    assert read() == set()
+    keyed_state.write_whole(spark.createDataFrame([(1, 10), (2, 20)], schema), folder, 0)
+    write([(2, 21), (3, 30)], 1)
+    assert read() == {(1, 10), (2, 21), (3, 30)} and batch_seqs(spark, f"{folder}/whole") == [0]
+    write([(1, 11)], 2)
+    assert batch_seqs(spark, f"{folder}/whole") == [0, 2]
+    write([(3, 31)], 3)
+    assert read() == {(1, 11), (2, 21), (3, 31)} and read(before=2) == {(1, 10), (2, 21), (3, 30)}
+    write([(1, 12)], 2)  # a repeated batch replaces its rows, folded ones too
+    assert read(among=spark.createDataFrame([(1, 0), (9, 0)], schema)) == {(1, 12)}
