@@ -95,3 +95,10 @@ def assign_consecutive_ids(
         .withColumn(column, (start_col + F.col("_before") + F.col("_pos") + 1).cast("long"))
         .drop("_part", "_pos", "_before")
     )
+
+
+def every_nth(df: DataFrame, column: str, n: int) -> list[int]:
+    """The distinct values of ``column`` at places 1, ``n`` + 1, 2 ``n`` + 1, ... of its order."""
+    numbered = assign_consecutive_ids(df.select(column).where(F.col(column).isNotNull()), [column], 0, "_place")
+    firsts = numbered.where((F.col("_place") - 1) % n == 0).select(column).distinct()
+    return sorted(row[0] for row in firsts.collect())

@@ -22,6 +22,7 @@ a run sees is the base snapshot folder plus the delta partitions it wrote.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 from shoplane.functions import json as J
 from shoplane.functions.images import decoded_columns, decodes, field_values, key_of, replica_form
 from shoplane.operators.intervals import RANGES, merged_ranges, numbers, outside, ranges_of
-from shoplane.operators.keys import first_per_key, min_per_key, smallest
+from shoplane.operators.keys import every_nth, first_per_key, min_per_key, smallest
 from shoplane.operators.rules import Rule, failed_rules
 from shoplane.schemas import AUDIT_LOG, SHOP_TABLES, TableSpec
 from shoplane.session import run_dir
@@ -373,31 +374,44 @@ def replicate_once(
     write_batch(with_row_key(batch), batch_path, seq)
     pinned = read_batches(spark, batch_path, PINNED_SCHEMA, only=seq).drop("seq")
 
+    return apply_outcomes(store, decide_outcomes(pinned, store, seq, since), seq, fail_after_writes=fail_after_writes)
+
+
+def apply_outcomes(
+    store: ReplicaStore, decided: DataFrame, seq: int, *, fail_after_writes: bool = False
+) -> ReplicationRun:
+    """Write the ``decided`` changes as batch ``seq`` of the store, then acknowledge them."""
+    spark = store.spark
     counts = Observation()
-    write_batch(decide_outcomes(pinned, store, seq, since).observe(counts, *_tallies()), store.path("outcomes"), seq)
+    write_batch(decided.observe(counts, *_tallies()), store.path("outcomes"), seq)
     outcomes = read_batches(spark, store.path("outcomes"), OUTCOME_SCHEMA, only=seq).drop("seq")
 
     summary = [(*_GROUPS[int(i)], n) for i, n in counts.get.items() if i != "others" and n]
     if counts.get["others"]:
         others = outcomes.where(~F.col("table_name").isin(*SHOP_TABLES))
         summary += [tuple(r) for r in others.groupBy("table_name", "operation", "outcome").count().collect()]
-    applied_tables = {r[0] for r in summary if r[2] == "applied"}
-    for name in sorted(applied_tables):
+
+    def write_applied(name: str) -> None:
         spec = SHOP_TABLES[name]
         rows = outcomes.where((F.col("table_name") == name) & (F.col("outcome") == "applied"))
         rows = rows.select(J.parse(F.col("new_data")).alias("_v"))
         rows = rows.select(*decoded_columns(F.col("_v"), spec)).select(*replica_form(spec))
         write_batch(rows, store.path(f"replica/{spec.replica}"), seq)
-    write_batch(
-        outcomes.where(F.col("outcome") == "rejected").select("change_id", "table_name", "row_key", "reasons", "new_data"),
-        store.path("quarantine"), seq,
-    )
+
+    # These small writes don't depend on each other, so none waits for the last task of another.
+    with ThreadPoolExecutor(len(SHOP_TABLES)) as pool:
+        written = pool.map(write_applied, sorted({r[0] for r in summary if r[2] == "applied"}))
+        write_batch(
+            outcomes.where(F.col("outcome") == "rejected").select("change_id", "table_name", "row_key", "reasons", "new_data"),
+            store.path("quarantine"), seq,
+        )
+        list(written)  # raises what a write raised
     for table_name, operation, outcome, count in summary:
         if outcome == "skipped":
             log.warning("skipped %d %s changes of %s", count, operation, table_name)
     if fail_after_writes:
         raise RuntimeError("replication stopped before acknowledging")
-    store.acknowledge(pinned, seq)
+    store.acknowledge(outcomes, seq)
     return ReplicationRun(seq, outcomes, summary)
 
 
@@ -424,17 +438,27 @@ def catch_up(
 ) -> ReplicaStore:
     """Run replication in batches of ``batch_size`` until nothing is pending.
 
-    A batch holds the smallest pending ids, so the next one reads the log and the
-    acknowledgements beyond them only; Parquet statistics skip what lies before.
+    The backlog is read, matched with the replica and checked once, and kept in the
+    order of its ids. Each batch takes the smallest ids left, writes their rows and
+    acknowledges them. It reads its own changes only, so its cost depends neither on
+    the log and the replica nor on the batches before it.
     Every ``compact_every`` batches the replica deltas since the last folding
     become one, so a long backlog does not leave readers listing thousands of folders.
     """
     store = ReplicaStore(spark, source, target)
-    log_df = ShopData(spark, source).audit_log
     first = store.next_seq()
-    while (run := replicate_once(spark, log_df, store, limit=batch_size, since=first)) is not None:
-        log_df = log_df.where(F.col("change_id") > run.outcomes.agg(F.max("change_id")).first()[0])
-        if compact_every and run.seq % compact_every == 0:
+    pinned, decided = store.path("batches"), store.path("backlog")
+    write_batch(with_row_key(pending_batch(ShopData(spark, source).audit_log, store)), pinned, first)
+    backlog = read_batches(spark, pinned, PINNED_SCHEMA, only=first).drop("seq")
+    starts = every_nth(backlog, "change_id", batch_size)
+    if not starts:
+        return store
+    write_batch(decide_outcomes(backlog, store, first).orderBy("change_id"), decided, first)
+    backlog = read_batches(spark, decided, OUTCOME_SCHEMA, only=first).drop("seq")
+    for seq, (start, end) in enumerate(zip(starts, [*starts[1:], None]), first):
+        batch = backlog.where(F.col("change_id") >= start)
+        apply_outcomes(store, batch if end is None else batch.where(F.col("change_id") < end), seq)
+        if compact_every and seq % compact_every == 0:
             store.compact()
     return store
 

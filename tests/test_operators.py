@@ -10,7 +10,7 @@ from shoplane.functions import json as J
 from shoplane.operators import keyed_state
 from shoplane.operators.hierarchy import resolve_tree
 from shoplane.operators.intervals import merged_ranges, numbers, outside, ranges_of
-from shoplane.operators.keys import assign_consecutive_ids, first_per_key, smallest
+from shoplane.operators.keys import assign_consecutive_ids, every_nth, first_per_key, smallest
 from shoplane.operators.rules import Rule, RuleViolation, check, fail_fast, split
 from shoplane.sources.sinks import batch_seqs
 
@@ -141,3 +141,11 @@ def test_keyed_state_writes_touched_rows_and_folds(spark, monkeypatch):
     assert read() == {(1, 11), (2, 21), (3, 31)} and read(before=2) == {(1, 10), (2, 21), (3, 30)}
     write([(1, 12)], 2)  # a repeated batch replaces its rows, folded ones too
     assert read(among=spark.createDataFrame([(1, 0), (9, 0)], schema)) == {(1, 12)}
+
+
+def test_every_nth_value_starts_a_run_of_n_rows(spark):
+    ids = [i * 3 + (i % 5) for i in range(1000)]
+    df = spark.createDataFrame([(i,) for i in ids], "change_id long").repartition(8)
+    for n in (1, 7, 999, 1000, 5000):
+        assert every_nth(df, "change_id", n) == sorted(ids)[::n]
+    assert every_nth(df.limit(0), "change_id", 3) == []

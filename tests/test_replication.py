@@ -332,3 +332,36 @@ def test_summary_counts_known_and_unknown_tables(spark):
         ("users", "INSERT", "applied", 1), ("users", "INSERT", "superseded", 1),
         ("wishlists", "DELETE", "skipped", 1), ("wishlists", "INSERT", "rejected", 1),
     ]
+
+
+def test_catch_up_matches_the_replica_once_for_all_batches(spark, monkeypatch):
+    log = [change(i, "users", "INSERT", user_payload(i, f"u{i}@example.com")) for i in range(1, 6)]
+    src = shop_folder(spark, {"rep_users": [USER_ROW], "audit_log": log})
+    reads, table = [], R.ReplicaStore.table
+    monkeypatch.setattr(R.ReplicaStore, "table", lambda *args, **options: reads.append(1) or table(*args, **options))
+    counts = []
+    for batch_size in (5, 2):
+        reads.clear()
+        store = R.catch_up(spark, src, tempfile.mkdtemp(), batch_size=batch_size)
+        counts.append(len(reads))
+        assert R.batch_seqs(spark, store.path("acks")) == list(range(1, -(-5 // batch_size) + 1))
+        assert _users(store) == [1, 2, 3, 4, 5]
+    assert counts[0] == counts[1]
+
+
+def test_a_stopped_catch_up_goes_on_without_loss_or_repeat(spark, monkeypatch):
+    log = [change(i, "users", "INSERT", user_payload(i, f"u{i}@example.com")) for i in range(1, 6)]
+    src, target = shop_folder(spark, {"audit_log": log}), tempfile.mkdtemp()
+    acknowledge = R.ReplicaStore.acknowledge
+
+    def stops(store, changes, seq):
+        if seq == 2:
+            raise RuntimeError("stopped")
+        acknowledge(store, changes, seq)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(R.ReplicaStore, "acknowledge", stops)
+        R.catch_up(spark, src, target, batch_size=2)
+    store = R.catch_up(spark, src, target, batch_size=2)
+    assert _users(store) == [1, 2, 3, 4, 5]
+    assert sorted(r.change_id for r in store.acked().collect()) == [1, 2, 3, 4, 5]
