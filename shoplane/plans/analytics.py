@@ -82,10 +82,14 @@ def repeated_reviews_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_distinct_reviewers_job(spark: SparkSession, source: str) -> DataFrame:
-    """HyperLogLog++ distinct reviewers per product (relative error 1%), with the exact review count."""
+    """HyperLogLog distinct reviewers per product (relative error 1%), with the exact review count.
+
+    A sketch takes a few bytes for each reviewer until it reaches its full 16 KB,
+    so the many products with few reviews stay small in memory and in the shuffle.
+    """
     reviews = ShopData(spark, source).reviews
     return reviews.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", 0.01).cast("long").alias("reviewers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).cast("long").alias("reviewers"),
         F.count(F.lit(1)).alias("reviews"),
     )
 

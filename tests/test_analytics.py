@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 from oracle import assert_same
+from shop_builder import shop_folder
 
 from shoplane.plans import analytics as A
 
@@ -25,6 +26,15 @@ def test_large_orders_are_paired_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, A.products_bought_together(lines, 39).collect())) == whole
 
 
+def test_few_reviewers_are_told_apart_exactly(spark):
+    folder = shop_folder(spark, {"rep_reviews": [
+        (p * 20 + u, u * 7919 + p, p, 5, None, None) for p in range(1000) for u in range(20)
+    ]})
+    got = A.approx_distinct_reviewers_job(spark, folder).collect()
+    assert len(got) == 1000
+    assert {(r.reviewers, r.reviews) for r in got} == {(20, 20)}
+
+
 def test_top_lists_rank_without_gaps(spark, sf001):
     ranks = [r.rank for r in A.top_selling_products_job(spark, sf001).orderBy("rank").collect()]
     assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 100
