@@ -120,25 +120,47 @@ def approx_top_products_job(spark: SparkSession, source: str, top: int = 20) ->
 
 #: An order of more products than this is paired in several tasks.
 PAIRING_BLOCK = 1_000
+#: About as many pairs as one task counts or ranks.
+PAIRS_PER_TASK = 500_000
 
 
 def products_bought_together(lines: DataFrame, companions: int = 10) -> DataFrame:
     """For each product, the ``companions`` products that share most orders with it.
 
-    Each pair of an order is made once, from its smaller id. One side of an
-    order with many products is cut into blocks of about ``PAIRING_BLOCK``, so
-    no task pairs a whole large order; pairs are counted before they move.
+    Each pair of an order is made once, from its smaller id, and pairs are counted
+    before they move. One side of an order with many products is cut into blocks of
+    about ``PAIRING_BLOCK``, so no task pairs a whole large order. The number of
+    tasks follows the number of pairs, so a task holds no more as orders grow.
     """
     baskets = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     baskets = baskets.select("order_id", "product_id").distinct()
-    blocks = F.ceil(F.count(F.lit(1)) / PAIRING_BLOCK).cast("int")
-    baskets = baskets.join(baskets.groupBy("order_id").agg(blocks.alias("_blocks")), "order_id")
-    left = baskets.select("order_id", "product_id", F.pmod(F.hash("product_id"), F.col("_blocks")).alias("_block"))
-    right = baskets.select(
-        "order_id", F.col("product_id").alias("companion_id"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
+    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    made, largest = sizes.agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2), F.max("_n")).first()
+    tasks = int((made or 0) // PAIRS_PER_TASK) + 1
+
+    small = baskets
+    if (largest or 0) > PAIRING_BLOCK:
+        blocks = F.ceil(F.col("_n") / PAIRING_BLOCK).cast("int").alias("_blocks")
+        large = sizes.where(F.col("_n") > PAIRING_BLOCK).select("order_id", blocks)
+        small = baskets.join(large, "order_id", "left_anti")
+        large = baskets.join(large, "order_id")
+    # Orders meet in a numbered task, which counts its own pairs first.
+    small = small.withColumn("_task", F.pmod(F.xxhash64("order_id"), F.lit(tasks))).repartition(tasks, "_task")
+    small = small.groupBy("_task", "order_id").agg(F.collect_list("product_id").alias("_products"))
+    pairs = small.select("_task", "_products", F.explode("_products").alias("product_id")).select(
+        "_task", "product_id", F.explode("_products").alias("companion_id")
+    ).where(F.col("product_id") < F.col("companion_id"))
+    pairs = pairs.groupBy("_task", "product_id", "companion_id").agg(F.count(F.lit(1)).alias("_n")).drop("_task")
+    if (largest or 0) > PAIRING_BLOCK:
+        left = large.select("order_id", "product_id", F.pmod(F.hash("product_id"), F.col("_blocks")).alias("_block"))
+        right = large.select(
+            "order_id", F.col("product_id").alias("companion_id"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
+        )
+        met = left.join(right, ["order_id", "_block"]).where(F.col("product_id") < F.col("companion_id"))
+        pairs = pairs.unionByName(met.select("product_id", "companion_id", F.lit(1).cast("long").alias("_n")))
+    shared = pairs.repartition(tasks, "product_id", "companion_id").groupBy("product_id", "companion_id").agg(
+        F.sum("_n").alias("shared_orders")
     )
-    pairs = left.join(right, ["order_id", "_block"]).where(F.col("product_id") < F.col("companion_id"))
-    shared = pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("shared_orders"))
     both_ways = F.explode(F.array(
         F.struct(F.col("product_id").alias("p"), F.col("companion_id").alias("c")),
         F.struct(F.col("companion_id").alias("p"), F.col("product_id").alias("c")),
@@ -147,6 +169,7 @@ def products_bought_together(lines: DataFrame, companions: int = 10) -> DataFram
         F.col("_p.p").alias("product_id"), F.col("_p.c").alias("companion_id"), "shared_orders"
     )
     best_first = Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "companion_id")
+    shared = shared.repartition(tasks, "product_id")
     top = shared.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= companions)
     orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     return top.join(orders, "product_id").select(

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 from oracle import assert_same
 from shop_builder import shop_folder
@@ -26,6 +28,17 @@ def test_large_orders_are_paired_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, A.products_bought_together(lines, 39).collect())) == whole
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch, capsys):
+    lines = spark.createDataFrame([(o, o % 7 + p) for o in range(100) for p in range(5)], "order_id long, product_id long")
+    whole = sorted(map(tuple, A.products_bought_together(lines).collect()))
+    monkeypatch.setattr(A, "PAIRS_PER_TASK", 40)
+    split = A.products_bought_together(lines)
+    assert sorted(map(tuple, split.collect())) == whole
+    split.explain()
+    # 100 orders of 10 pairs each.
+    assert re.search(r"hashpartitioning\(product_id#\w+, companion_id#\w+, 26\)", capsys.readouterr().out)
+
+
 def test_few_reviewers_are_told_apart_exactly(spark):
     folder = shop_folder(spark, {"rep_reviews": [
         (p * 20 + u, u * 7919 + p, p, 5, None, None) for p in range(1000) for u in range(20)
